@@ -13,7 +13,10 @@ from typing import Any, Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.operators import cleaning
+from comptoir.operators import cleaning, measures, warehouse
+from comptoir.operators import ods as ods_ops
+from comptoir.schemas import LANDING
+from comptoir.session import checkpoint_root
 from comptoir.sources.landing import read_landing
 
 _OPEN: dict[tuple[str, str], "Lake"] = {}
@@ -59,3 +62,40 @@ class Lake:
 
     def activity(self) -> DataFrame:
         return cleaning.activity_rows(self.clean_transactions())
+
+    def landing_tables(self) -> dict[str, DataFrame]:
+        return {t: self.landing(t) for t in LANDING}
+
+    def pin(self, df: DataFrame) -> DataFrame:
+        """Materialises ``df`` in the checkpoint folder and cuts its lineage."""
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
+
+    # Operational store --------------------------------------------------------------
+    def ods(self) -> dict[str, DataFrame]:
+        """The five ODS tables and the quarantine, each materialised once."""
+        def build():
+            tables = ods_ops.load_ods(self.landing_tables())
+            return {name: self.pin(df) for name, df in tables.items()}
+        return self.memo("ods", build)
+
+    # Warehouse ------------------------------------------------------------------------
+    def dimensions(self) -> dict[str, DataFrame]:
+        def build():
+            dims = warehouse.build_dimensions(self.ods())
+            return {name: self.pin(df) for name, df in dims.items()}
+        return self.memo("dimensions", build)
+
+    def fact_transactions(self) -> DataFrame:
+        return self.memo("fact_transactions", lambda: self.pin(
+            warehouse.fact_transactions(self.ods()["transactions"], self.dimensions())))
+
+    def fact_depenses(self) -> DataFrame:
+        return self.memo("fact_depenses", lambda: self.pin(
+            warehouse.fact_depenses(self.ods()["depenses"], self.dimensions())))
+
+    def revenue_facts(self) -> DataFrame:
+        return measures.revenue_facts(self.fact_transactions(), self.dimensions())
+
+    def star_slice(self, **filters) -> DataFrame:
+        return warehouse.star_slice(self.fact_transactions(), self.dimensions(), **filters)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.operators import reports
+from comptoir.operators import measures, reports, warehouse
+from comptoir.operators import ods as ods_ops
 from comptoir.plans.lake import Lake
 
 
@@ -38,3 +39,139 @@ def clean_transactions(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def clean_customers(spark: SparkSession, lake_dir: str) -> DataFrame:
     return Lake.open(spark, lake_dir).clean_customers()
+
+
+# Operational store -------------------------------------------------------------------
+def ods_client(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).ods()["client"]
+
+
+def ods_agence(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).ods()["agence"]
+
+
+def ods_produit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).ods()["produit"]
+
+
+def ods_transactions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).ods()["transactions"]
+
+
+def ods_depenses(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).ods()["depenses"]
+
+
+def ods_rejects(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).ods()["rejects"]
+
+
+def ods_client_as_of(spark: SparkSession, lake_dir: str, as_of: int = 202406) -> DataFrame:
+    return ods_ops.ods_client_as_of(Lake.open(spark, lake_dir).landing("bank_customer"), as_of)
+
+
+# Warehouse ----------------------------------------------------------------------------
+def calendar_dim(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    start, end = warehouse.calendar_span(lake.clean_transactions())
+    return warehouse.calendar_dim(spark, start, end)
+
+
+def dim_client(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).dimensions()["dim_client"]
+
+
+def dim_produit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).dimensions()["dim_produit"]
+
+
+def dim_agence(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).dimensions()["dim_agence"]
+
+
+def dim_type_transaction(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).dimensions()["dim_type_transaction"]
+
+
+def dim_categorie_depense(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).dimensions()["dim_categorie_depense"]
+
+
+def fact_transactions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).fact_transactions()
+
+
+def fact_depenses(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).fact_depenses()
+
+
+def star_slice(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).star_slice()
+
+
+# Dashboard measures ----------------------------------------------------------------------
+def kpi_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return measures.kpi_totals(Lake.open(spark, lake_dir).revenue_facts())
+
+
+def activity_trend_monthly(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return measures.activity_trend_monthly(Lake.open(spark, lake_dir).revenue_facts())
+
+
+def activity_trend_yearly(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return measures.activity_trend_yearly(Lake.open(spark, lake_dir).revenue_facts())
+
+
+def most_used_products(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.most_used_products(lake.revenue_facts(), lake.dimensions())
+
+
+def top_clients(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.top_clients(lake.revenue_facts(), lake.dimensions())
+
+
+def product_revenue(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.product_revenue(lake.revenue_facts(), lake.dimensions())
+
+
+def branch_expenses(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.branch_expenses(lake.fact_depenses(), lake.dimensions())
+
+
+def branch_margin(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.branch_margin(lake.revenue_facts(), lake.fact_depenses(), lake.dimensions())
+
+
+def global_profit(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.global_profit(lake.revenue_facts(), lake.fact_depenses())
+
+
+def branch_ranking(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.branch_ranking(branch_margin(spark, lake_dir), lake.dimensions())
+
+
+def branch_product_performance(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.branch_product_performance(lake.revenue_facts(), lake.dimensions())
+
+
+def geo_activity_branch(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.geo_activity_branch(lake.revenue_facts(), lake.dimensions())
+
+
+def geo_activity_customer(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.geo_activity_customer(lake.revenue_facts(), lake.dimensions())
+
+
+def revenue_vs_expenses_monthly(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.revenue_vs_expenses_monthly(lake.revenue_facts(), lake.fact_depenses())
