@@ -13,7 +13,7 @@ from typing import Any, Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.operators import cleaning, measures, warehouse
+from comptoir.operators import cleaning, features, forecast, measures, segmentation, warehouse
 from comptoir.operators import ods as ods_ops
 from comptoir.schemas import LANDING
 from comptoir.session import checkpoint_root
@@ -99,3 +99,58 @@ class Lake:
 
     def star_slice(self, **filters) -> DataFrame:
         return warehouse.star_slice(self.fact_transactions(), self.dimensions(), **filters)
+
+    # Customer features and segments ------------------------------------------------------
+    def features(self) -> DataFrame:
+        """One feature row per customer, persisted for the model runs."""
+        return self.memo("features", lambda: self.pin(features.customer_features(
+            self.clean_customers(), self.activity(), self.clean_products())))
+
+    def standardized(self) -> DataFrame:
+        return self.memo("standardized", lambda: self.pin(features.standardize(self.features())))
+
+    def thresholds(self) -> dict[str, float]:
+        return self.memo("thresholds", lambda: segmentation.exact_quantiles(self.features(),
+                                                                           segmentation.THRESHOLDS))
+
+    def labels(self) -> DataFrame:
+        return segmentation.segment_labels(self.features(), self.thresholds())
+
+    def clusters(self, k: int = 4, starts: int = 20) -> DataFrame:
+        """K-Means assignment for ``k`` (best of ``starts`` seeded fits)."""
+        return self.memo(f"clusters-{k}-{starts}", lambda: self.pin(
+            segmentation.kmeans_clusters(self.standardized(), k, starts)))
+
+    def k_choice(self, starts: int = 20):
+        """(rows of the k search, chosen k); the winning assignment is kept for reuse."""
+        def build():
+            table, chosen, fitted, _ = segmentation.choose_k(self.standardized(), starts=starts)
+            if chosen in fitted:
+                self._memo[f"clusters-{chosen}-{starts}"] = self.pin(fitted[chosen][1])
+            return table, chosen
+        return self.memo(f"k-choice-{starts}", build)
+
+    # Monthly activity model ------------------------------------------------------------
+    def monthly(self) -> DataFrame:
+        return self.memo("monthly", lambda: self.pin(features.monthly_activity(self.activity())))
+
+    def panel(self) -> DataFrame:
+        return self.memo("panel", lambda: self.pin(forecast.training_panel(self.monthly())))
+
+    def panel_split(self) -> DataFrame:
+        return forecast.with_split(self.panel())
+
+    def forest(self):
+        """The random forest fitted on the training months (fitted once)."""
+        def build():
+            train = self.panel_split().where("split = 'train'")
+            return forecast.fit_forest(train)
+        return self.memo("forest", build)
+
+    def test_predictions(self) -> DataFrame:
+        return self.memo("test-predictions", lambda: self.pin(forecast.forest_predictions(
+            self.forest(), self.panel_split().where("split = 'test'"))))
+
+    def next_month_predictions(self) -> DataFrame:
+        return self.memo("next-month", lambda: self.pin(forecast.predict_next_month(
+            self.forest(), forecast.latest_per_customer(self.panel()))))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.operators import measures, reports, warehouse
+from comptoir.operators import features, forecast, measures, reports, segmentation, warehouse
 from comptoir.operators import ods as ods_ops
 from comptoir.plans.lake import Lake
 
@@ -175,3 +175,128 @@ def geo_activity_customer(spark: SparkSession, lake_dir: str) -> DataFrame:
 def revenue_vs_expenses_monthly(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake.open(spark, lake_dir)
     return measures.revenue_vs_expenses_monthly(lake.revenue_facts(), lake.fact_depenses())
+
+
+# Customer features ---------------------------------------------------------------------------
+def customer_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return features.customer_totals(Lake.open(spark, lake_dir).activity())
+
+
+def customer_recency(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return features.customer_recency(Lake.open(spark, lake_dir).activity())
+
+
+def monthly_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return features.monthly_activity(Lake.open(spark, lake_dir).activity())
+
+
+def frequency_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return features.frequency_summary(features.monthly_activity(Lake.open(spark, lake_dir).activity()))
+
+
+def type_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return features.type_mix(Lake.open(spark, lake_dir).activity())
+
+
+def category_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return features.category_mix(lake.activity(), lake.clean_products())
+
+
+def customer_features(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).features()
+
+
+def standardize_features(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).standardized()
+
+
+# Segmentation ----------------------------------------------------------------------------------
+def segment_thresholds(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return segmentation.segment_thresholds(Lake.open(spark, lake_dir).features())
+
+
+def approx_segment_thresholds(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return segmentation.approx_segment_thresholds(Lake.open(spark, lake_dir).features())
+
+
+def segment_labels(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).labels()
+
+
+def label_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return segmentation.label_counts(Lake.open(spark, lake_dir).labels())
+
+
+def kmeans_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).clusters(k=4)
+
+
+def kmeans_by_size(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    k = 4 if lake.features().count() >= 40 else 3
+    return lake.clusters(k=k)
+
+
+# Monthly activity model ----------------------------------------------------------------------
+def training_panel(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).panel()
+
+
+def next_month_panel(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.next_month_panel(Lake.open(spark, lake_dir).monthly())
+
+
+def latest_per_customer(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.latest_per_customer(Lake.open(spark, lake_dir).panel())
+
+
+def temporal_split(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.temporal_split(Lake.open(spark, lake_dir).panel())
+
+
+def data_sufficiency(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return forecast.data_sufficiency(lake.monthly(), lake.features(), lake.panel())
+
+
+def forest_predictions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).test_predictions()
+
+
+def model_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.model_kpis(Lake.open(spark, lake_dir).test_predictions())
+
+
+def feature_importances(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.feature_importances(Lake.open(spark, lake_dir).forest(), spark)
+
+
+def actual_vs_predicted(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.actual_vs_predicted(Lake.open(spark, lake_dir).test_predictions())
+
+
+def predict_next_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return Lake.open(spark, lake_dir).next_month_predictions()
+
+
+def inactivity_risk(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.inactivity_risk(Lake.open(spark, lake_dir).next_month_predictions())
+
+
+def predicted_by_month(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.predicted_by_month(Lake.open(spark, lake_dir).next_month_predictions())
+
+
+def risk_share(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.risk_share(inactivity_risk(spark, lake_dir))
+
+
+def risk_by_city(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecast.risk_by_city(inactivity_risk(spark, lake_dir), Lake.open(spark, lake_dir).clean_customers())
+
+
+def at_risk_customers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return forecast.at_risk_customers(lake.next_month_predictions(), lake.clean_customers(),
+                                      lake.clean_transactions())

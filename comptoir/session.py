@@ -23,11 +23,12 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "comptoir",
-                  extra: dict | None = None) -> SparkSession:
+                  memory: str = "16g", extra: dict | None = None) -> SparkSession:
     """A local session with the recommended settings (for tests and single-node runs)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
