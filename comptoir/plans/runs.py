@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.operators import features, forecast, measures, reports, segmentation, warehouse
+from comptoir.operators import approx, audits, features, forecast, measures, reports, segmentation, warehouse
 from comptoir.operators import ods as ods_ops
 from comptoir.plans.lake import Lake
+from comptoir.sources import manifest
 
 
 # Exploratory reports ---------------------------------------------------------------
@@ -300,3 +301,40 @@ def at_risk_customers(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake.open(spark, lake_dir)
     return forecast.at_risk_customers(lake.next_month_predictions(), lake.clean_customers(),
                                       lake.clean_transactions())
+
+
+# Audits and approximate aggregates ------------------------------------------------------------
+def late_arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.late_arrivals(Lake.open(spark, lake_dir).landing("account_tx"))
+
+
+def duplicate_deliveries(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.duplicate_deliveries(Lake.open(spark, lake_dir).landing("account_tx"))
+
+
+def amount_corrections(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.amount_corrections(Lake.open(spark, lake_dir).landing("account_tx"))
+
+
+def customer_version_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.customer_version_changes(Lake.open(spark, lake_dir).landing("bank_customer"))
+
+
+def orphan_references(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.orphan_references(Lake.open(spark, lake_dir).ods())
+
+
+def batch_load_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.batch_load_check(Lake.open(spark, lake_dir).landing_tables())
+
+
+def source_completeness(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return manifest.source_completeness(Lake.open(spark, lake_dir).landing("landing_file"))
+
+
+def approx_active_customers_monthly(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return approx.approx_active_customers_monthly(Lake.open(spark, lake_dir).activity())
+
+
+def approx_amount_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(Lake.open(spark, lake_dir).clean_transactions())
