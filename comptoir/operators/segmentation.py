@@ -124,7 +124,7 @@ def feature_vectors(z: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 
 def fit_kmeans(vectors: DataFrame, k: int, starts: int = 20, seed: int = 42, max_iter: int = 300,
-               parallelism: int = 4):
+               parallelism: int = 8):
     """Best of ``starts`` seeded K-Means fits (smallest within-cluster sum of squares).
 
     ``tol=0`` runs Lloyd iterations until the centres stop moving, so at the end
@@ -257,7 +257,7 @@ def principal_axes(z: DataFrame, columns: list[str] | None = None, k: int = 2) -
     columns = columns or [c for c in FEATURE_COLUMNS if c in z.columns]
     vec = VectorAssembler(inputCols=columns, outputCol="features").transform(z.select(*columns))
     model = PCA(k=k, inputCol="features", outputCol="pcs").fit(vec)
-    axes = model.pc.toArray()
+    axes = np.array(model.pc.toArray(), dtype=float)
     for j in range(axes.shape[1]):
         top = int(np.argmax(np.abs(axes[:, j])))
         if axes[top, j] < 0:

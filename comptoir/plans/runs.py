@@ -8,10 +8,13 @@ functions are the command-line and scheduler entry points; the logic lives in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from comptoir.operators import approx, audits, features, forecast, measures, reports, segmentation, warehouse
 from comptoir.operators import ods as ods_ops
+from comptoir.plans import jobs
 from comptoir.plans.lake import Lake
+from comptoir.session import new_run_dir
 from comptoir.sources import manifest
 
 
@@ -338,3 +341,80 @@ def approx_active_customers_monthly(spark: SparkSession, lake_dir: str) -> DataF
 
 def approx_amount_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
     return approx.approx_amount_quantiles(Lake.open(spark, lake_dir).clean_transactions())
+
+
+# Segmentation results ----------------------------------------------------------------------------
+SILHOUETTE_SCHEMA = StructType([StructField("k", IntegerType()), StructField("silhouette", DoubleType())])
+CHOOSE_K_SCHEMA = StructType([StructField("k", IntegerType()), StructField("silhouette", DoubleType()),
+                              StructField("chosen", BooleanType())])
+SAMPLED_SCHEMA = StructType([StructField("k", IntegerType()), StructField("customers", LongType()),
+                             StructField("sample_size", LongType()), StructField("silhouette", DoubleType()),
+                             StructField("exact", BooleanType())])
+
+
+def silhouette_score(spark: SparkSession, lake_dir: str, k: int = 4) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    score, _ = segmentation.silhouette(lake.standardized(), lake.clusters(k))
+    return spark.createDataFrame([(k, score)], SILHOUETTE_SCHEMA)
+
+
+def sampled_silhouette(spark: SparkSession, lake_dir: str, k: int = 4,
+                       sample_size: int = segmentation.SILHOUETTE_SAMPLE) -> DataFrame:
+    """Silhouette estimated from a hashed sample of customers scored against all customers."""
+    lake = Lake.open(spark, lake_dir)
+    z = lake.standardized()
+    score, exact = segmentation.silhouette(z, lake.clusters(k), exact_limit=0, sample_size=sample_size)
+    n = z.count()
+    return spark.createDataFrame([(k, n, min(n, sample_size), score, exact)], SAMPLED_SCHEMA)
+
+
+def choose_k(spark: SparkSession, lake_dir: str) -> DataFrame:
+    table, _ = Lake.open(spark, lake_dir).k_choice()
+    return spark.createDataFrame(table, CHOOSE_K_SCHEMA)
+
+
+def segmentation_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.segmentation_job(Lake.open(spark, lake_dir), new_run_dir(spark, "segmentation"))
+
+
+def pca_coordinates(spark: SparkSession, lake_dir: str) -> DataFrame:
+    result = jobs.segmentation_result(Lake.open(spark, lake_dir))
+    return result.select("ID_Client", "Cluster", "PC1", "PC2")
+
+
+def segment_overview(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return segmentation.segment_overview(jobs.segmentation_result(Lake.open(spark, lake_dir)))
+
+
+def segment_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return segmentation.segment_kpis(lake.features(), lake.labels(), lake.clean_customers())
+
+
+# Jobs ------------------------------------------------------------------------------------------------
+def prediction_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.prediction_job(Lake.open(spark, lake_dir), new_run_dir(spark, "prediction"))
+
+
+def eda_report_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.eda_report_job(Lake.open(spark, lake_dir), new_run_dir(spark, "eda-report"))
+
+
+def export_report_files(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.export_report_files(Lake.open(spark, lake_dir), new_run_dir(spark, "exports"))
+
+
+def dashboard_refresh_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.dashboard_refresh_job(Lake.open(spark, lake_dir), new_run_dir(spark, "dashboard"))
+
+
+def ods_load_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.ods_load_job(Lake.open(spark, lake_dir), new_run_dir(spark, "warehouse"))
+
+
+def dwh_load_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.dwh_load_job(Lake.open(spark, lake_dir), new_run_dir(spark, "warehouse"))
+
+
+def master_warehouse_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.master_warehouse_job(Lake.open(spark, lake_dir), new_run_dir(spark, "warehouse"))
