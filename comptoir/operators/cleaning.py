@@ -37,11 +37,13 @@ def first_delivery(df: DataFrame, key: str, order: str = "batch_id") -> DataFram
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def clean_transaction_columns(raw: DataFrame) -> DataFrame:
+def clean_transaction_columns(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per-row cleaning of transaction deliveries: text stripped (empty -> null),
     dates and amounts parsed, bad values null.  Raw texts are kept as ``*_raw``
-    so contracts can tell a missing value from an invalid one."""
+    so contracts can tell a missing value from an invalid one; ``carry`` columns
+    pass through unchanged."""
     return raw.select(
+        *carry,
         "ID_Transaction",
         parse_date(F.col("Date_Transaction")).alias("Date_Transaction"),
         "ID_Client",

@@ -9,6 +9,7 @@ checkpoint folder so that a lost executor cannot change them.
 
 from __future__ import annotations
 
+import os
 from typing import Any, Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from comptoir.operators import cleaning, features, forecast, measures, segmentation, warehouse
 from comptoir.operators import ods as ods_ops
 from comptoir.schemas import LANDING
-from comptoir.session import checkpoint_root
-from comptoir.sources.landing import read_landing
+from comptoir.session import checkpoint_root, new_run_dir
+from comptoir.sources.landing import land_raw, read_landing
+from comptoir.streaming import deliveries
 
 _OPEN: dict[tuple[str, str], "Lake"] = {}
 
@@ -154,3 +156,21 @@ class Lake:
     def next_month_predictions(self) -> DataFrame:
         return self.memo("next-month", lambda: self.pin(forecast.predict_next_month(
             self.forest(), forecast.latest_per_customer(self.panel()))))
+
+    # Raw lake and streaming change log ---------------------------------------------------------
+    def landed_transactions(self) -> str:
+        """Transaction deliveries landed unmodified under a run folder, one folder per batch."""
+        def build():
+            path = os.path.join(new_run_dir(self.spark, "lake"), "account_tx")
+            land_raw(self.landing("account_tx"), path)
+            return path
+        return self.memo("landed-transactions", build)
+
+    def change_log(self) -> DataFrame:
+        """The streaming change log of the transaction deliveries (built once)."""
+        def build():
+            run = new_run_dir(self.spark, "delivery-stream")
+            log, ckpt = os.path.join(run, "changes"), os.path.join(run, "checkpoint")
+            deliveries.run_change_log(self.spark, self.landed_transactions(), log, ckpt, files_per_trigger=4)
+            return deliveries.read_change_log(self.spark, log)
+        return self.memo("change-log", build)

@@ -15,6 +15,7 @@ from comptoir.operators import ods as ods_ops
 from comptoir.plans import jobs
 from comptoir.plans.lake import Lake
 from comptoir.session import new_run_dir
+from comptoir.streaming import deliveries
 from comptoir.sources import manifest
 
 
@@ -418,3 +419,23 @@ def dwh_load_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def master_warehouse_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     return jobs.master_warehouse_job(Lake.open(spark, lake_dir), new_run_dir(spark, "warehouse"))
+
+
+# Raw lake and streaming --------------------------------------------------------------------------
+def land_raw_batches(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Transaction deliveries landed unmodified in the lake, partitioned by batch."""
+    lake = Lake.open(spark, lake_dir)
+    return spark.read.schema(lake.landing("account_tx").schema).parquet(lake.landed_transactions()).select(
+        *lake.landing("account_tx").columns)
+
+
+def stream_ods_transactions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return deliveries.ods_from_changes(Lake.open(spark, lake_dir).change_log())["transactions"]
+
+
+def stream_monthly_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return deliveries.monthly_from_changes(Lake.open(spark, lake_dir).change_log())
+
+
+def stream_tx_by_type(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return deliveries.tx_by_type_from_changes(Lake.open(spark, lake_dir).change_log())
