@@ -145,7 +145,7 @@ FROM f JOIN l USING (ID_Transaction)
 WHERE first_montant IS DISTINCT FROM last_montant
 """
 
-_CUSTOMER_VERSIONS_SQL = f"""
+CUSTOMER_VERSIONS_SQL = f"""
 SELECT DISTINCT ON (ID_Client, batch_id) ID_Client, batch_id,
        {sql_clean('Nom_Client')} AS Nom_Client, {sql_clean('Prenom_Client')} AS Prenom_Client,
        {sql_clean('Email')} AS Email, {sql_clean('Telephone')} AS Telephone,
@@ -155,7 +155,7 @@ FROM bank_customer
 """
 
 CUSTOMER_VERSION_CHANGES_SQL = f"""
-WITH v AS ({_CUSTOMER_VERSIONS_SQL}),
+WITH v AS ({CUSTOMER_VERSIONS_SQL}),
      p AS (SELECT *, lag(batch_id) OVER w AS previous_batch,
                   {', '.join(f'lag({c}) OVER w AS p_{c}' for c in CUSTOMER_TEXT)}
            FROM v WINDOW w AS (PARTITION BY ID_Client ORDER BY batch_id)),

@@ -71,7 +71,7 @@ def clean_transactions(account_tx: DataFrame, keep_raw: bool = False) -> DataFra
 CUSTOMER_TEXT = ["Nom_Client", "Prenom_Client", "Email", "Telephone", "Ville", "Pays", "Segment_Client"]
 
 
-def clean_customer_columns(raw: DataFrame) -> DataFrame:
+def clean_customer_columns(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per-row cleaning of customer deliveries: text stripped (empty -> null), city
     and country title-cased; phones keep their leading '+'."""
     cols = [F.col("ID_Client")]
@@ -80,7 +80,7 @@ def clean_customer_columns(raw: DataFrame) -> DataFrame:
         if name in ("Ville", "Pays"):
             value = title_case(value)
         cols.append(value.alias(name))
-    return raw.select(*cols, "batch_id")
+    return raw.select(*carry, *cols, "batch_id")
 
 
 def clean_customers(bank_customer: DataFrame) -> DataFrame:
@@ -89,8 +89,9 @@ def clean_customers(bank_customer: DataFrame) -> DataFrame:
     return clean_customer_columns(current)
 
 
-def clean_agency_columns(raw: DataFrame) -> DataFrame:
+def clean_agency_columns(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
+        *carry,
         "ID_Agence",
         clean_text("Nom_Agence").alias("Nom_Agence"),
         title_case(clean_text("Ville")).alias("Ville"),
@@ -103,8 +104,9 @@ def clean_agencies(agency: DataFrame) -> DataFrame:
     return clean_agency_columns(latest_delivery(agency.drop("source_file", "loaded_at"), "ID_Agence"))
 
 
-def clean_product_columns(raw: DataFrame) -> DataFrame:
+def clean_product_columns(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
+        *carry,
         "ID_Produit",
         clean_text("Nom_Produit").alias("Nom_Produit"),
         clean_text("Categorie").alias("Categorie"),
@@ -119,8 +121,9 @@ def clean_products(product_catalog: DataFrame) -> DataFrame:
     return clean_product_columns(latest_delivery(product_catalog.drop("source_file", "loaded_at"), "ID_Produit"))
 
 
-def clean_expense_columns(raw: DataFrame) -> DataFrame:
+def clean_expense_columns(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
+        *carry,
         "ID_Depense",
         parse_date(F.col("Date_Depense")).alias("Date_Depense"),
         clean_text("Categorie_Depense").alias("Categorie_Depense"),

@@ -23,6 +23,10 @@ from comptoir.functions.parse import sql_parse_amount, sql_parse_date
 from comptoir.functions.text import sql_clean
 from comptoir.schemas import MAX_LENGTH, ODS, REQUIRED
 
+ID_COLUMN = {"client": "ID_Client", "agence": "ID_Agence", "produit": "ID_Produit",
+             "transactions": "ID_Transaction", "depenses": "ID_Depense"}
+ODS_TABLES = ["client", "agence", "produit", "transactions", "depenses"]
+
 # Columns parsed from text: a null parse of present text is 'invalid', not 'missing'.
 PARSED = {
     "transactions": {"Date_Transaction": "Date_Transaction_raw", "Montant": "Montant_raw"},
@@ -65,20 +69,30 @@ def rejected_rows(checked_df: DataFrame, table: str, id_col: str) -> DataFrame:
                     F.col("batch_id").cast("bigint").alias("batch_id"), "reasons"))
 
 
-def candidates(landing: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Checked candidates of the five ODS tables from the landing tables."""
-    return {
-        "client": checked(cleaning.clean_customers(landing["bank_customer"]), "client"),
-        "agence": checked(cleaning.clean_agencies(landing["agency"]), "agence"),
-        "produit": checked(cleaning.clean_products(landing["product_catalog"]), "produit"),
-        "transactions": checked(cleaning.clean_transactions(landing["account_tx"], keep_raw=True), "transactions"),
-        "depenses": checked(cleaning.clean_expenses(landing["branch_expense"]), "depenses"),
-    }
+LANDING_OF = {"client": "bank_customer", "agence": "agency", "produit": "product_catalog",
+              "transactions": "account_tx", "depenses": "branch_expense"}
+_CLEANERS = {
+    "client": cleaning.clean_customer_columns,
+    "agence": cleaning.clean_agency_columns,
+    "produit": cleaning.clean_product_columns,
+    "transactions": cleaning.clean_transaction_columns,
+    "depenses": cleaning.clean_expense_columns,
+}
 
 
-ID_COLUMN = {"client": "ID_Client", "agence": "ID_Agence", "produit": "ID_Produit",
-             "transactions": "ID_Transaction", "depenses": "ID_Depense"}
-ODS_TABLES = ["client", "agence", "produit", "transactions", "depenses"]
+def candidates_of(table: str, landing_rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Checked candidates of one ODS table: the latest delivery per ``key``
+    (the record id by default), cleaned, with its ``reasons``.  Extra columns
+    named by ``key`` are carried through."""
+    key = key or ID_COLUMN[table]
+    current = cleaning.latest_delivery(landing_rows.drop("source_file", "loaded_at"), key)
+    carry = (key,) if key != ID_COLUMN[table] else ()
+    return checked(_CLEANERS[table](current, carry=carry), table)
+
+
+def candidates(landing: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Checked candidates of the five ODS tables from the landing tables."""
+    return {t: candidates_of(t, landing[LANDING_OF[t]]) for t in ODS_TABLES}
 
 
 def load_ods(landing: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -109,7 +123,7 @@ def ods_client_as_of(bank_customer: DataFrame, as_of: int) -> DataFrame:
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------------
-def _reasons_sql(table: str, source_sql: str, raw_cols: dict[str, str] | None = None) -> str:
+def reasons_sql(table: str, source_sql: str, raw_cols: dict[str, str] | None = None) -> str:
     raw_cols = raw_cols or {}
     parts = []
     for name in REQUIRED[table]:
@@ -143,12 +157,12 @@ FROM ({_latest('branch_expense', 'ID_Depense')})
 """
 
 CHECKED_SQL = {
-    "client": _reasons_sql("client", CLEAN_CUSTOMERS_SQL),
-    "agence": _reasons_sql("agence", CLEAN_AGENCIES_SQL),
-    "produit": _reasons_sql("produit", CLEAN_PRODUCTS_SQL),
-    "transactions": _reasons_sql("transactions", _TX_CANDIDATES_SQL,
+    "client": reasons_sql("client", CLEAN_CUSTOMERS_SQL),
+    "agence": reasons_sql("agence", CLEAN_AGENCIES_SQL),
+    "produit": reasons_sql("produit", CLEAN_PRODUCTS_SQL),
+    "transactions": reasons_sql("transactions", _TX_CANDIDATES_SQL,
                                  {"Date_Transaction": "d_raw", "Montant": "m_raw"}),
-    "depenses": _reasons_sql("depenses", _EXPENSE_CANDIDATES_SQL, {"Date_Depense": "d_raw", "Montant": "m_raw"}),
+    "depenses": reasons_sql("depenses", _EXPENSE_CANDIDATES_SQL, {"Date_Depense": "d_raw", "Montant": "m_raw"}),
 }
 
 
@@ -176,6 +190,6 @@ _CLIENT_UP_TO_202406_SQL = CLEAN_CUSTOMERS_SQL.replace(
 ODS_CLIENT_AS_OF_202406_SQL = f"""
 SELECT ID_Client, Nom_Client, Prenom_Client, Email, Telephone, Ville, Pays, Segment_Client,
        batch_id AS valid_from_batch
-FROM ({_reasons_sql("client", _CLIENT_UP_TO_202406_SQL)})
+FROM ({reasons_sql("client", _CLIENT_UP_TO_202406_SQL)})
 WHERE len(reasons) = 0
 """

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from comptoir.operators import approx, audits, features, forecast, measures, reports, segmentation, warehouse
 from comptoir.operators import ods as ods_ops
-from comptoir.plans import jobs
+from comptoir.plans import incremental, jobs
 from comptoir.plans.lake import Lake
 from comptoir.session import new_run_dir
 from comptoir.streaming import deliveries
@@ -439,3 +439,7 @@ def stream_monthly_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def stream_tx_by_type(spark: SparkSession, lake_dir: str) -> DataFrame:
     return deliveries.tx_by_type_from_changes(Lake.open(spark, lake_dir).change_log())
+
+
+def incremental_batch_load(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return incremental.incremental_batch_load(Lake.open(spark, lake_dir), new_run_dir(spark, "incremental"))

@@ -43,3 +43,7 @@ def with_lineage(df: DataFrame, batch_id: int | None = None) -> DataFrame:
     if batch_id is not None:
         out = out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     return out.withColumn("loaded_at", F.current_timestamp())
+
+
+# Reference SQL (DuckDB): landing keeps every delivered transaction row as is.
+LAND_RAW_SQL = "SELECT * FROM account_tx"
