@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from comptoir.schemas import RISK_HIGH, RISK_NORMAL
+from comptoir.session import checkpoint_root
 
 FEATURES = ["Lag1", "RollMean3"]
 PANEL_COLUMNS = ["ID_Client", "YearMonth", "Tx_Month_Count", "Lag1", "RollMean3", "Target"]
@@ -128,14 +129,21 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, partitions: int = 8):
+def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, partitions: int = 8,
+               node_memory_mb: int = 1024):
     """Random forest of fully grown trees on Lag1 and RollMean3, all features tried
     at every split.  Rows are hash-partitioned and sorted first so that the
-    bootstrap samples, drawn per partition from the seed, are reproducible."""
+    bootstrap samples, drawn per partition from the seed, are reproducible.
+
+    Fully grown trees have hundreds of thousands of nodes in total; caching each
+    row's node id (checkpointed every 10 levels) and giving each pass
+    ``node_memory_mb`` of split statistics keeps the number of passes low."""
+    checkpoint_root(train.sparkSession)
     rows = (train.repartition(partitions, "ID_Client").sortWithinPartitions("ID_Client", "YearMonth"))
     rf = RandomForestRegressor(featuresCol="features", labelCol="Target", predictionCol="Pred", numTrees=trees,
                                maxDepth=30, maxBins=256, featureSubsetStrategy="all", minInstancesPerNode=1,
-                               subsamplingRate=1.0, bootstrap=True, seed=seed)
+                               subsamplingRate=1.0, bootstrap=True, seed=seed, maxMemoryInMB=node_memory_mb,
+                               cacheNodeIds=True, checkpointInterval=10)
     return rf.fit(_assembled(rows))
 
 
