@@ -10,6 +10,8 @@ the two facts are aggregated separately before they meet.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -336,3 +338,73 @@ SELECT ms.m AS YearMonth, CAST(coalesce(rev, 0) AS DOUBLE) AS Revenu, CAST(coale
        CAST(coalesce(rev, 0) - coalesce(dep, 0) AS DOUBLE) AS Marge
 FROM ms LEFT JOIN r ON ms.m = r.m LEFT JOIN d ON ms.m = d.m
 """
+
+
+# Added measures ----------------------------------------------------------------------------------
+def branch_expense_trend_monthly(fact_dep: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Expenses per month and category, every month from the first to the last month
+    with expenses (empty months 0), with the change on the category's previous month."""
+    dated = fact_dep.where(F.col("idDate").isNotNull()).withColumn(
+        "YearMonth", F.trunc(date_of(F.col("idDate")), "month"))
+    per = (dated.groupBy("YearMonth", "Categorie_Depense_rowid")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("Montant").alias("amount")))
+    lo, hi = per.agg(F.min("YearMonth"), F.max("YearMonth")).collect()[0]
+    if lo is None:
+        lo = hi = datetime.date(1970, 1, 1)
+    # Categories times months: a grid bounded by the calendar span.
+    grid = (per.select("Categorie_Depense_rowid").distinct()
+            .select("Categorie_Depense_rowid",
+                    F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH"))).alias("YearMonth")))
+    filled = grid.join(per, ["YearMonth", "Categorie_Depense_rowid"], "left")
+    filled = lookup(filled, dims["dim_categorie_depense"], "Categorie_Depense_rowid")
+    w = Window.partitionBy("Categorie_Depense").orderBy("YearMonth")   # one row per month
+    total = F.coalesce(F.col("amount"), F.lit(0)).cast("double")
+    prev = F.lag(total).over(w)
+    return filled.select("YearMonth", "Categorie_Depense",
+                         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("Nb_Depenses"),
+                         total.alias("Montant_Total"),
+                         F.when(prev.isNotNull() & (prev != 0), (total - prev) / prev).alias("Montant_Change"))
+
+
+def customer_lifetime_summary(rf: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per known customer: first and last active month, number of active months,
+    months from the last active month to the latest month of all activity,
+    transactions and revenue."""
+    dated = rf.where((F.col("Client_rowid") != UNKNOWN) & F.col("Date_Transaction").isNotNull())
+    monthly = (dated.groupBy("Client_rowid", F.trunc("Date_Transaction", "month").alias("m"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("Revenu").alias("rev")))
+    latest = monthly.agg(F.max("m")).collect()[0][0]
+    per = monthly.groupBy("Client_rowid").agg(
+        F.min("m").alias("First_Month"), F.max("m").alias("Last_Month"),
+        F.count(F.lit(1)).alias("Active_Months"), F.sum("n").cast("bigint").alias("Nb_Tx"),
+        exact_sum("rev").alias("Revenu_Total"))
+    per = per.withColumn("Months_Since_Last", F.months_between(F.lit(latest), F.col("Last_Month")).cast("int"))
+    named = per.join(dims["dim_client"].select("Client_rowid", "ID_Client"), "Client_rowid")
+    return named.select("ID_Client", "First_Month", "Last_Month", "Active_Months", "Months_Since_Last", "Nb_Tx",
+                        "Revenu_Total")
+
+
+BRANCH_EXPENSE_TREND_MONTHLY_SQL = f"""
+WITH d AS (SELECT date_trunc('month', d)::DATE AS m, Categorie_Depense, Montant FROM {_DEP} WHERE d IS NOT NULL),
+     per AS (SELECT m, Categorie_Depense, count(*) AS n, sum(Montant) AS a FROM d GROUP BY 1, 2),
+     ms AS (SELECT unnest(generate_series((SELECT min(m) FROM per), (SELECT max(m) FROM per), INTERVAL 1 MONTH))::DATE
+                   AS m),
+     g AS (SELECT ms.m, c.Categorie_Depense FROM ms CROSS JOIN (SELECT DISTINCT Categorie_Depense FROM per) c),
+     f AS (SELECT g.m AS YearMonth, g.Categorie_Depense, coalesce(n, 0) AS Nb_Depenses,
+                  CAST(coalesce(a, 0) AS DOUBLE) AS Montant_Total
+           FROM g LEFT JOIN per ON g.m = per.m AND g.Categorie_Depense = per.Categorie_Depense)
+SELECT YearMonth, Categorie_Depense, Nb_Depenses, Montant_Total,
+       CASE WHEN lag(Montant_Total) OVER w <> 0
+            THEN (Montant_Total - lag(Montant_Total) OVER w) / lag(Montant_Total) OVER w END AS Montant_Change
+FROM f WINDOW w AS (PARTITION BY Categorie_Depense ORDER BY YearMonth)
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
+WITH s AS (SELECT ID_Client, date_trunc('month', Date_Transaction)::DATE AS m, Revenu FROM {_STAR}
+           WHERE ID_Client IS NOT NULL AND Date_Transaction IS NOT NULL),
+     latest AS (SELECT max(m) AS l FROM s)
+SELECT ID_Client, min(m) AS First_Month, max(m) AS Last_Month, count(DISTINCT m) AS Active_Months,
+       CAST(date_diff('month', max(m), (SELECT l FROM latest)) AS INTEGER) AS Months_Since_Last,
+       count(*) AS Nb_Tx, CAST(sum(Revenu) AS DOUBLE) AS Revenu_Total
+FROM s GROUP BY ID_Client
+"""

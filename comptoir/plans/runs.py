@@ -443,3 +443,14 @@ def stream_tx_by_type(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def incremental_batch_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     return incremental.incremental_batch_load(Lake.open(spark, lake_dir), new_run_dir(spark, "incremental"))
+
+
+# Added measures ----------------------------------------------------------------------------------
+def branch_expense_trend_monthly(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.branch_expense_trend_monthly(lake.fact_depenses(), lake.dimensions())
+
+
+def customer_lifetime_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.customer_lifetime_summary(lake.revenue_facts(), lake.dimensions())

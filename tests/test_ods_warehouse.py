@@ -40,6 +40,8 @@ CASES = [
     ("geo_activity_branch", measures.GEO_ACTIVITY_BRANCH_SQL),
     ("geo_activity_customer", measures.GEO_ACTIVITY_CUSTOMER_SQL),
     ("revenue_vs_expenses_monthly", measures.REVENUE_VS_EXPENSES_MONTHLY_SQL),
+    ("branch_expense_trend_monthly", measures.BRANCH_EXPENSE_TREND_MONTHLY_SQL),
+    ("customer_lifetime_summary", measures.CUSTOMER_LIFETIME_SUMMARY_SQL),
 ]
 
 
