@@ -144,7 +144,11 @@ def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, partitions: i
                                maxDepth=30, maxBins=256, featureSubsetStrategy="all", minInstancesPerNode=1,
                                subsamplingRate=1.0, bootstrap=True, seed=seed, maxMemoryInMB=node_memory_mb,
                                cacheNodeIds=True, checkpointInterval=10)
-    return rf.fit(_assembled(rows))
+    assembled = _assembled(rows).cache()
+    try:
+        return rf.fit(assembled)
+    finally:
+        assembled.unpersist()
 
 
 def forest_predictions(model, test: DataFrame) -> DataFrame:

@@ -123,23 +123,35 @@ def feature_vectors(z: DataFrame, columns: list[str] | None = None) -> DataFrame
     return vec.cache()
 
 
-def fit_kmeans(vectors: DataFrame, k: int, starts: int = 20, seed: int = 42, max_iter: int = 300,
-               parallelism: int = 8):
-    """Best of ``starts`` seeded K-Means fits (smallest within-cluster sum of squares).
+def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int):
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+                   predictionCol="raw_cluster").fit(vectors)
+    return model.summary.trainingCost, model
+
+
+def fit_kmeans_grid(vectors: DataFrame, ks: list[int], starts: int = 20, seed: int = 42, max_iter: int = 300,
+                    parallelism: int = 8) -> dict[int, tuple]:
+    """For every k, the best of ``starts`` seeded fits (smallest within-cluster sum
+    of squares) as ``{k: (model, cost)}``.
 
     ``tol=0`` runs Lloyd iterations until the centres stop moving, so at the end
     every point's own centre is the mean of its cluster and a nearest centre.
-    Independent starts run as concurrent Spark jobs.
+    All (k, start) fits are independent and run as concurrent Spark jobs.
     """
-    def one(i: int):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features",
-                       predictionCol="raw_cluster").fit(vectors)
-        return model.summary.trainingCost, i, model
+    jobs = [(k, i) for k in ks for i in range(starts)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        fits = list(pool.map(lambda job: (job, _fit_one(vectors, job[0], seed + job[1], max_iter)), jobs))
+    best: dict[int, tuple] = {}
+    for (k, i), (cost, model) in fits:
+        if k not in best or (cost, i) < (best[k][1], best[k][2]):
+            best[k] = (model, cost, i)
+    return {k: (m, c) for k, (m, c, _) in best.items()}
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-        fits = list(pool.map(one, range(starts)))
-    cost, _, best = min(fits, key=lambda f: (f[0], f[1]))
-    return best, cost
+
+def fit_kmeans(vectors: DataFrame, k: int, starts: int = 20, seed: int = 42, max_iter: int = 300,
+               parallelism: int = 8):
+    """Best of ``starts`` seeded K-Means fits for one ``k``: (model, cost)."""
+    return fit_kmeans_grid(vectors, [k], starts, seed, max_iter, parallelism)[k]
 
 
 def assign_clusters(model, vectors: DataFrame) -> DataFrame:
@@ -234,8 +246,10 @@ def choose_k(z: DataFrame, k_min: int = 2, k_max: int = 6, starts: int = 20, see
     vectors = feature_vectors(z)
     n = vectors.count()
     rows, fitted = [], {}
-    for k in range(k_min, min(k_max, n - 1) + 1):
-        model, _ = fit_kmeans(vectors, k, starts, seed)
+    ks = list(range(k_min, min(k_max, n - 1) + 1))
+    models = fit_kmeans_grid(vectors, ks, starts, seed) if ks else {}
+    for k in ks:
+        model, _ = models[k]
         assigned = assign_clusters(model, vectors)
         score, _ = silhouette(z, assigned)
         fitted[k] = (model, assigned)

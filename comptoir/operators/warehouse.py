@@ -27,8 +27,23 @@ from comptoir.schemas import CALENDAR, CALENDAR_END, CALENDAR_START
 UNKNOWN = -1
 
 # A key is served by broadcast when it holds at least this share of the fact rows;
-# there are at most 1 / HOT_SHARE such keys.
+# there are at most 1 / HOT_SHARE such keys.  Hot keys are found on a sample of
+# this fraction of the rows.
 HOT_SHARE = 0.001
+HOT_SAMPLE = 0.01
+
+
+def hot_keys(fact: DataFrame, on: str, hot_share: float = HOT_SHARE, fraction: float = HOT_SAMPLE) -> list:
+    """Keys holding about ``hot_share`` of the rows or more, found on a seeded
+    sample of the key column (at most ``1 / hot_share`` keys come back).  Only the
+    choice of join path depends on the sample; the join result does not."""
+    sample = fact.select(on).where(F.col(on).isNotNull()).sample(fraction=fraction, seed=17)
+    counts = sample.groupBy(on).count()
+    total = counts.agg(F.sum("count")).collect()[0][0] or 0
+    if total == 0:
+        return []
+    threshold = max(2, int(total * hot_share))
+    return [r[0] for r in counts.where(F.col("count") >= threshold).select(on).collect()]
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
@@ -44,10 +59,7 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str, max_broadcast_rows: int = B
     n_dim = dim.limit(max_broadcast_rows + 1).count()
     if n_dim <= max_broadcast_rows:
         return fact.join(F.broadcast(dim), on, "left")
-    total = fact.count()
-    threshold = max(1, int(total * hot_share))
-    hot = [r[0] for r in (fact.where(F.col(on).isNotNull()).groupBy(on).count()
-                          .where(F.col("count") >= threshold).select(on).collect())]
+    hot = hot_keys(fact, on, hot_share)
     if not hot:
         return fact.join(dim, on, "left")
     is_hot = F.col(on).isin(hot)

@@ -186,6 +186,7 @@ def test_lookup_splits_hot_keys(spark):
                                  "id long, k long")
     dim = spark.createDataFrame([(k, f"v{k}") for k in range(40)], "k long, v string")
     expected = sorted(rows_of(fact.join(dim, "k", "left").select("id", "k", "v")))
+    assert 1 in warehouse.hot_keys(fact, "k", hot_share=0.1, fraction=0.5)
     got = sorted(rows_of(warehouse.lookup(fact, dim, "k", max_broadcast_rows=0, hot_share=0.1)
                          .select("id", "k", "v")))
     assert got == expected
