@@ -45,5 +45,6 @@ def with_lineage(df: DataFrame, batch_id: int | None = None) -> DataFrame:
     return out.withColumn("loaded_at", F.current_timestamp())
 
 
-# Reference SQL (DuckDB): landing keeps every delivered transaction row as is.
-LAND_RAW_SQL = "SELECT * FROM account_tx"
+# Reference SQL (DuckDB): landing keeps every delivered transaction row as is
+# (load times as UTC wall-clock time, as Spark returns them in a UTC session).
+LAND_RAW_SQL = "SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM account_tx"

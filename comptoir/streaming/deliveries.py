@@ -60,28 +60,26 @@ def _plain(name: str, value):
 def keep_latest_delivery(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Stateful step for one transaction: emits (-1 old, +1 new) when a delivery
     with a greater batch_id arrives."""
-    (tx_id,) = key
-    best = None
+    best_batch, best = None, None
     for pdf in rows:
         if len(pdf) == 0:
             continue
-        row = pdf.loc[pdf["batch_id"].idxmax()]
-        if best is None or int(row["batch_id"]) > best["batch_id"]:
-            best = {n: _plain(n, row[n]) for n in ["batch_id"] + VALUE_NAMES}
+        batches = pdf["batch_id"].to_numpy()
+        i = int(batches.argmax())
+        if best_batch is None or int(batches[i]) > best_batch:
+            best_batch = int(batches[i])
+            best = [_plain(n, pdf[n].iat[i]) for n in VALUE_NAMES]
     if best is None:
         return
-    old = None
+    out = []
     if state.exists:
         kept = state.get
-        old = {"batch_id": kept[0], **dict(zip(VALUE_NAMES, kept[1:]))}
-        if old["batch_id"] >= best["batch_id"]:
+        if kept[0] >= best_batch:
             return
-    out = []
-    if old is not None:
-        out.append([-1, int(tx_id)] + [old[n] for n in VALUE_NAMES] + [old["batch_id"]])
-    out.append([1, int(tx_id)] + [best[n] for n in VALUE_NAMES] + [best["batch_id"]])
-    state.update(tuple([best["batch_id"]] + [best[n] for n in VALUE_NAMES]))
-    yield pd.DataFrame(out, columns=CHANGE_NAMES).astype(object)
+        out.append([-1, int(key[0]), *kept[1:], kept[0]])
+    out.append([1, int(key[0]), *best, best_batch])
+    state.update((best_batch, *best))
+    yield pd.DataFrame(out, columns=CHANGE_NAMES, dtype=object)
 
 
 def delivery_changes(deliveries: DataFrame) -> DataFrame:
