@@ -53,8 +53,15 @@ class Lake:
         return read_landing(self.spark, self.lake_dir, table)
 
     # Cleaned current versions ------------------------------------------------------
+    def clean_transactions_full(self) -> DataFrame:
+        """Current transactions with their raw date and amount texts, materialised
+        once: reports, features and the ODS all start from it, so the shuffle that
+        picks each transaction's latest delivery runs once per lake."""
+        return self.memo("clean-transactions", lambda: self.pin(
+            cleaning.clean_transactions(self.landing("account_tx"), keep_raw=True)))
+
     def clean_transactions(self) -> DataFrame:
-        return cleaning.clean_transactions(self.landing("account_tx"))
+        return self.clean_transactions_full().select(*cleaning.CLEAN_TX_COLUMNS)
 
     def clean_customers(self) -> DataFrame:
         return cleaning.clean_customers(self.landing("bank_customer"))
@@ -77,7 +84,7 @@ class Lake:
     def ods(self) -> dict[str, DataFrame]:
         """The five ODS tables and the quarantine, each materialised once."""
         def build():
-            tables = ods_ops.load_ods(self.landing_tables())
+            tables = ods_ops.load_ods(self.landing_tables(), transactions=self.clean_transactions_full())
             return {name: self.pin(df) for name, df in tables.items()}
         return self.memo("ods", build)
 
