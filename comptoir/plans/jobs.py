@@ -2,11 +2,13 @@
 run, the exploratory report, segmentation, prediction, exports and the dashboard
 refresh.
 
-Jobs write Parquet tables under a target folder (``<target>/ods/<table>``,
-``<target>/dwh/<table>``).  A table whose folder holds Spark's ``_SUCCESS``
-marker is complete; a restarted run reuses complete tables and rewrites the
-rest, and dimensions are re-keyed from their previous version so surrogate keys
-never change between runs.
+Warehouse jobs write Parquet tables in run folders under a target folder
+(``<target>/runs/<run>/ods/<table>``, ``<target>/runs/<run>/dwh/<table>``); a
+run ends by writing its ``_COMPLETE`` marker.  A job started while the latest run
+is incomplete resumes that run: tables holding Spark's ``_SUCCESS`` marker are
+reused and only the missing ones are written.  Otherwise a new run starts, and
+its dimensions are keyed from those of the latest complete run, so surrogate
+keys never change between runs.  Earlier runs are never modified.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from comptoir.operators import features as feats
 from comptoir.operators import forecast, measures, ods, reports, segmentation, warehouse
 from comptoir.plans.lake import Lake
 from comptoir.schemas import CALENDAR_END, CALENDAR_START, ODS
-from comptoir.sources.files import export_csv, is_complete
+from comptoir.sources.files import export_csv, is_complete, list_dirs
 
 ODS_TABLES = ["client", "agence", "produit", "transactions", "depenses"]
 DWH_TABLES = ["CALENDRIER", "dim_client", "dim_produit", "dim_agence", "dim_type_transaction",
@@ -33,6 +35,8 @@ ODS_COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructFi
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
+    # Only paths of the open run are written; a partial table of an interrupted
+    # attempt of this run is replaced.
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -45,70 +49,112 @@ def _table(spark: SparkSession, path: str, build, schema=None) -> DataFrame:
     return _write(build(), path)
 
 
+def _runs(spark: SparkSession, target: str) -> list[str]:
+    return [d for d in list_dirs(spark, os.path.join(target, "runs")) if d.startswith("run-")]
+
+
+def _complete(spark: SparkSession, run_path: str) -> bool:
+    return is_complete(spark, os.path.join(run_path, "_COMPLETE"))
+
+
+def open_run(spark: SparkSession, target: str) -> tuple[str, str | None]:
+    """(folder of the run to write, folder of the latest complete run or None).
+    The latest run is resumed when it is incomplete."""
+    runs = _runs(spark, target)
+    done = [r for r in runs if _complete(spark, os.path.join(target, "runs", r))]
+    previous = os.path.join(target, "runs", done[-1]) if done else None
+    if runs and runs[-1] not in done:
+        return os.path.join(target, "runs", runs[-1]), previous
+    number = int(runs[-1].split("-")[1]) + 1 if runs else 1
+    return os.path.join(target, "runs", f"run-{number:06d}"), previous
+
+
+def close_run(spark: SparkSession, run: str) -> None:
+    marker = spark.createDataFrame([(os.path.basename(run),)], "run string")
+    marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(run, "_COMPLETE"))
+
+
+def latest_run(spark: SparkSession, target: str) -> str | None:
+    """The folder of the latest complete run."""
+    return open_run(spark, target)[1]
+
+
 # Operational store ------------------------------------------------------------------------------
+def _load_ods(lake: Lake, run: str) -> dict[str, DataFrame]:
+    spark = lake.spark
+    built = lake.ods()
+    return {name: _table(spark, os.path.join(run, "ods", name), lambda n=name: built[n], ODS.get(name))
+            for name in ODS_TABLES + ["rejects"]}
+
+
 def ods_load_job(lake: Lake, target: str) -> DataFrame:
-    """Loads the five ODS tables and the quarantine under ``<target>/ods`` and
+    """Loads the five ODS tables and the quarantine in a run under ``target`` and
     returns rows loaded and rejected per table.  Rerunning on unchanged landing
-    data rewrites identical tables."""
+    data gives identical tables."""
     spark = lake.spark
-    built = lake.ods()
-    written = {}
-    for name in ODS_TABLES + ["rejects"]:
-        path = os.path.join(target, "ods", name)
-        written[name] = _table(spark, path, lambda n=name: built[n], ODS.get(name))
+    run, _ = open_run(spark, target)
+    written = _load_ods(lake, run)
+    close_run(spark, run)
     rejected = {r["table_name"]: r["count"] for r in written["rejects"].groupBy("table_name").count().collect()}
     rows = [(t, written[t].count(), rejected.get(t, 0)) for t in ODS_TABLES]
     return spark.createDataFrame(rows, ODS_COUNT_SCHEMA)
 
 
-def read_ods(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    out = {t: spark.read.schema(ODS[t]).parquet(os.path.join(target, "ods", t)) for t in ODS_TABLES}
-    out["rejects"] = spark.read.parquet(os.path.join(target, "ods", "rejects"))
+def read_ods(spark: SparkSession, run: str) -> dict[str, DataFrame]:
+    out = {t: spark.read.schema(ODS[t]).parquet(os.path.join(run, "ods", t)) for t in ODS_TABLES}
+    out["rejects"] = spark.read.parquet(os.path.join(run, "ods", "rejects"))
     return out
 
 
 # Warehouse ------------------------------------------------------------------------------------------
-def dwh_load_job(lake: Lake, target: str, register: bool = True) -> DataFrame:
-    """Builds the calendar, five dimensions and two facts from the ODS tables
-    under ``<target>`` (loading them first when absent), writes them under
-    ``<target>/dwh``, registers them as SQL views and returns their row counts."""
+def _load_dwh(lake: Lake, run: str, previous: str | None, register: bool) -> dict[str, DataFrame]:
     spark = lake.spark
-    if not all(is_complete(spark, os.path.join(target, "ods", t)) for t in ODS_TABLES + ["rejects"]):
-        ods_load_job(lake, target)
-    ods_tables = {t: lake.pin(df) for t, df in read_ods(spark, target).items()}
-    dwh = os.path.join(target, "dwh")
+    ods_tables = _load_ods(lake, run)
+    dwh = os.path.join(run, "dwh")
     tables: dict[str, DataFrame] = {}
     tables["CALENDRIER"] = _table(spark, os.path.join(dwh, "CALENDRIER"),
                                   lambda: warehouse.calendar_dim(spark, CALENDAR_START, CALENDAR_END))
-    previous = {d: spark.read.parquet(os.path.join(dwh, d)) for d in warehouse.DIMENSIONS
-                if is_complete(spark, os.path.join(dwh, d))}
-    dims = warehouse.build_dimensions(ods_tables, {d: lake.pin(df) for d, df in previous.items()})
+    before = ({d: spark.read.parquet(os.path.join(previous, "dwh", d)) for d in warehouse.DIMENSIONS
+               if is_complete(spark, os.path.join(previous, "dwh", d))} if previous else {})
+    dims = warehouse.build_dimensions(ods_tables, before)
     for d in warehouse.DIMENSIONS:
-        # The new version is materialised before it replaces the table it was keyed from.
-        tables[d] = _write(lake.pin(dims[d]), os.path.join(dwh, d))
-    tables["fact_transactions"] = _write(warehouse.fact_transactions(ods_tables["transactions"], tables),
-                                         os.path.join(dwh, "fact_transactions"))
-    tables["fact_depenses"] = _write(warehouse.fact_depenses(ods_tables["depenses"], tables),
-                                     os.path.join(dwh, "fact_depenses"))
+        tables[d] = _table(spark, os.path.join(dwh, d), lambda d=d: dims[d])
+    tables["fact_transactions"] = _table(spark, os.path.join(dwh, "fact_transactions"),
+                                         lambda: warehouse.fact_transactions(ods_tables["transactions"], tables))
+    tables["fact_depenses"] = _table(spark, os.path.join(dwh, "fact_depenses"),
+                                     lambda: warehouse.fact_depenses(ods_tables["depenses"], tables))
     if register:
         for name, df in tables.items():
             df.createOrReplaceTempView(name)
+    return tables
+
+
+def dwh_load_job(lake: Lake, target: str, register: bool = True) -> DataFrame:
+    """Builds the calendar, five dimensions and two facts from the ODS tables of
+    the run (loading them first when absent), registers them as SQL views and
+    returns their row counts."""
+    spark = lake.spark
+    run, previous = open_run(spark, target)
+    tables = _load_dwh(lake, run, previous, register)
+    close_run(spark, run)
     rows = [(name, tables[name].count()) for name in DWH_TABLES]
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
 def master_warehouse_job(lake: Lake, target: str) -> DataFrame:
-    """Landing -> ODS -> warehouse, then a load check of every written table.
-    A run restarted after a stop reuses the tables already complete and finishes
-    with the same tables, counts and surrogate keys as an uninterrupted run."""
+    """Landing -> ODS -> warehouse in one run, then a load check of every written
+    table.  A run restarted after a stop reuses the tables already complete and
+    finishes with the same tables, counts and surrogate keys as an uninterrupted
+    run."""
     spark = lake.spark
-    ods_load_job(lake, target)
-    dwh_load_job(lake, target)
+    run, previous = open_run(spark, target)
+    _load_dwh(lake, run, previous, register=True)
     rows = []
     for t in ODS_TABLES + ["rejects"]:
-        rows.append((t, spark.read.parquet(os.path.join(target, "ods", t)).count()))
+        rows.append((t, spark.read.parquet(os.path.join(run, "ods", t)).count()))
     for t in DWH_TABLES:
-        rows.append((t, spark.read.parquet(os.path.join(target, "dwh", t)).count()))
+        rows.append((t, spark.read.parquet(os.path.join(run, "dwh", t)).count()))
+    close_run(spark, run)
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
