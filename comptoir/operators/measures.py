@@ -408,3 +408,32 @@ SELECT ID_Client, min(m) AS First_Month, max(m) AS Last_Month, count(DISTINCT m)
        count(*) AS Nb_Tx, CAST(sum(Revenu) AS DOUBLE) AS Revenu_Total
 FROM s GROUP BY ID_Client
 """
+
+
+def branch_monthly_margin(rf: DataFrame, fact_dep: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Revenue, expenses and margin per branch and month; each fact is summed per
+    (branch key, month) before the two meet, the unknown branches forming one
+    branch with a null id."""
+    rev = (rf.where(F.col("Date_Transaction").isNotNull())
+           .groupBy("Agence_rowid", F.trunc("Date_Transaction", "month").alias("YearMonth"))
+           .agg(F.sum("Revenu").alias("rev")))
+    dep = (fact_dep.where(F.col("idDate").isNotNull())
+           .groupBy("Agence_rowid", F.trunc(date_of(F.col("idDate")), "month").alias("YearMonth"))
+           .agg(F.sum("Montant").alias("dep")))
+    both = _branch_id(rev.join(dep, ["Agence_rowid", "YearMonth"], "full"), dims)
+    r = F.coalesce(F.col("rev"), F.lit(0))
+    d = F.coalesce(F.col("dep"), F.lit(0))
+    return both.select("ID_Agence", "YearMonth", r.cast("double").alias("Revenu"), d.cast("double").alias("Depenses"),
+                       (r - d).cast("double").alias("Marge_Nette"))
+
+
+BRANCH_MONTHLY_MARGIN_SQL = f"""
+WITH r AS (SELECT ID_Agence, date_trunc('month', Date_Transaction)::DATE AS m, sum(Revenu) AS rev FROM {_STAR}
+           WHERE Date_Transaction IS NOT NULL GROUP BY 1, 2),
+     d AS (SELECT ID_Agence, date_trunc('month', d)::DATE AS m, sum(Montant) AS dep FROM {_DEP}
+           WHERE d IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(r.ID_Agence, d.ID_Agence) AS ID_Agence, coalesce(r.m, d.m) AS YearMonth,
+       CAST(coalesce(rev, 0) AS DOUBLE) AS Revenu, CAST(coalesce(dep, 0) AS DOUBLE) AS Depenses,
+       CAST(coalesce(rev, 0) - coalesce(dep, 0) AS DOUBLE) AS Marge_Nette
+FROM r FULL JOIN d ON r.ID_Agence IS NOT DISTINCT FROM d.ID_Agence AND r.m = d.m
+"""

@@ -454,3 +454,8 @@ def branch_expense_trend_monthly(spark: SparkSession, lake_dir: str) -> DataFram
 def customer_lifetime_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake.open(spark, lake_dir)
     return measures.customer_lifetime_summary(lake.revenue_facts(), lake.dimensions())
+
+
+def branch_monthly_margin(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.branch_monthly_margin(lake.revenue_facts(), lake.fact_depenses(), lake.dimensions())

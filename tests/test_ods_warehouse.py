@@ -42,6 +42,7 @@ CASES = [
     ("revenue_vs_expenses_monthly", measures.REVENUE_VS_EXPENSES_MONTHLY_SQL),
     ("branch_expense_trend_monthly", measures.BRANCH_EXPENSE_TREND_MONTHLY_SQL),
     ("customer_lifetime_summary", measures.CUSTOMER_LIFETIME_SUMMARY_SQL),
+    ("branch_monthly_margin", measures.BRANCH_MONTHLY_MARGIN_SQL),
 ]
 
 
