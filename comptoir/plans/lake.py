@@ -89,19 +89,32 @@ class Lake:
         return self.memo("ods", build)
 
     # Warehouse ------------------------------------------------------------------------
-    def dimensions(self) -> dict[str, DataFrame]:
+    def warehouse_run(self) -> str:
+        """Folder of a full warehouse load (ODS tables, quarantine, calendar,
+        dimensions and facts written as tables), run once per lake."""
         def build():
-            dims = warehouse.build_dimensions(self.ods())
-            return {name: self.pin(df) for name, df in dims.items()}
-        return self.memo("dimensions", build)
+            from comptoir.plans import jobs
+
+            target = new_run_dir(self.spark, "warehouse")
+            jobs.master_warehouse_job(self, target)
+            return jobs.latest_run(self.spark, target)
+        return self.memo("warehouse-run", build)
+
+    def written(self, layer: str, table: str) -> DataFrame:
+        """A table of the warehouse load (``layer`` is 'ods' or 'dwh')."""
+        return self.spark.read.parquet(os.path.join(self.warehouse_run(), layer, table))
+
+    def ods_table(self, table: str) -> DataFrame:
+        return self.written("ods", table)
+
+    def dimensions(self) -> dict[str, DataFrame]:
+        return {name: self.written("dwh", name) for name in warehouse.DIMENSIONS}
 
     def fact_transactions(self) -> DataFrame:
-        return self.memo("fact_transactions", lambda: self.pin(
-            warehouse.fact_transactions(self.ods()["transactions"], self.dimensions())))
+        return self.written("dwh", "fact_transactions")
 
     def fact_depenses(self) -> DataFrame:
-        return self.memo("fact_depenses", lambda: self.pin(
-            warehouse.fact_depenses(self.ods()["depenses"], self.dimensions())))
+        return self.written("dwh", "fact_depenses")
 
     def revenue_facts(self) -> DataFrame:
         return measures.revenue_facts(self.fact_transactions(), self.dimensions())

@@ -7,6 +7,8 @@ functions are the command-line and scheduler entry points; the logic lives in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -48,27 +50,27 @@ def clean_customers(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 # Operational store -------------------------------------------------------------------
 def ods_client(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return Lake.open(spark, lake_dir).ods()["client"]
+    return Lake.open(spark, lake_dir).ods_table("client")
 
 
 def ods_agence(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return Lake.open(spark, lake_dir).ods()["agence"]
+    return Lake.open(spark, lake_dir).ods_table("agence")
 
 
 def ods_produit(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return Lake.open(spark, lake_dir).ods()["produit"]
+    return Lake.open(spark, lake_dir).ods_table("produit")
 
 
 def ods_transactions(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return Lake.open(spark, lake_dir).ods()["transactions"]
+    return Lake.open(spark, lake_dir).ods_table("transactions")
 
 
 def ods_depenses(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return Lake.open(spark, lake_dir).ods()["depenses"]
+    return Lake.open(spark, lake_dir).ods_table("depenses")
 
 
 def ods_rejects(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return Lake.open(spark, lake_dir).ods()["rejects"]
+    return Lake.open(spark, lake_dir).ods_table("rejects")
 
 
 def ods_client_as_of(spark: SparkSession, lake_dir: str, as_of: int = 202406) -> DataFrame:
@@ -77,9 +79,13 @@ def ods_client_as_of(spark: SparkSession, lake_dir: str, as_of: int = 202406) ->
 
 # Warehouse ----------------------------------------------------------------------------
 def calendar_dim(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The calendar over the default span widened to every transaction date,
+    written as the table CALENDRIER of a run folder."""
     lake = Lake.open(spark, lake_dir)
     start, end = warehouse.calendar_span(lake.clean_transactions())
-    return warehouse.calendar_dim(spark, start, end)
+    path = os.path.join(new_run_dir(spark, "calendar"), "CALENDRIER")
+    warehouse.calendar_dim(spark, start, end).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dim_client(spark: SparkSession, lake_dir: str) -> DataFrame:
