@@ -35,7 +35,9 @@ from comptoir.operators.keys import assign_surrogate_keys
 from comptoir.operators.ods import ODS_TABLES
 from comptoir.plans.lake import Lake
 from comptoir.schemas import LANDING, ODS
-from comptoir.sources.files import list_dirs
+from comptoir.sources.files import exists, list_dirs
+from comptoir.sources.landing import landing_path
+from comptoir.sources.manifest import source_completeness
 
 # Landing table of each ODS table.
 SOURCE = {"client": "bank_customer", "agence": "agency", "produit": "product_catalog",
@@ -112,6 +114,19 @@ def _fact_delta(name: str, candidates: DataFrame, dims: dict[str, DataFrame]) ->
     return keyed.unionByName(invalid, allowMissingColumns=True)
 
 
+def report_completeness(lake: Lake, root: str, batches: list[int]) -> DataFrame:
+    """Workbooks of the pending batches that lack a required sheet, written under
+    ``completeness/`` before those batches are loaded (nothing when the lake has
+    no manifest)."""
+    if not exists(lake.spark, landing_path(lake.lake_dir, "landing_file")):
+        return None
+    manifest = lake.landing("landing_file").where(F.col("batch_id").isin(batches))
+    report = source_completeness(manifest)
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(_part(root, "completeness")))
+    return report
+
+
 def _candidates(spark: SparkSession, root: str, table: str, batch: int) -> DataFrame:
     return spark.read.parquet(_part(root, "candidates", table, f"batch_id={batch}"))
 
@@ -177,6 +192,8 @@ def incremental_batch_load(lake: Lake, target: str, stop_after: int | None = Non
     pending = [b for b in delivery_batches(lake) if last is None or b > last]
     if stop_after is not None:
         pending = [b for b in pending if b <= stop_after]
+    if pending:
+        report_completeness(lake, root, pending)
     counts = write_candidates(lake, root, pending) if pending else {}
     for batch in pending:
         versions = apply_batch(lake, root, batch, versions, counts)

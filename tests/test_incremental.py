@@ -12,7 +12,7 @@ from conftest import duck
 
 from comptoir.plans import incremental
 from comptoir.plans.lake import Lake
-from comptoir.schemas import LANDING
+from comptoir.schemas import LANDING, LANDING_FILE
 
 WHEN = datetime.datetime(2023, 2, 3, 10, 0, 0)
 
@@ -38,6 +38,10 @@ def _lake(spark) -> str:
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, LANDING[name]).write.parquet(os.path.join(lake_dir, f"{name}.parquet"))
+    manifest = [(1, "t.xlsx", "transactions", "Transactions", 202302, WHEN, 10),
+                (2, "t.xlsx", "depenses", "Depenses", 202302, WHEN, 10),
+                (3, "u.xlsx", "transactions", "Transactions", 202303, WHEN, 10)]
+    spark.createDataFrame(manifest, LANDING_FILE).write.parquet(os.path.join(lake_dir, "landing_file.parquet"))
     return lake_dir
 
 
@@ -61,6 +65,8 @@ def test_keys_follow_first_valid_batch_and_resume(spark):
     # Applying again changes nothing.
     assert_same_rows(rows_of(incremental.incremental_batch_load(lake, target)), one_shot)
     root = os.path.join(target, "incremental")
+    report = rows_of(spark.read.parquet(os.path.join(root, "completeness")).select("source_file", "missing_sheet"))
+    assert report == [("u.xlsx", "Depenses")]
     ods_tx = rows_of(incremental.ods_after(spark, root, "transactions", 202303).select("ID_Transaction", "Montant"))
     assert sorted((r[0], float(r[1])) for r in ods_tx) == [(1, 12.0), (2, 5.0)]
     fact = rows_of(incremental.fact_after(spark, root, "fact_transactions", 202303)
