@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from comptoir.operators import features as feats
-from comptoir.operators import forecast, measures, ods, reports, segmentation, warehouse
+from comptoir.operators import forecast, measures, reports, segmentation, warehouse
 from comptoir.plans.lake import Lake
 from comptoir.schemas import CALENDAR_END, CALENDAR_START, ODS
 from comptoir.sources.files import export_csv, is_complete, list_dirs
