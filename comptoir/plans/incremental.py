@@ -131,10 +131,10 @@ def _candidates(spark: SparkSession, root: str, table: str, batch: int) -> DataF
     return spark.read.parquet(_part(root, "candidates", table, f"batch_id={batch}"))
 
 
-def apply_batch(lake: Lake, root: str, batch: int, versions: dict[str, int],
-                counts: dict[tuple[str, int], int]) -> dict[str, int]:
-    """Updates the dimensions touched by ``batch`` and writes its fact deltas;
-    returns the new version map (dimension -> batch folder of its current version)."""
+def update_dimensions(lake: Lake, root: str, batch: int, versions: dict[str, int],
+                      counts: dict[tuple[str, int], int]) -> dict[str, int]:
+    """Writes a new version of every dimension touched by ``batch`` (concurrent
+    jobs) and returns the new version map (dimension -> batch folder)."""
     spark = lake.spark
     new_versions = dict(versions)
 
@@ -150,7 +150,14 @@ def apply_batch(lake: Lake, root: str, batch: int, versions: dict[str, int],
     with ThreadPoolExecutor(max_workers=len(touched) or 1) as pool:
         for name in pool.map(update, touched):
             new_versions[name] = batch
-    dims = {n: current_dimension(spark, root, n, new_versions.get(n)) for n in warehouse.DIMENSIONS}
+    return new_versions
+
+
+def write_fact_deltas(lake: Lake, root: str, batch: int, versions: dict[str, int],
+                      counts: dict[tuple[str, int], int]) -> None:
+    """Keys the batch's transactions and expenses against the dimension versions."""
+    spark = lake.spark
+    dims = {n: current_dimension(spark, root, n, versions.get(n)) for n in warehouse.DIMENSIONS}
 
     def fact(item):
         name, table = item
@@ -161,6 +168,13 @@ def apply_batch(lake: Lake, root: str, batch: int, versions: dict[str, int],
              if counts.get((t, batch), 0) > 0]
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(fact, facts))
+
+
+def apply_batch(lake: Lake, root: str, batch: int, versions: dict[str, int],
+                counts: dict[tuple[str, int], int]) -> dict[str, int]:
+    """Updates the dimensions touched by ``batch`` and writes its fact deltas."""
+    new_versions = update_dimensions(lake, root, batch, versions, counts)
+    write_fact_deltas(lake, root, batch, new_versions, counts)
     return new_versions
 
 
@@ -195,10 +209,23 @@ def incremental_batch_load(lake: Lake, target: str, stop_after: int | None = Non
     if pending:
         report_completeness(lake, root, pending)
     counts = write_candidates(lake, root, pending) if pending else {}
-    for batch in pending:
-        versions = apply_batch(lake, root, batch, versions, counts)
-        commit(spark, root, batch, versions)
-        last = batch
+    # The fact deltas of a batch are written while the next batch's dimensions are
+    # updated (those depend only on the previous dimensions); a batch is committed
+    # once its facts are written, always in batch order.
+    with ThreadPoolExecutor(max_workers=1) as facts_pool:
+        in_flight = None
+        for batch in pending:
+            versions = update_dimensions(lake, root, batch, versions, counts)
+            if in_flight is not None:
+                done_batch, done_versions, future = in_flight
+                future.result()
+                commit(spark, root, done_batch, done_versions)
+            future = facts_pool.submit(write_fact_deltas, lake, root, batch, versions, counts)
+            in_flight = (batch, versions, future)
+        if in_flight is not None:
+            done_batch, done_versions, future = in_flight
+            future.result()
+            commit(spark, root, done_batch, done_versions)
     return current_dimension(spark, root, "dim_client", versions.get("dim_client"))
 
 
