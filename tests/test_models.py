@@ -140,15 +140,16 @@ def test_forest_predictions_stay_in_training_range(spark):
     for i in range(300):
         lag = float(rng.integers(1, 6))
         target = float(lag + rng.integers(0, 2))
-        rows.append((i % 40, datetime.date(2023, 1 + i % 12, 1), lag, (lag + target) / 2, target))
+        rows.append((i, datetime.date(2023, 1 + i % 12, 1), lag, (lag + target) / 2, target))
     train = spark.createDataFrame(rows, "ID_Client long, YearMonth date, Lag1 double, RollMean3 double, Target double")
     model = forecast.fit_forest(train, trees=20)
-    scored = rows_of(forecast.forest_predictions(model, train))
+    scored = {r[0]: r[3] for r in rows_of(forecast.forest_predictions(model, train))}
     targets = [r[4] for r in rows]
-    assert all(min(targets) <= p <= max(targets) for *_, p in scored)
+    assert len(scored) == len(rows)
+    assert all(min(targets) <= p <= max(targets) for p in scored.values())
     by_features = {}
-    for (c, ym, lag, roll, t), (_, _, _, p) in zip(rows, scored):
-        by_features.setdefault((lag, roll), set()).add(round(p, 12))
+    for c, ym, lag, roll, t in rows:
+        by_features.setdefault((lag, roll), set()).add(round(scored[c], 12))
     assert all(len(v) == 1 for v in by_features.values())
     imp = rows_of(forecast.feature_importances(model, spark))
     assert sum(v for _, v in imp) == pytest.approx(1.0)
