@@ -437,3 +437,26 @@ SELECT coalesce(r.ID_Agence, d.ID_Agence) AS ID_Agence, coalesce(r.m, d.m) AS Ye
        CAST(coalesce(rev, 0) - coalesce(dep, 0) AS DOUBLE) AS Marge_Nette
 FROM r FULL JOIN d ON r.ID_Agence IS NOT DISTINCT FROM d.ID_Agence AND r.m = d.m
 """
+
+
+def branch_customer_overlap(rf: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Known customers with transactions at two or more known branches: per
+    (customer, branch) the transactions there and their share of the customer's
+    transactions at known branches.  Rows are first summed per (customer, branch),
+    so the per-customer window holds at most one row per branch."""
+    per = (rf.where((F.col("Client_rowid") != UNKNOWN) & (F.col("Agence_rowid") != UNKNOWN))
+           .groupBy("Client_rowid", "Agence_rowid").agg(F.count(F.lit(1)).alias("Nb_Tx")))
+    w = Window.partitionBy("Client_rowid")
+    shared = (per.withColumn("_branches", F.count(F.lit(1)).over(w))
+              .withColumn("_total", F.sum("Nb_Tx").over(w))
+              .where(F.col("_branches") >= 2))
+    named = lookup(_branch_id(shared, dims), dims["dim_client"].select("Client_rowid", "ID_Client"), "Client_rowid")
+    return named.select("ID_Client", "ID_Agence", "Nb_Tx", (F.col("Nb_Tx") / F.col("_total")).alias("Part"))
+
+
+BRANCH_CUSTOMER_OVERLAP_SQL = f"""
+WITH p AS (SELECT ID_Client, ID_Agence, count(*) AS Nb_Tx FROM {_STAR}
+           WHERE ID_Client IS NOT NULL AND ID_Agence IS NOT NULL GROUP BY 1, 2),
+     w AS (SELECT *, count(*) OVER (PARTITION BY ID_Client) AS nb, sum(Nb_Tx) OVER (PARTITION BY ID_Client) AS tot FROM p)
+SELECT ID_Client, ID_Agence, Nb_Tx, Nb_Tx / tot AS Part FROM w WHERE nb >= 2
+"""

@@ -465,3 +465,8 @@ def customer_lifetime_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
 def branch_monthly_margin(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake.open(spark, lake_dir)
     return measures.branch_monthly_margin(lake.revenue_facts(), lake.fact_depenses(), lake.dimensions())
+
+
+def branch_customer_overlap(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return measures.branch_customer_overlap(lake.revenue_facts(), lake.dimensions())

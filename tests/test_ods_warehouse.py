@@ -43,6 +43,7 @@ CASES = [
     ("branch_expense_trend_monthly", measures.BRANCH_EXPENSE_TREND_MONTHLY_SQL),
     ("customer_lifetime_summary", measures.CUSTOMER_LIFETIME_SUMMARY_SQL),
     ("branch_monthly_margin", measures.BRANCH_MONTHLY_MARGIN_SQL),
+    ("branch_customer_overlap", measures.BRANCH_CUSTOMER_OVERLAP_SQL),
 ]
 
 
