@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from comptoir.llm.shared import WORD, stored, table
 
@@ -85,8 +86,9 @@ def _rows(docs: DataFrame) -> DataFrame:
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"), F.xxhash64("text").alias("hash"))
 
 
-#: Order of a bucket's documents: equal rows may change places without any effect.
-ORDER = Window.partitionBy("s", "bucket").orderBy("doc_id", "size", "hash")
+def _order() -> WindowSpec:
+    """The order of a bucket's documents: equal rows may change places without any effect."""
+    return Window.partitionBy("s", "bucket").orderBy("doc_id", "size", "hash")
 
 
 def _placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,8 +98,8 @@ def _placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     targets = stored(_targets(light.groupBy("s").agg(F.sum("size").alias("source_size"))))
     before = F.sum("n").over(Window.partitionBy("s").orderBy("bucket")) - F.col("n")
     offsets = buckets.select("s", "bucket", before.alias("before")).join(targets.select("s", "source_size", "target"), "s")
-    placed = light.withColumn("nth", F.row_number().over(ORDER)).withColumn(
-        "end", F.sum("size").over(ORDER.rowsBetween(Window.unboundedPreceding, 0))).join(offsets, ["s", "bucket"])
+    placed = light.withColumn("nth", F.row_number().over(_order())).withColumn(
+        "end", F.sum("size").over(_order().rowsBetween(Window.unboundedPreceding, 0))).join(offsets, ["s", "bucket"])
     return placed.select("s", "bucket", "nth", "doc_id", "size", "source_size", "target",
                          (F.col("before") + F.col("end") - F.col("size")).alias("start"),
                          (F.col("before") + F.col("end")).alias("end")), targets
@@ -108,7 +110,8 @@ def _taken(placed: DataFrame, targets: DataFrame) -> DataFrame:
     copies = _slots(targets).groupBy("s", "block").agg(F.count("*").alias("copies"))
     last = F.greatest(F.floor((F.col("end") - 1) / BLOCK_WORDS), F.floor(F.col("start") / BLOCK_WORDS))
     pieces = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), last)))
-    return pieces.join(copies, ["s", "block"], "left").select(
+    # The blocks grow with the corpus, and the optimiser doesn't see it: never broadcast them.
+    return pieces.join(copies.hint("merge"), ["s", "block"], "left").select(
         *placed.columns, (F.greatest("start", F.col("block") * BLOCK_WORDS) - F.col("start")).alias("low"),
         (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.col("start")).alias("high"),
         F.coalesce("copies", F.lit(0)).alias("copies"))
@@ -139,12 +142,12 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     taken = _taken(*_placed(docs)).where("copies > 0 and high > low").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     ranges = taken.groupBy("s", "bucket", "nth", "copy").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
-    rows = _rows(docs).withColumn("nth", F.row_number().over(ORDER)).select("s", "bucket", "nth", "size", "row")
+    rows = _rows(docs).withColumn("nth", F.row_number().over(_order())).select("s", "bucket", "nth", "size", "row")
     words = F.regexp_extract_all(F.col("row.text"), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("ranges", lambda r: F.slice(words, (r["low"] + 1).cast("int"), (r["high"] - r["low"]).cast("int")))), "")
     length = F.aggregate("ranges", F.lit(0).cast("bigint"), lambda n, r: n + r["high"] - r["low"])
     text = F.when(length == F.col("size"), F.col("row.text")).otherwise(cut)
-    return rows.join(ranges, ["s", "bucket", "nth"]).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return rows.join(ranges.hint("merge"), ["s", "bucket", "nth"]).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
