@@ -119,15 +119,24 @@ def _novelty(n: np.ndarray, kinds: np.ndarray, once: np.ndarray) -> tuple[np.nda
 STATISTICS = "kind string, key binary, symbol int, n bigint, m bigint"
 
 
+def _short_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many distinct training words have each symbol after each two."""
+    keys, sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            words = Words(batch.column(0), np.ones(batch.num_rows))
+            new, n = np.unique(words.contexts() * SYMBOLS + words.symbols, return_counts=True)
+            keys, at = np.unique(np.r_[keys, new], return_inverse=True)
+            sizes = np.bincount(at, np.r_[sizes, n]).astype(np.int64)
+    yield _rows("low", [b""] * len(keys), keys, sizes, sizes * 0)
+
+
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's contexts of two symbols, escape counts, and children of its outermost nodes."""
+    """A partition's escape counts, and the children of its outermost nodes."""
     whole = pa.Table.from_batches(list(batches))
     if not len(whole):
         return
     words = Words(whole["word"].combine_chunks(), whole["n"].to_numpy())
-    known = np.repeat(words.counts > 0, words.lengths + 1)
-    keys, n = np.unique((words.contexts() * SYMBOLS + words.symbols)[known], return_counts=True)
-    yield _rows("low", [b""] * len(keys), keys, n, n * 0)
     buckets, novel, total = [], [], []
     for depth, alive, starts, node, firsts, counts in words.nodes():
         parent = node[firsts]
@@ -258,7 +267,10 @@ def train(texts: DataFrame) -> tuple[DataFrame, int, int, list[float]]:
         F.sum("n").alias("n"), *[F.sum(F.when(F.col("language") == k, F.col("n")).otherwise(0)).alias(c) for k, c in enumerate(own)])
     words = stored(counted.repartitionByRange("word").sortWithinPartitions("word"))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    statistics = words.select("word", "n").mapInArrow(_statistics, STATISTICS).groupBy("kind", "key", "symbol").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    # Every task has a row for nearly every short context, so these are counted in few, long tasks.
+    short = words.where("n > 0").select("word").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    statistics = words.select("word", "n").mapInArrow(_statistics, STATISTICS).union(
+        short.mapInArrow(_short_contexts, STATISTICS)).groupBy("kind", "key", "symbol").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
     model = texts.sparkSession.sparkContext.broadcast(Model(statistics.toArrow(), tokens))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
