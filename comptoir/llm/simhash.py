@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.llm.graph import components, forest, map_rows, pair_blocks
@@ -68,6 +68,10 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
+def _hex(fingerprint: Column) -> Column:
+    return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
+
+
 def _near(max_bits: int):
     """Links that join, within one block pair, all fingerprints that differ in few bits."""
 
@@ -117,7 +121,21 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     members = grouped.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", _hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each group of ``docs``, with all columns: the one with the smallest id.
+
+    Of rows with that id the one with the smallest fingerprint, then the smallest text, stays.
+    """
+    groups = simhash_groups(docs, shingle_words, max_bits)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
+        F.min("fingerprint").alias("kept_print"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _hex(fingerprint(utf8(), shingle_words)).alias("print"))
+    same = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("print") == F.col("kept_print"))
+    order = Window.partitionBy("id", "print").orderBy("row.text")
+    return rows.join(kept.hint("merge"), same).withColumn("nth", F.row_number().over(order)).where("nth = 1").select("row.*")
 
 
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
