@@ -21,7 +21,7 @@ from comptoir.llm.shared import table, utf8
 
 CONTEXT_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 class RankMerger:
@@ -148,8 +148,8 @@ def token_count(text: Column, vocabulary: str) -> Column:
             for start in range(0, len(texts), 256):
                 split = [t.split() for t in texts.iloc[start:start + 256]]
                 new = list(set().union(*split).difference(known))
-                for i in range(0, len(new), 100_000):
-                    part = new[i:i + 100_000]
+                for i in range(0, len(new), 20_000):
+                    part = new[i:i + 20_000]
                     known.update(zip(part, merger.count([w.decode("utf-8", "replace") for w in part]).tolist()))
                 counts += [sum(map(known.__getitem__, words)) for words in split]
                 if len(known) > CACHED_WORDS:

@@ -105,13 +105,13 @@ def _encoder(vocabulary: str, end_id: int):
         tokenizer = Tokenizer.from_file(vocabulary)
         known = WordCache(None)
         end = np.uint32(end_id).tobytes()
-        part, segment = TaskContext.get().partitionId(), 0
+        number, segment = TaskContext.get().partitionId(), 0
         ids, sizes, data, held = [], [], [], 0
 
         def segments():
             codes = pack(np.frombuffer(b"".join(data), np.uint32))
             return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([segment], pa.int32()), pa.array([ids], pa.list_(pa.int64())),
+                [pa.array([number], pa.int32()), pa.array([segment], pa.int32()), pa.array([ids], pa.list_(pa.int64())),
                  pa.array([sizes], pa.list_(pa.int64())), pa.array([codes], pa.binary())],
                 ["part", "segment", "doc_ids", "sizes", "codes"])
 
@@ -121,9 +121,10 @@ def _encoder(vocabulary: str, end_id: int):
                 split = [text.split() for text in rows.column(1).to_pylist()]
                 new = list(set().union(*split).difference(known))
                 # The vocabulary drops white space, so a text's ids are those of its words in turn.
-                for word, code in zip(new, tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new],
-                                                                  add_special_tokens=False)):
-                    known[word] = np.array(code.ids, np.uint32).tobytes()
+                for i in range(0, len(new), 10_000):
+                    part = new[i:i + 10_000]
+                    codes = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+                    known.update((word, np.array(code.ids, np.uint32).tobytes()) for word, code in zip(part, codes))
                 for doc_id, words in zip(rows.column(0).to_pylist(), split):
                     coded = b"".join(map(known.__getitem__, words)) + end
                     ids.append(doc_id)

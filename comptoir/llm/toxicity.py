@@ -41,6 +41,9 @@ HALF = 0.25
 #: A learned stem occurs in this share of the toxic sample, and in at least three texts.
 LEAST_SHARE, LEAST_TEXTS = 0.01, 3.0
 
+#: A task sends its term counts on when it holds so many.
+COUNTED_TERMS = 200_000
+
 LETTERS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:,]+")
 STEMS = range(3, 10)
 
@@ -108,13 +111,21 @@ def _weigh(text: Column, stems: frozenset[str]) -> Column:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
+
+    def rows() -> pa.RecordBatch:
+        made = pa.RecordBatch.from_arrays(
+            [pa.array([t for t, _ in counts], pa.string()), pa.array([k for _, k in counts], pa.int32()),
+             pa.array(list(counts.values()), pa.int64())], ["term", "toxic", "n"])
+        counts.clear()
+        return made
+
     for batch in batches:
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = set(LETTERS.findall(text.decode("utf-8", "replace").lower()))
             counts.update((t, toxic) for t in {t for w in words if w[0].isalpha() for t in _terms(w)})
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([t for t, _ in counts], pa.string()), pa.array([k for _, k in counts], pa.int32()),
-         pa.array(list(counts.values()), pa.int64())], ["term", "toxic", "n"])
+            if len(counts) > COUNTED_TERMS:
+                yield rows()
+    yield rows()
 
 
 def _choose(documents: list[list[str]], least: float) -> frozenset[str]:
