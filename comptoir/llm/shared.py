@@ -42,7 +42,7 @@ class WordCache(dict):
     ``limit`` words, which bounds its memory and changes no result.
     """
 
-    def __init__(self, function, limit: int = 400_000):
+    def __init__(self, function, limit: int = 300_000):
         super().__init__()
         self.function = function
         self.limit = limit

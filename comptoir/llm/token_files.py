@@ -30,6 +30,7 @@ END_ID = 1
 CHUNK_BITS = 8
 BLOCK_BITS = 512
 SEGMENT_IDS = 1 << 18
+CACHED_WORDS = 600_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -96,14 +97,38 @@ class Codes:
 SEGMENT = "part int, segment int, doc_ids array<bigint>, sizes array<bigint>, codes binary"
 
 
+def _encode_words(tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """The ids of each word, as bytes.
+
+    The words are encoded as one text with a special token after each, which the library never joins
+    with its neighbours; words that hold that token themselves are encoded alone.
+    """
+    specials = [(number, token.content) for number, token in tokenizer.get_added_tokens_decoder().items() if token.special]
+    mark, text = specials[0] if specials else (None, "")
+    alone = {w for w in words if not specials or text.encode() in w}
+    for word in alone:
+        yield word, np.array(tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32).tobytes()
+    words = [w for w in words if w not in alone] if alone else words
+    groups = [words[i:i + 100] for i in range(0, len(words), 100)]
+    joined = [b"".join(w + b" " + text.encode() + b" " for w in group).decode("utf-8", "replace") for group in groups]
+    for group, codes in zip(groups, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+        ids = np.array(codes.ids, np.uint32)
+        ends = np.flatnonzero(ids == mark)
+        data = ids.tobytes()
+        for word, start, end in zip(group, np.r_[0, ends[:-1] + 1].tolist(), ends.tolist()):
+            yield word, data[4 * start:4 * end]
+
+
 def _encoder(vocabulary: str, end_id: int):
     """Arrow batches of (doc_id, text) to segments of packed ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs one task on each core; threads of the library would only compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(vocabulary)
-        known = WordCache(None)
+        known = WordCache(None, CACHED_WORDS)
         end = np.uint32(end_id).tobytes()
         number, segment = TaskContext.get().partitionId(), 0
         ids, sizes, data, held = [], [], [], 0
@@ -122,9 +147,7 @@ def _encoder(vocabulary: str, end_id: int):
                 new = list(set().union(*split).difference(known))
                 # The vocabulary drops white space, so a text's ids are those of its words in turn.
                 for i in range(0, len(new), 10_000):
-                    part = new[i:i + 10_000]
-                    codes = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-                    known.update((word, np.array(code.ids, np.uint32).tobytes()) for word, code in zip(part, codes))
+                    known.update(_encode_words(tokenizer, new[i:i + 10_000]))
                 for doc_id, words in zip(rows.column(0).to_pylist(), split):
                     coded = b"".join(map(known.__getitem__, words)) + end
                     ids.append(doc_id)
