@@ -59,7 +59,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     records = rows.join(firsts, "digest", "left").select(
         F.concat(*common, F.when(revisit, F.concat(*reference)).otherwise(F.concat(*response))).alias("value"))
     # The blank lines that close a record are the writer's line separator.
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def _record(data: bytes, at: int) -> tuple[dict, int] | str:
@@ -113,6 +113,18 @@ def _records(data: bytes, shift: int = 0, scale: bool = True) -> Iterator[dict]:
         yield {"offset": shift + start * scale, "length": at - start, "problem": reason}
 
 
+def _unpacked(data: bytes, start: int) -> tuple[bytes, int | None]:
+    """What a gzip member at ``start`` holds, up to any damage, and where it ends if it has none."""
+    member, made, at = zlib.decompressobj(31), [], start
+    try:
+        while at < len(data) and not member.eof:
+            made.append(member.decompress(data[at:at + 65536]))
+            at += 65536
+    except zlib.error:
+        return b"".join(made), None
+    return b"".join(made), min(at, len(data)) - len(member.unused_data) if member.eof else None
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """All records of one archive, plain or gzip, in order, and its gaps (with ``problem`` set).
 
@@ -123,22 +135,14 @@ def salvage(data: bytes) -> Iterator[dict]:
         yield from _records(data)
         return
     at = lost = 0
-    while at < len(data):
-        start = data.find(GZIP, at)
-        if start < 0:
-            break
-        member = zlib.decompressobj(31)
-        try:
-            plain = member.decompress(data[start:])
-            if not member.eof:
-                raise zlib.error
-        except zlib.error:
-            at = start + 1
-            continue
-        if start > lost:
-            yield {"offset": lost, "length": start - lost, "problem": "damaged member"}
-        yield from _records(plain, start, False)
-        at = lost = len(data) - len(member.unused_data)
+    while (start := data.find(GZIP, at)) >= 0:
+        plain, end = _unpacked(data, start)
+        at = end or start + 1
+        if end or VERSION.match(plain):
+            if start > lost:
+                yield {"offset": lost, "length": start - lost, "problem": "damaged member"}
+            yield from _records(plain, start, False)
+            lost = at
     if lost < len(data):
         yield {"offset": lost, "length": len(data) - lost, "problem": "damaged member"}
 
