@@ -1,21 +1,12 @@
-"""Shared fixtures: one local Spark session, the test-data folders and DuckDB views."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
+from landing_views import data_dir
 
 from comptoir.session import local_session
 
-LANDING_TABLES = ["bank_customer", "agency", "product_catalog", "account_tx", "branch_expense", "landing_file"]
-
-
-def data_dir(scale: str) -> str:
-    """A scale folder (sf0.001, sf0.01, sf0.1) or 'odd' under TEST_DATA_DIR."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,16 +22,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return data_dir("odd")
-
-
-def duck(lake_dir: str):
-    """A DuckDB connection with the landing tables of ``lake_dir`` as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in LANDING_TABLES:
-        path = os.path.join(lake_dir, f"{table}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_matches_sql, rows_of
-from conftest import data_dir, duck
+from landing_views import data_dir, duck
 
 from comptoir.operators import audits
 from comptoir.plans import runs

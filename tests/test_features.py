@@ -7,7 +7,7 @@ import datetime
 
 import pytest
 from compare import assert_matches_sql, rows_of
-from conftest import data_dir, duck
+from landing_views import data_dir, duck
 
 from comptoir.operators import features, segmentation
 from comptoir.operators.cleaning import activity_rows, clean_transactions

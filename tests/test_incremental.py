@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from compare import assert_same_rows, rows_of
-from conftest import duck
+from landing_views import duck
 
 from comptoir.plans import incremental
 from comptoir.plans.lake import Lake

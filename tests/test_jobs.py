@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from compare import assert_same_rows, rows_of
-from conftest import data_dir
+from landing_views import data_dir
 
 from comptoir.plans import jobs
 from comptoir.plans.lake import Lake

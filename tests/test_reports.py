@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_matches_sql, rows_of
-from conftest import duck
+from landing_views import duck
 
 from comptoir.operators import reports
 from comptoir.plans import runs
@@ -18,7 +18,7 @@ from comptoir.plans import runs
 ])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_reports_match_sql(spark, name, sql, scale):
-    from conftest import data_dir
+    from landing_views import data_dir
 
     lake_dir = data_dir(scale)
     assert_matches_sql(getattr(runs, name)(spark, lake_dir), duck(lake_dir), sql)

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 from compare import assert_matches_sql, assert_same_rows, rows_of
-from conftest import data_dir, duck
+from landing_views import data_dir, duck
 
 from comptoir.operators import features, ods, reports
 from comptoir.plans import runs
