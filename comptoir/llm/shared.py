@@ -12,8 +12,22 @@ from comptoir.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+BATCH_ROWS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Sets the session to send Python at most ``BATCH_ROWS`` rows at once.
+
+    Spark's default of 10,000 suits rows of numbers; that many texts take much of an executor's memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of the folder ``data_dir``."""
+    """The Parquet table ``name`` of the folder ``data_dir``, to be read in small batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm import decontamination, mixing, simhash, token_files, toxicity
-from comptoir.llm.shared import table
+from comptoir.llm.shared import bound_batches, table
 from comptoir.session import new_run_dir
 
 
@@ -24,6 +24,7 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    bound_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -34,11 +35,13 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The words that the source mixture takes; a document taken twice has two rows."""
+    bound_batches(spark)
     return mixing.mix_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files of the mixture: one row per document with its place in them."""
+    bound_batches(spark)
     return token_files.tokenize_to_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
 
 
