@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +53,23 @@ def fold(id_column: str, folds: int):
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def tidy(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task's generator function that gives freed memory back to the system when it ends.
+
+    Spark keeps idle Python workers, and what they hold is missing to the executor's next stages.
+    """
+
+    @functools.wraps(function)
+    def run(batches):
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+        if trim:
+            trim(0)
+
+    return run
+
+
 class WordCache(dict):
     """Results of a function of one word, kept for the words a task has met.
 

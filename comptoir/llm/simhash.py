@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.llm.graph import components, forest, map_rows, pair_blocks
-from comptoir.llm.shared import stored, table, utf8
+from comptoir.llm.shared import stored, table, tidy, utf8
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -39,6 +39,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of a text given as UTF-8 bytes, as a signed 64-bit integer."""
 
     @F.pandas_udf("long")
+    @tidy
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         from xxhash import xxh64_intdigest
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.llm.shared import WordCache, table, utf8
+from comptoir.llm.shared import WordCache, table, tidy, utf8
 from comptoir.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -174,7 +174,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
     ordered = (docs.select("doc_id", utf8().alias("bytes"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "bytes"))
-    ordered.mapInArrow(_encoder(vocabulary, end_id), SEGMENT).write.parquet(folder)
+    ordered.mapInArrow(tidy(_encoder(vocabulary, end_id)), SEGMENT).write.parquet(folder)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +206,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).withColumn(
         "before", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     placed = segments.join(firsts, ["part", "segment"]).select("part", "doc_ids", "sizes", "codes", "first")
-    documents = placed.mapInArrow(_summaries, "part int, doc_id bigint, first bigint, n_tokens bigint, ids_crc32 bigint")
+    documents = placed.mapInArrow(tidy(_summaries), "part int, doc_id bigint, first bigint, n_tokens bigint, ids_crc32 bigint")
     return documents.join(parts.select("part", "before"), "part").select(
         "doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm.shared import WordCache, fold, stored, table, utf8
+from comptoir.llm.shared import WordCache, fold, stored, table, tidy, utf8
 
 SAMPLE_ROWS = 20_000
 FOLDS, HELD_OUT_FOLD = 3, 1
@@ -97,6 +97,7 @@ def clause_weight(symbols: bytes) -> float:
 
 def _weigh(text: Column, stems: frozenset[str]) -> Column:
     @F.pandas_udf("double")
+    @tidy
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordCache(_symbols(stems))
         for texts in batches:
@@ -178,7 +179,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     sizes = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return Model(frozenset())
-    counted = texts.mapInArrow(_count_terms, "term string, toxic int, n bigint").groupBy("term").agg(
+    counted = texts.mapInArrow(tidy(_count_terms), "term string, toxic int, n bigint").groupBy("term").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean"))
     least = max(LEAST_TEXTS, LEAST_SHARE * sizes[1])
