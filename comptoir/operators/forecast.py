@@ -129,19 +129,24 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, partitions: int = 8,
+def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, partition_rows: int = 25_000,
                node_memory_mb: int = 1024):
     """Random forest of fully grown trees on Lag1 and RollMean3, all features tried
     at every split.  Rows are hash-partitioned and sorted first so that the
-    bootstrap samples, drawn per partition from the seed, are reproducible.
+    bootstrap samples, drawn per partition from the seed, are reproducible; the number
+    of partitions follows from the number of rows, whatever the cluster.  Every distinct
+    feature value gets its own bin, so that trees can split between any two values.
 
     Fully grown trees have hundreds of thousands of nodes in total; caching each
     row's node id (checkpointed every 10 levels) and giving each pass
     ``node_memory_mb`` of split statistics keeps the number of passes low."""
     checkpoint_root(train.sparkSession)
-    rows = (train.repartition(partitions, "ID_Client").sortWithinPartitions("ID_Client", "YearMonth"))
+    size = train.agg(F.count(F.lit(1)).alias("rows"), *[F.countDistinct(f).alias(f) for f in FEATURES]).collect()[0]
+    bins = max(2, *[size[f] + 1 for f in FEATURES])
+    partitions = 1 + size["rows"] // partition_rows
+    rows = (train.repartition(partitions, "ID_Client", "YearMonth").sortWithinPartitions("ID_Client", "YearMonth"))
     rf = RandomForestRegressor(featuresCol="features", labelCol="Target", predictionCol="Pred", numTrees=trees,
-                               maxDepth=30, maxBins=256, featureSubsetStrategy="all", minInstancesPerNode=1,
+                               maxDepth=30, maxBins=bins, featureSubsetStrategy="all", minInstancesPerNode=1,
                                subsamplingRate=1.0, bootstrap=True, seed=seed, maxMemoryInMB=node_memory_mb,
                                cacheNodeIds=True, checkpointInterval=10)
     assembled = _assembled(rows).cache()

@@ -10,17 +10,13 @@ row's global position is its partition's offset plus its position inside it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.session import checkpoint_root
 
 _LOW_BITS = (1 << 33) - 1
 
-# Up to this many rows are numbered by one ordered window in a single task; more
-# rows go through the range-partitioned numbering.
-SMALL_NUMBERING = 100_000
-
 
 def with_positions(df: DataFrame, order_cols: list[str], name: str = "position",
                    start: int = 0) -> DataFrame:
@@ -45,36 +41,21 @@ def with_positions(df: DataFrame, order_cols: list[str], name: str = "position",
     return ordered.withColumn(name, position.cast("bigint")).drop("_row_code")
 
 
-def number_rows(df: DataFrame, order_cols: list[str], name: str, start: int = 0,
-                small_limit: int = SMALL_NUMBERING) -> DataFrame:
-    """``with_positions``, taking a single ordered window when the row count,
-    checked first, is at most ``small_limit``."""
-    n = df.limit(small_limit + 1).count()
-    if n > small_limit:
-        return with_positions(df, order_cols, name, start)
-    w = Window.orderBy(*order_cols)
-    return df.withColumn(name, (F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))
+def extend_register(members: DataFrame, key: str, rowid: str, register: DataFrame | None = None) -> DataFrame:
+    """The key register ``(rowid, key)`` with the new ``members`` added.
 
+    The register holds every natural key ever numbered and never loses one, so a member that is
+    absent from some loads finds its surrogate key again.  New members get the highest number so
+    far plus their position in ascending ``key`` order, from 1.
+    """
+    members = members.select(key).distinct()
+    if register is None:
+        return with_positions(members, [key], rowid, start=1).select(rowid, key)
+    top = register.agg(F.max(rowid)).collect()[0][0] or 0
+    fresh = with_positions(members.join(register, key, "left_anti"), [key], rowid, start=int(top) + 1)
+    return register.select(rowid, key).unionByName(fresh.select(rowid, key))
 
-def assign_surrogate_keys(current: DataFrame, key: str, rowid: str,
-                          existing: DataFrame | None = None, keep_missing: bool = False) -> DataFrame:
-    """Adds the surrogate key ``rowid`` to the members of ``current`` (one row per ``key``).
 
-    Members already in ``existing`` keep their key and take their current
-    attributes; new members get the previous maximum plus their position in
-    ascending ``key`` order, from 1.  With ``keep_missing`` the members of
-    ``existing`` absent from ``current`` stay, with their old attributes.
-    """
-    cols = current.columns
-    if existing is None:
-        return number_rows(current, [key], rowid, start=1).select(rowid, *cols)
-    known = existing.select(key, rowid)
-    kept = current.join(known, key, "inner")
-    fresh = current.join(known, key, "left_anti")
-    top = existing.agg(F.max(rowid).alias("m")).collect()[0]["m"] or 0
-    numbered = number_rows(fresh, [key], rowid, start=int(top) + 1)
-    out = kept.select(rowid, *cols).unionByName(numbered.select(rowid, *cols))
-    if keep_missing:
-        gone = existing.join(current.select(key), key, "left_anti").select(rowid, *cols)
-        out = out.unionByName(gone)
-    return out
+def with_keys(members: DataFrame, key: str, rowid: str, register: DataFrame) -> DataFrame:
+    """``members`` with their surrogate key from the register as first column."""
+    return members.join(register.select(key, rowid), key).select(rowid, *members.columns)

@@ -90,25 +90,12 @@ def candidates_of(table: str, landing_rows: DataFrame, key: str | None = None) -
     return checked(_CLEANERS[table](current, carry=carry), table)
 
 
-def candidates(landing: dict[str, DataFrame], transactions: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Checked candidates of the five ODS tables from the landing tables;
-    ``transactions`` may give the already cleaned current transactions (with
-    their raw texts) to reuse."""
-    out = {t: candidates_of(t, landing[LANDING_OF[t]]) for t in ODS_TABLES if t != "transactions"}
-    out["transactions"] = (checked(transactions, "transactions") if transactions is not None
-                           else candidates_of("transactions", landing["account_tx"]))
-    return {t: out[t] for t in ODS_TABLES}
-
-
-def load_ods(landing: dict[str, DataFrame], transactions: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five ODS tables and the quarantine (``rejects``)."""
-    cands = candidates(landing, transactions)
-    out = {t: valid_rows(cands[t], t) for t in ODS_TABLES}
-    rejects = None
-    for t in ODS_TABLES:
-        part = rejected_rows(cands[t], t, ID_COLUMN[t])
-        rejects = part if rejects is None else rejects.unionByName(part)
-    out["rejects"] = rejects
+def rejects(checked_tables: dict[str, DataFrame]) -> DataFrame:
+    """The quarantine over the checked candidates of all ODS tables."""
+    parts = [rejected_rows(df, t, ID_COLUMN[t]) for t, df in checked_tables.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 

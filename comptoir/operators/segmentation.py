@@ -1,16 +1,13 @@
 """Customer segmentation: quartile rules, K-Means, silhouette and PCA.
 
-Fits use MLlib.  Everything that would gather an unbounded set of values in one
-place has a bounded form:
+Fits use MLlib.  No step gathers an unbounded set of values in one place, and each
+works alike at every size:
 
-* quantiles are computed in one task only below ``IN_TASK_QUANTILE_LIMIT`` values;
-  above it, values are ranked by a range-partitioned sort and only the two rows
-  around the wanted position are fetched;
+* quantiles are located in counts per distinct value, cut into value ranges;
 * group medians pre-aggregate (group, value) counts, so a group's window holds its
   distinct values, not its rows;
-* the silhouette scores a reference set that is either every customer (up to
-  ``EXACT_SILHOUETTE_LIMIT``) or a fixed-size hashed sample, against all customers
-  streamed in Arrow batches; no pair of customers is ever materialised as a row.
+* the silhouette scores customers in blocks of bounded size against all customers,
+  which stream past in Arrow batches; no pair of customers becomes a row.
 """
 
 from __future__ import annotations
@@ -24,14 +21,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from comptoir.operators.features import FEATURE_COLUMNS
-from comptoir.operators.keys import with_positions
 from comptoir.schemas import LABEL_HIGH_TICKET, LABEL_INACTIVE, LABEL_PREMIUM, LABEL_REGULAR
+from comptoir.session import checkpoint_root
 
-IN_TASK_QUANTILE_LIMIT = 5_000_000
-EXACT_SILHOUETTE_LIMIT = 20_000
+# Customers scored in one pass over all customers; it bounds memory, not the result.
+SILHOUETTE_BLOCK = 20_000
 SILHOUETTE_SAMPLE = 2_000
 
 # (output column, feature, probability) of the segment rules' thresholds.
@@ -46,29 +43,58 @@ THRESHOLD_SCHEMA = StructType([StructField(name, DoubleType()) for name, _, _ in
 
 
 # Quantiles -------------------------------------------------------------------------------
-def ranked_quantile(df: DataFrame, column: str, p: float, n: int) -> float:
-    """Linearly interpolated quantile at position ``p * (n - 1)``, by distributed ranking."""
-    pos = p * (n - 1)
-    lo, hi = math.floor(pos), math.ceil(pos)
-    ranked = with_positions(df.select(column).where(F.col(column).isNotNull()), [column], "_pos")
-    found = {r["_pos"]: r[column] for r in ranked.where(F.col("_pos").isin(lo, hi)).collect()}
-    return float(found[lo] + (found[hi] - found[lo]) * (pos - lo))
-
-
-def exact_quantiles(df: DataFrame, specs: list[tuple[str, str, float]],
-                    in_task_limit: int = IN_TASK_QUANTILE_LIMIT) -> dict[str, float]:
-    """Exact interpolated quantiles ``{name: value}`` for ``(name, column, p)`` specs; 0 on no rows."""
-    n = df.count()
-    if n == 0:
+def exact_quantiles(df: DataFrame, specs: list[tuple[str, str, float]]) -> dict[str, float]:
+    """Exact interpolated quantiles ``{name: value}`` for ``(name, column, p)`` specs; 0 on no values.
+
+    The rows become counts per (column, value), cut into value ranges.  The ranges' totals tell
+    which range holds a wanted position, and only there are the counts accumulated.
+    """
+    checkpoint_root(df.sparkSession)
+    columns = sorted({c for _, c, _ in specs})
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns])
+    counts = (df.select(F.explode(pairs).alias("pair")).select("pair.*").where(F.col("value").isNotNull())
+              .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n")))
+    ranges = counts.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    totals: dict[str, list[tuple[int, int]]] = {c: [] for c in columns}
+    for r in ranges.groupBy("name", "part").agg(F.sum("n").alias("n")).orderBy("name", "part").collect():
+        totals[r["name"]].append((r["part"], r["n"]))
+
+    places = {}
+    for name, column, p in specs:
+        position = p * (sum(n for _, n in totals[column]) - 1)
+        places[name] = [_locate(totals[column], i) for i in (math.floor(position), math.ceil(position))] \
+            if totals[column] else []
+    wanted = sorted({(column, *place) for name, column, _ in specs for place in places[name]})
+    if not wanted:
         return {name: 0.0 for name, _, _ in specs}
-    if n <= in_task_limit:
-        row = df.agg(*[F.percentile(F.col(c), p).alias(name) for name, c, p in specs]).collect()[0]
-        return {name: float(row[name]) for name, _, _ in specs}
-    return {name: ranked_quantile(df, c, p, n) for name, c, p in specs}
+    targets = F.broadcast(df.sparkSession.createDataFrame(wanted, "name string, part int, at long"))
+    upto = F.sum("n").over(Window.partitionBy("name", "part").orderBy("value"))
+    found = (ranges.join(targets.select("name", "part").distinct(), ["name", "part"], "left_semi")
+             .withColumn("upto", upto).join(targets, ["name", "part"])
+             .where((F.col("at") < F.col("upto")) & (F.col("at") >= F.col("upto") - F.col("n"))))
+    value_at = {(r["name"], r["part"], r["at"]): r["value"] for r in found.collect()}
+    out = {}
+    for name, column, p in specs:
+        if not places[name]:
+            out[name] = 0.0
+            continue
+        low, high = (value_at[(column, *place)] for place in places[name])
+        position = p * (sum(n for _, n in totals[column]) - 1)
+        out[name] = float(low + (high - low) * (position - math.floor(position)))
+    return out
+
 
+def _locate(totals: list[tuple[int, int]], position: int) -> tuple[int, int]:
+    """(range, position inside it) of a 0-based position over consecutive ranges."""
+    for part, n in totals:
+        if position < n:
+            return part, position
+        position -= n
+    raise IndexError("position beyond the last value")
 
-def segment_thresholds(features: DataFrame, in_task_limit: int = IN_TASK_QUANTILE_LIMIT) -> DataFrame:
-    values = exact_quantiles(features, THRESHOLDS, in_task_limit)
+
+def segment_thresholds(features: DataFrame) -> DataFrame:
+    values = exact_quantiles(features, THRESHOLDS)
     return features.sparkSession.createDataFrame([tuple(values[n] for n, _, _ in THRESHOLDS)], THRESHOLD_SCHEMA)
 
 
@@ -165,102 +191,122 @@ def assign_clusters(model, vectors: DataFrame) -> DataFrame:
 
 def kmeans_clusters(z: DataFrame, k: int = 4, starts: int = 20, seed: int = 42) -> DataFrame:
     vectors = feature_vectors(z)
-    model, _ = fit_kmeans(vectors, k, starts, seed)
+    try:
+        model, _ = fit_kmeans(vectors, k, starts, seed)
+    finally:
+        vectors.unpersist()
     return assign_clusters(model, vectors)
 
 
 # Silhouette ------------------------------------------------------------------------------------
-_PARTIAL_SCHEMA = StructType([StructField("ref", LongType()), StructField("cluster", IntegerType()),
-                              StructField("dist_sum", DoubleType())])
-
-
-def _distance_sums(ref_points: np.ndarray, k: int, columns: list[str]):
-    """Arrow-batch function: for every reference point, the summed Euclidean
-    distance to the batch's points of each cluster."""
-    ref_sq = (ref_points ** 2).sum(axis=1)
-    chunk = max(1, 4_000_000 // max(1, len(ref_points)))
+def _distance_sums(block: np.ndarray, columns: list[str], labels: list[str], widths: list[int]):
+    """Arrow-batch function: for every customer of the block, the summed Euclidean distance to
+    the batches' customers of each cluster, for all clusterings side by side."""
+    squares = (block ** 2).sum(axis=1)
+    step = max(1, 4_000_000 // max(1, len(block)))
+    starts = np.concatenate([[0], np.cumsum(widths)])
 
     def run(batches):
-        sums = np.zeros((len(ref_points), k))
+        sums = np.zeros((len(block), starts[-1]))
         for pdf in batches:
-            x = pdf[columns].to_numpy(dtype=float)
-            c = pdf["Cluster"].to_numpy(dtype=int)
-            for start in range(0, len(x), chunk):
-                xs, cs = x[start:start + chunk], c[start:start + chunk]
-                d2 = ref_sq[:, None] + (xs ** 2).sum(axis=1)[None, :] - 2.0 * ref_points @ xs.T
-                d = np.sqrt(np.maximum(d2, 0.0))
-                for j in np.unique(cs):
-                    sums[:, j] += d[:, cs == j].sum(axis=1)
-        ref_idx, clus = np.nonzero(np.ones_like(sums, dtype=bool))
-        yield pd.DataFrame({"ref": ref_idx.astype("int64"), "cluster": clus.astype("int32"),
-                            "dist_sum": sums[ref_idx, clus]})
+            for i in range(0, len(pdf), step):
+                part = pdf.iloc[i:i + step]
+                x = part[columns].to_numpy(dtype=float)
+                member = np.zeros((len(x), starts[-1]))
+                for label, start in zip(labels, starts):
+                    member[np.arange(len(x)), start + part[label].to_numpy(dtype=int)] = 1.0
+                d2 = squares[:, None] + (x ** 2).sum(axis=1)[None, :] - 2.0 * block @ x.T
+                sums += np.sqrt(np.maximum(d2, 0.0)) @ member
+        yield pd.DataFrame({"row": np.arange(len(block)), **{f"d{j}": sums[:, j] for j in range(starts[-1])}})
     return run
 
 
-def silhouette(z: DataFrame, clusters: DataFrame, columns: list[str] | None = None,
-               exact_limit: int = EXACT_SILHOUETTE_LIMIT, sample_size: int = SILHOUETTE_SAMPLE,
-               seed: int = 42) -> tuple[float | None, bool]:
-    """Mean Euclidean silhouette and whether it is exact.
-
-    Up to ``exact_limit`` customers every customer is scored (exact); above it a
-    fixed-size sample chosen by hashing ID_Client is scored against all customers.
-    A customer alone in its cluster scores 0.  Returns None when fewer than two
-    clusters are present.
+def _scores(own: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Silhouette of each customer from its distance sums per cluster."""
+    rows = np.arange(len(own))
+    a = sums[rows, own] / np.maximum(sizes[own] - 1, 1)
+    means = np.where(sizes > 0, sums / np.maximum(sizes, 1), np.inf)
+    means[rows, own] = np.inf
+    b = means.min(axis=1)
+    top = np.maximum(a, b)
+    return np.where((sizes[own] > 1) & (top > 0), (b - a) / np.where(top > 0, top, 1.0), 0.0)
+
+
+def silhouettes(z: DataFrame, clusterings: dict[int, DataFrame], columns: list[str] | None = None,
+                sample_size: int | None = None, block_rows: int = SILHOUETTE_BLOCK,
+                seed: int = 42) -> dict[int, float | None]:
+    """Mean Euclidean silhouette of each clustering ``{k: ID_Client, Cluster}``.
+
+    Every customer is scored, ``block_rows`` or so at a time, against all customers; the
+    distances are computed once for all clusterings.  With ``sample_size`` only that many
+    customers, chosen by hashing ID_Client, are scored: an estimate.  A customer alone in its
+    cluster scores 0.  A clustering with fewer than two clusters gets None.
     """
     columns = columns or [c for c in FEATURE_COLUMNS if c in z.columns]
-    points = z.join(clusters, "ID_Client").select("ID_Client", "Cluster", *columns).cache()
-    sizes = {r["Cluster"]: r["count"] for r in points.groupBy("Cluster").count().collect()}
-    n = sum(sizes.values())
-    k = max(sizes) + 1 if sizes else 0
-    if len(sizes) < 2 or n < 3:
+    labels = {k: f"cluster_{k}" for k in clusterings}
+    points = z.select("ID_Client", *columns)
+    for k, clusters in clusterings.items():
+        points = points.join(clusters.select("ID_Client", F.col("Cluster").alias(labels[k])), "ID_Client")
+    points = points.cache()
+    try:
+        sizes = {}
+        for k, label in labels.items():
+            counts = {r[0]: r[1] for r in points.groupBy(label).count().collect()}
+            sizes[k] = np.array([counts.get(j, 0) for j in range(max(counts, default=-1) + 1)], dtype=float)
+        scored = [k for k in clusterings if (sizes[k] > 0).sum() >= 2]
+        if not scored:
+            return {k: None for k in clusterings}
+        widths = [len(sizes[k]) for k in scored]
+        starts = np.concatenate([[0], np.cumsum(widths)])
+        names = [f"d{j}" for j in range(starts[-1])]
+        schema = StructType([StructField("row", LongType())] + [StructField(n, DoubleType()) for n in names])
+
+        order = F.xxhash64("ID_Client", F.lit(seed))
+        if sample_size is not None:
+            blocks = [points.orderBy(order, "ID_Client").limit(sample_size)]
+        else:
+            n_blocks = math.ceil(sizes[scored[0]].sum() / block_rows)
+            blocks = [points.where(F.pmod(order, F.lit(n_blocks)) == i) for i in range(n_blocks)]
+        total, customers = dict.fromkeys(scored, 0.0), 0
+        for rows in blocks:
+            block = rows.toPandas()
+            if block.empty:
+                continue
+            partial = points.mapInPandas(_distance_sums(block[columns].to_numpy(dtype=float), columns,
+                                                        [labels[k] for k in scored], widths), schema)
+            sums = (partial.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+                    .sort_values("row")[names].to_numpy())
+            for k, start, width in zip(scored, starts, widths):
+                own = block[labels[k]].to_numpy(dtype=int)
+                total[k] += _scores(own, sums[:, start:start + width], sizes[k]).sum()
+            customers += len(block)
+        return {k: float(total[k] / customers) if k in total else None for k in clusterings}
+    finally:
         points.unpersist()
-        return None, True
-    exact = n <= exact_limit
-    ref_rows = points if exact else points.orderBy(F.xxhash64("ID_Client", F.lit(seed)), "ID_Client").limit(sample_size)
-    ref = ref_rows.toPandas()
-    ref_points = ref[columns].to_numpy(dtype=float)
-    partial = points.mapInPandas(_distance_sums(ref_points, k, columns), _PARTIAL_SCHEMA)
-    totals = partial.groupBy("ref", "cluster").agg(F.sum("dist_sum").alias("s")).toPandas()
-    points.unpersist()
-    sums = np.zeros((len(ref), k))
-    sums[totals["ref"].to_numpy(), totals["cluster"].to_numpy()] = totals["s"].to_numpy()
-    size = np.array([sizes.get(j, 0) for j in range(k)], dtype=float)
-    own = ref["Cluster"].to_numpy(dtype=int)
-    scores = np.zeros(len(ref))
-    for i in range(len(ref)):
-        c = own[i]
-        if size[c] <= 1:
-            continue
-        a = sums[i, c] / (size[c] - 1)
-        others = [sums[i, j] / size[j] for j in range(k) if j != c and size[j] > 0]
-        b = min(others)
-        m = max(a, b)
-        scores[i] = 0.0 if m == 0 else (b - a) / m
-    return float(scores.mean()), exact
+
+
+def silhouette(z: DataFrame, clusters: DataFrame, columns: list[str] | None = None,
+               sample_size: int | None = None, block_rows: int = SILHOUETTE_BLOCK) -> float | None:
+    """``silhouettes`` of one clustering."""
+    return silhouettes(z, {0: clusters}, columns, sample_size, block_rows)[0]
 
 
 def choose_k(z: DataFrame, k_min: int = 2, k_max: int = 6, starts: int = 20, seed: int = 42,
              default_k: int = 4):
     """Fits K-Means for k = k_min .. min(k_max, n - 1) and keeps the smallest k with
-    the highest silhouette.  Returns (rows, chosen k, fitted models by k)."""
+    the highest silhouette.  Returns (rows, chosen k, cluster assignments by k)."""
     vectors = feature_vectors(z)
-    n = vectors.count()
-    rows, fitted = [], {}
-    ks = list(range(k_min, min(k_max, n - 1) + 1))
-    models = fit_kmeans_grid(vectors, ks, starts, seed) if ks else {}
-    for k in ks:
-        model, _ = models[k]
-        assigned = assign_clusters(model, vectors)
-        score, _ = silhouette(z, assigned)
-        fitted[k] = (model, assigned)
-        rows.append((k, score))
-    scored = [(k, s) for k, s in rows if s is not None]
-    chosen = None
-    if scored:
-        best = max(s for _, s in scored)
-        chosen = min(k for k, s in scored if s == best)
-    table = [(k, s, k == chosen) for k, s in rows]
-    return table, (chosen if chosen is not None else default_k), fitted, vectors
+    try:
+        ks = list(range(k_min, min(k_max, vectors.count() - 1) + 1))
+        models = fit_kmeans_grid(vectors, ks, starts, seed) if ks else {}
+    finally:
+        vectors.unpersist()
+    assigned = {k: assign_clusters(models[k][0], vectors) for k in ks}
+    scores = silhouettes(z, assigned) if ks else {}
+    scored = {k: s for k, s in scores.items() if s is not None}
+    chosen = min(scored, key=lambda k: (-scored[k], k)) if scored else None
+    table = [(k, scores[k], k == chosen) for k in ks]
+    return table, (chosen if chosen is not None else default_k), assigned
 
 
 # PCA ----------------------------------------------------------------------------------------------

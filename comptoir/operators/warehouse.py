@@ -1,6 +1,7 @@
 """Star-schema warehouse: calendar, five dimensions, two facts and the star slice.
 
-Dimensions carry surrogate keys that survive reloads (``keys.assign_surrogate_keys``).
+Dimensions carry surrogate keys from a register that never forgets a member
+(``keys.extend_register``), so keys survive every reload.
 Facts replace natural ids with surrogate keys through ``lookup``: a left join that
 broadcasts a dimension only after checking its size and that serves the hottest
 keys of a large dimension by broadcast too, so one customer holding a large share
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.operators.joins import BROADCAST_ROW_LIMIT
-from comptoir.operators.keys import assign_surrogate_keys
+from comptoir.operators.keys import extend_register, with_keys
 from comptoir.operators.ods import (
     ODS_AGENCE_SQL,
     ODS_CLIENT_SQL,
@@ -117,41 +118,31 @@ def calendar_dim(spark: SparkSession, start: str = CALENDAR_START, end: str = CA
 
 
 # Dimensions ------------------------------------------------------------------------------
-def dim_client(ods_client: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    return assign_surrogate_keys(ods_client, "ID_Client", "Client_rowid", existing)
+# Dimension -> (ODS table, natural key, surrogate key).
+DIMENSIONS = {"dim_client": ("client", "ID_Client", "Client_rowid"),
+              "dim_produit": ("produit", "ID_Produit", "Produit_rowid"),
+              "dim_agence": ("agence", "ID_Agence", "Agence_rowid"),
+              "dim_type_transaction": ("transactions", "Type_Transaction", "Type_Transaction_rowid"),
+              "dim_categorie_depense": ("depenses", "Categorie_Depense", "Categorie_Depense_rowid")}
 
 
-def dim_produit(ods_produit: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    return assign_surrogate_keys(ods_produit, "ID_Produit", "Produit_rowid", existing)
+def dimension_members(name: str, ods_rows: DataFrame) -> DataFrame:
+    """The dimension's members, one row each: whole ODS rows of customers, products and
+    branches, and the distinct types and categories."""
+    table, key, _ = DIMENSIONS[name]
+    return ods_rows.select(key).distinct() if table in ("transactions", "depenses") else ods_rows
 
 
-def dim_agence(ods_agence: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    return assign_surrogate_keys(ods_agence, "ID_Agence", "Agence_rowid", existing)
+def dimension_register(name: str, ods_rows: DataFrame, register: DataFrame | None = None) -> DataFrame:
+    """The key register of a dimension after a load of ``ods_rows``."""
+    _, key, rowid = DIMENSIONS[name]
+    return extend_register(ods_rows, key, rowid, register)
 
 
-def dim_type_transaction(ods_tx: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    types = ods_tx.select("Type_Transaction").distinct()
-    return assign_surrogate_keys(types, "Type_Transaction", "Type_Transaction_rowid", existing)
-
-
-def dim_categorie_depense(ods_dep: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    cats = ods_dep.select("Categorie_Depense").distinct()
-    return assign_surrogate_keys(cats, "Categorie_Depense", "Categorie_Depense_rowid", existing)
-
-
-DIMENSIONS = ["dim_client", "dim_produit", "dim_agence", "dim_type_transaction", "dim_categorie_depense"]
-
-
-def build_dimensions(ods: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None
-                     ) -> dict[str, DataFrame]:
-    existing = existing or {}
-    return {
-        "dim_client": dim_client(ods["client"], existing.get("dim_client")),
-        "dim_produit": dim_produit(ods["produit"], existing.get("dim_produit")),
-        "dim_agence": dim_agence(ods["agence"], existing.get("dim_agence")),
-        "dim_type_transaction": dim_type_transaction(ods["transactions"], existing.get("dim_type_transaction")),
-        "dim_categorie_depense": dim_categorie_depense(ods["depenses"], existing.get("dim_categorie_depense")),
-    }
+def dimension(name: str, ods_rows: DataFrame, register: DataFrame) -> DataFrame:
+    """The dimension table: current members with their keys from the register."""
+    _, key, rowid = DIMENSIONS[name]
+    return with_keys(dimension_members(name, ods_rows), key, rowid, register)
 
 
 # Facts ------------------------------------------------------------------------------------
@@ -163,8 +154,9 @@ def _known(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(UNKNOWN)).cast("bigint").alias(c)
 
 
-def fact_transactions(ods_tx: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """One row per ODS transaction with surrogate keys; unknown members are -1."""
+def fact_transactions(ods_tx: DataFrame, dims: dict[str, DataFrame], carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ODS transaction with surrogate keys; unknown members are -1.
+    Columns of ``ods_tx`` named by ``carry`` follow unchanged."""
     f = ods_tx
     f = lookup(f, dims["dim_client"].select("ID_Client", "Client_rowid"), "ID_Client")
     f = lookup(f, dims["dim_type_transaction"], "Type_Transaction")
@@ -172,15 +164,15 @@ def fact_transactions(ods_tx: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     f = lookup(f, dims["dim_produit"].select("ID_Produit", "Produit_rowid"), "ID_Produit")
     return f.select("ID_Transaction", _in_default_calendar(F.col("Date_Transaction")).alias("idDate"),
                     _known("Client_rowid"), _known("Type_Transaction_rowid"), _known("Agence_rowid"),
-                    _known("Produit_rowid"), "Montant")
+                    _known("Produit_rowid"), "Montant", *carry)
 
 
-def fact_depenses(ods_dep: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_depenses(ods_dep: DataFrame, dims: dict[str, DataFrame], carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per ODS expense with branch, category and date keys."""
     f = lookup(ods_dep, dims["dim_agence"].select("ID_Agence", "Agence_rowid"), "ID_Agence")
     f = lookup(f, dims["dim_categorie_depense"], "Categorie_Depense")
     return f.select("ID_Depense", _in_default_calendar(F.col("Date_Depense")).alias("idDate"),
-                    _known("Agence_rowid"), F.col("Categorie_Depense_rowid").cast("bigint"), "Montant")
+                    _known("Agence_rowid"), F.col("Categorie_Depense_rowid").cast("bigint"), "Montant", *carry)
 
 
 def date_of(id_date_col: Column) -> Column:

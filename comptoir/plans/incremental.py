@@ -1,19 +1,21 @@
 """Batch-by-batch load of the landing zone into the ODS and the warehouse.
 
-Delivery batches are applied in ascending ``batch_id``.  For each batch:
-
-1. its checked candidates (one per record of the batch) are written once under
-   ``candidates/<table>/batch_id=<b>``.  The ODS after batch b is the latest
-   candidate per key among batches <= b, kept when valid (an upsert by key that
-   never rewrites earlier batches);
-2. every dimension gets a new version ``dims/<dim>/batch_id=<b>`` from its
-   previous version: members keep their key, valid members of the batch take
-   their new attributes, and new members are numbered after the previous maximum
-   in ascending natural-key order; members are never removed;
-3. the batch's transactions and expenses are keyed against those dimensions and
-   written as fact deltas ``facts/<fact>/batch_id=<b>`` (a record whose latest
-   delivery is invalid carries ``valid = false`` and leaves the fact);
-4. a commit marker ``commits/batch_id=<b>`` is written last.
+Every uncommitted delivery batch is applied in ascending ``batch_id`` and committed
+before the next begins.  For each batch:
+
+1. its checked candidates (one per record of the batch) are written under
+   ``candidates/<table>/batch_id=<b>``.  The ODS is the latest candidate per key over
+   the committed batches, kept when valid (an upsert by key that never rewrites
+   earlier batches);
+2. every dimension gets the batch's valid members under ``dims/<dim>/batch_id=<b>``:
+   known members with their key, new ones numbered after the highest key in ascending
+   natural-key order.  The dimension is the latest row per member, so members are never
+   removed and an older batch that arrives late never replaces newer attributes;
+3. the batch's transactions and expenses are keyed against those dimensions and written
+   under ``facts/<fact>/batch_id=<b>``, with earlier records that name a member first
+   seen in this batch (they had the unknown key -1 until now).  A record whose latest
+   delivery is invalid carries ``valid = false`` and leaves the fact;
+4. a commit marker ``commits/batch_id=<b>`` is written last and counts only when complete.
 
 A stopped load restarts at the first uncommitted batch; applying a batch again
 rewrites only that batch's own folders with the same content.
@@ -23,19 +25,20 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from comptoir.operators import ods as ods_ops
 from comptoir.operators.audits import CUSTOMER_VERSIONS_SQL
 from comptoir.operators import warehouse
-from comptoir.operators.keys import assign_surrogate_keys
+from comptoir.operators.keys import extend_register, with_keys
 from comptoir.operators.ods import ODS_TABLES
 from comptoir.plans.lake import Lake
 from comptoir.schemas import LANDING, ODS
-from comptoir.sources.files import exists, list_dirs
+from comptoir.sources.files import exists, is_complete, list_dirs
 from comptoir.sources.landing import landing_path
 from comptoir.sources.manifest import source_completeness
 
@@ -44,11 +47,9 @@ SOURCE = {"client": "bank_customer", "agence": "agency", "produit": "product_cat
           "transactions": "account_tx", "depenses": "branch_expense"}
 KEY = ods_ops.ID_COLUMN
 KEY_OF_LANDING = {SOURCE[t]: KEY[t] for t in SOURCE}
-DIM_KEYS = {"dim_client": ("client", "ID_Client", "Client_rowid"),
-            "dim_produit": ("produit", "ID_Produit", "Produit_rowid"),
-            "dim_agence": ("agence", "ID_Agence", "Agence_rowid"),
-            "dim_type_transaction": ("transactions", "Type_Transaction", "Type_Transaction_rowid"),
-            "dim_categorie_depense": ("depenses", "Categorie_Depense", "Categorie_Depense_rowid")}
+FACT_TABLES = {"fact_transactions": "transactions", "fact_depenses": "depenses"}
+# Dimensions whose members a record may name before they are valid.
+REFERENCED = {"transactions": ["dim_client", "dim_agence", "dim_produit"], "depenses": ["dim_agence"]}
 
 
 def _part(root: str, *names) -> str:
@@ -56,8 +57,9 @@ def _part(root: str, *names) -> str:
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batches whose commit marker was fully written."""
     return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, _part(root, "commits"))
-                  if d.startswith("batch_id="))
+                  if d.startswith("batch_id=") and is_complete(spark, _part(root, "commits", d)))
 
 
 def delivery_batches(lake: Lake) -> list[int]:
@@ -73,45 +75,21 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_candidates(lake: Lake, root: str, batches: list[int]) -> dict[tuple[str, int], int]:
+def write_candidates(lake: Lake, root: str, batches: list[int]) -> None:
     """Checked candidates of every pending batch, one partitioned write per table
     (batches do not depend on each other at this step; only the listed batches'
-    folders are replaced).  Returns the candidate count per (table, batch)."""
+    folders are replaced)."""
     pending = F.col("batch_id").isin(batches)
     landing = {t: df.where(pending) for t, df in lake.landing_tables().items()}
     # Candidates are per record and batch: the latest delivery within one batch.
     per_batch = {t: df.withColumn("_key", F.concat_ws(":", F.col(KEY_OF_LANDING[t]).cast("string"),
                                                       F.col("batch_id").cast("string")))
                  for t, df in landing.items()}
-    counts: dict[tuple[str, int], int] = {}
     for table in ODS_TABLES:
         src = per_batch[SOURCE[table]]
         cands = ods_ops.candidates_of(table, src, key="_key").drop("_key")
         (cands.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(_part(root, "candidates", table)))
-        written = lake.spark.read.schema(cands.schema).parquet(_part(root, "candidates", table)).where(pending)
-        for r in written.groupBy("batch_id").count().collect():
-            counts[(table, r["batch_id"])] = r["count"]
-    return counts
-
-
-def _dimension(name: str, candidates: DataFrame, previous: DataFrame | None) -> DataFrame:
-    table, key, rowid = DIM_KEYS[name]
-    valid = ods_ops.valid_rows(candidates, table)
-    if table in ("transactions", "depenses"):
-        valid = valid.select(key).distinct()
-    return assign_surrogate_keys(valid, key, rowid, previous, keep_missing=True)
-
-
-def _fact_delta(name: str, candidates: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows of one batch's valid records; invalid records carry ``valid = false``."""
-    table = "transactions" if name == "fact_transactions" else "depenses"
-    key = KEY[table]
-    valid = ods_ops.valid_rows(candidates, table)
-    build = warehouse.fact_transactions if table == "transactions" else warehouse.fact_depenses
-    keyed = build(valid, dims).withColumn("valid", F.lit(True))
-    invalid = candidates.where(F.size("reasons") > 0).select(key).withColumn("valid", F.lit(False))
-    return keyed.unionByName(invalid, allowMissingColumns=True)
 
 
 def report_completeness(lake: Lake, root: str, batches: list[int]) -> DataFrame:
@@ -127,134 +105,155 @@ def report_completeness(lake: Lake, root: str, batches: list[int]) -> DataFrame:
     return report
 
 
-def _candidates(spark: SparkSession, root: str, table: str, batch: int) -> DataFrame:
-    return spark.read.parquet(_part(root, "candidates", table, f"batch_id={batch}"))
-
-
-def update_dimensions(lake: Lake, root: str, batch: int, versions: dict[str, int],
-                      counts: dict[tuple[str, int], int]) -> dict[str, int]:
-    """Writes a new version of every dimension touched by ``batch`` (concurrent
-    jobs) and returns the new version map (dimension -> batch folder)."""
-    spark = lake.spark
-    new_versions = dict(versions)
-
-    def update(name: str):
-        table = DIM_KEYS[name][0]
-        prev = (spark.read.parquet(_part(root, "dims", name, f"batch_id={versions[name]}"))
-                if name in versions else None)
-        _write(_dimension(name, _candidates(spark, root, table, batch), prev),
-               _part(root, "dims", name, f"batch_id={batch}"))
-        return name
-
-    touched = [n for n in warehouse.DIMENSIONS if counts.get((DIM_KEYS[n][0], batch), 0) > 0]
-    with ThreadPoolExecutor(max_workers=len(touched) or 1) as pool:
-        for name in pool.map(update, touched):
-            new_versions[name] = batch
-    return new_versions
-
-
-def write_fact_deltas(lake: Lake, root: str, batch: int, versions: dict[str, int],
-                      counts: dict[tuple[str, int], int]) -> None:
-    """Keys the batch's transactions and expenses against the dimension versions."""
-    spark = lake.spark
-    dims = {n: current_dimension(spark, root, n, versions.get(n)) for n in warehouse.DIMENSIONS}
-
-    def fact(item):
-        name, table = item
-        _write(_fact_delta(name, _candidates(spark, root, table, batch), dims),
-               _part(root, "facts", name, f"batch_id={batch}"))
-
-    facts = [(n, t) for n, t in [("fact_transactions", "transactions"), ("fact_depenses", "depenses")]
-             if counts.get((t, batch), 0) > 0]
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(fact, facts))
-
-
-def apply_batch(lake: Lake, root: str, batch: int, versions: dict[str, int],
-                counts: dict[tuple[str, int], int]) -> dict[str, int]:
-    """Updates the dimensions touched by ``batch`` and writes its fact deltas."""
-    new_versions = update_dimensions(lake, root, batch, versions, counts)
-    write_fact_deltas(lake, root, batch, new_versions, counts)
-    return new_versions
-
-
-COMMIT_SCHEMA = StructType([StructField("dimension", StringType()), StructField("version", LongType())])
-
-
-def commit(spark: SparkSession, root: str, batch: int, versions: dict[str, int]) -> None:
-    """Records ``batch`` as applied, with the version folder of every dimension."""
-    marker = spark.createDataFrame(sorted(versions.items()), COMMIT_SCHEMA)
+def _candidates(spark: SparkSession, root: str, table: str, batches: list[int]) -> DataFrame | None:
+    """Checked candidates of the given batches; None when they hold none."""
+    paths = [_part(root, "candidates", table, f"batch_id={b}") for b in batches]
+    paths = [p for p in paths if exists(spark, p)]
+    if not paths:
+        return None
+    return spark.read.option("basePath", _part(root, "candidates", table)).parquet(*paths)
+
+
+def _dimension_schema(name: str) -> StructType:
+    table, key, rowid = warehouse.DIMENSIONS[name]
+    whole = table not in FACT_TABLES.values()
+    fields = [f for f in ODS[table].fields if whole or f.name == key]
+    return StructType([StructField(rowid, LongType()), *fields])
+
+
+def _dimension_rows(spark: SparkSession, root: str, name: str, batches: list[int]) -> DataFrame:
+    """Members written for the given batches, with ``is_new`` and their ``batch_id``."""
+    schema = StructType([*_dimension_schema(name).fields, StructField("is_new", BooleanType()),
+                         StructField("batch_id", LongType())])
+    path = _part(root, "dims", name)
+    if not batches or not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id").isin(batches))
+
+
+def update_dimension(spark: SparkSession, root: str, name: str, batch: int, done: list[int]) -> None:
+    """Writes the batch's valid members of one dimension with their surrogate keys."""
+    table, key, rowid = warehouse.DIMENSIONS[name]
+    candidates = _candidates(spark, root, table, [batch])
+    if candidates is None:
+        return
+    members = warehouse.dimension_members(name, ods_ops.valid_rows(candidates, table))
+    # A member's first row in the dimension is the one that numbered it.
+    known = _dimension_rows(spark, root, name, done).where("is_new").select(rowid, key)
+    register = extend_register(members, key, rowid, known)
+    top = known.agg(F.coalesce(F.max(rowid), F.lit(0))).collect()[0][0]
+    _write(with_keys(members, key, rowid, register).withColumn("is_new", F.col(rowid) > top),
+           _part(root, "dims", name, f"batch_id={batch}"))
+
+
+def current_dimension(spark: SparkSession, root: str, name: str, batches: list[int]) -> DataFrame:
+    """The dimension over the given batches: each member's row of its latest batch."""
+    w = Window.partitionBy(warehouse.DIMENSIONS[name][1]).orderBy(F.col("batch_id").desc())
+    rows = _dimension_rows(spark, root, name, batches).withColumn("_rn", F.row_number().over(w))
+    return rows.where("_rn = 1").select(*_dimension_schema(name).names)
+
+
+def _fact_rows(spark: SparkSession, root: str, name: str, batches: list[int]) -> DataFrame | None:
+    paths = [_part(root, "facts", name, f"batch_id={b}") for b in batches]
+    paths = [p for p in paths if is_complete(spark, p)]
+    return spark.read.option("basePath", _part(root, "facts", name)).parquet(*paths) if paths else None
+
+
+def resolved_records(spark: SparkSession, root: str, name: str, batch: int, done: list[int]) -> DataFrame | None:
+    """Records of earlier batches that name a member first seen in ``batch``.  Only the folders of
+    records with an unresolved reference are read."""
+    table = FACT_TABLES[name]
+    earlier = _fact_rows(spark, root, name, done)
+    if earlier is None:
+        return None
+    waiting = earlier.where("unresolved = 'true'").select(*ODS[table].names, "record_batch")
+    found = None
+    for dim in REFERENCED[table]:
+        key = warehouse.DIMENSIONS[dim][1]
+        new = _dimension_rows(spark, root, dim, [batch]).where("is_new").select(key)
+        hits = waiting.join(new, key, "left_semi").select(*waiting.columns)
+        found = hits if found is None else found.unionByName(hits)
+    return found.dropDuplicates([KEY[table], "record_batch"])
+
+
+def write_facts(spark: SparkSession, root: str, name: str, batch: int, done: list[int]) -> None:
+    """Keys the batch's records, and earlier ones that it resolves, against the dimensions."""
+    table = FACT_TABLES[name]
+    candidates = _candidates(spark, root, table, [batch])
+    records = resolved_records(spark, root, name, batch, done)
+    if candidates is not None:
+        valid = ods_ops.valid_rows(candidates, table).withColumn("record_batch", F.lit(batch).cast("bigint"))
+        records = valid if records is None else valid.unionByName(records)
+    if records is None:
+        return
+    dims = {d: current_dimension(spark, root, d, [*done, batch]) for d in warehouse.DIMENSIONS}
+    build = warehouse.fact_transactions if name == "fact_transactions" else warehouse.fact_depenses
+    natural = [c for c in ODS[table].names if c not in (KEY[table], "Montant")]
+    missing = [F.col(warehouse.DIMENSIONS[d][1]).isNotNull() & (F.col(warehouse.DIMENSIONS[d][2]) == warehouse.UNKNOWN)
+               for d in REFERENCED[table]]
+    rows = (build(records, dims, carry=(*natural, "record_batch"))
+            .withColumn("unresolved", reduce(lambda a, b: a | b, missing)).withColumn("valid", F.lit(True)))
+    if candidates is not None:
+        invalid = candidates.where(F.size("reasons") > 0).select(
+            KEY[table], F.lit(batch).cast("bigint").alias("record_batch"), F.lit(False).alias("unresolved"),
+            F.lit(False).alias("valid"))
+        rows = rows.unionByName(invalid, allowMissingColumns=True)
+    rows = rows.withColumn("step", F.lit(len(done)))
+    # A static overwrite also replaces what an interrupted attempt left.
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("unresolved")
+     .parquet(_part(root, "facts", name, f"batch_id={batch}")))
+
+
+def apply_batch(spark: SparkSession, root: str, batch: int, done: list[int]) -> None:
+    """Updates the dimensions, then the facts, with one batch; ``done`` are the committed ones."""
+    with ThreadPoolExecutor(max_workers=len(warehouse.DIMENSIONS)) as pool:
+        list(pool.map(lambda name: update_dimension(spark, root, name, batch, done), warehouse.DIMENSIONS))
+        list(pool.map(lambda name: write_facts(spark, root, name, batch, done), FACT_TABLES))
+
+
+def commit(spark: SparkSession, root: str, batch: int) -> None:
+    """Records ``batch`` as applied."""
+    marker = spark.range(1).select(F.lit(batch).alias("applied"))
     marker.coalesce(1).write.mode("overwrite").parquet(_part(root, "commits", f"batch_id={batch}"))
 
 
-def committed_versions(spark: SparkSession, root: str, batch: int | None) -> dict[str, int]:
-    if batch is None:
-        return {}
-    marker = spark.read.schema(COMMIT_SCHEMA).parquet(_part(root, "commits", f"batch_id={batch}"))
-    return {r["dimension"]: r["version"] for r in marker.collect()}
-
-
 def incremental_batch_load(lake: Lake, target: str, stop_after: int | None = None) -> DataFrame:
     """Applies every uncommitted delivery batch in order and returns the customer
-    dimension after the last committed batch.  ``stop_after`` ends the run after
+    dimension over all committed batches.  ``stop_after`` ends the run after
     that batch (a planned stop; the next run resumes)."""
     spark = lake.spark
     root = _part(target, "incremental")
     done = committed_batches(spark, root)
-    last = max(done) if done else None
-    versions = committed_versions(spark, root, last)
-    pending = [b for b in delivery_batches(lake) if last is None or b > last]
-    if stop_after is not None:
-        pending = [b for b in pending if b <= stop_after]
+    pending = [b for b in delivery_batches(lake) if b not in done and (stop_after is None or b <= stop_after)]
     if pending:
         report_completeness(lake, root, pending)
-    counts = write_candidates(lake, root, pending) if pending else {}
-    # The fact deltas of a batch are written while the next batch's dimensions are
-    # updated (those depend only on the previous dimensions); a batch is committed
-    # once its facts are written, always in batch order.
-    with ThreadPoolExecutor(max_workers=1) as facts_pool:
-        in_flight = None
-        for batch in pending:
-            versions = update_dimensions(lake, root, batch, versions, counts)
-            if in_flight is not None:
-                done_batch, done_versions, future = in_flight
-                future.result()
-                commit(spark, root, done_batch, done_versions)
-            future = facts_pool.submit(write_fact_deltas, lake, root, batch, versions, counts)
-            in_flight = (batch, versions, future)
-        if in_flight is not None:
-            done_batch, done_versions, future = in_flight
-            future.result()
-            commit(spark, root, done_batch, done_versions)
-    return current_dimension(spark, root, "dim_client", versions.get("dim_client"))
-
-
-def current_dimension(spark: SparkSession, root: str, name: str, batch: int | None) -> DataFrame:
-    """The dimension version stored for ``batch``; empty before its first member."""
-    if batch is None:
-        table, key, rowid = DIM_KEYS[name]
-        fields = (list(ODS[table].fields) if name in ("dim_client", "dim_produit", "dim_agence")
-                  else [f for f in ODS[table].fields if f.name == key])
-        return spark.createDataFrame([], StructType([StructField(rowid, LongType())] + fields))
-    return spark.read.parquet(_part(root, "dims", name, f"batch_id={batch}"))
+        write_candidates(lake, root, pending)
+    for batch in pending:
+        apply_batch(spark, root, batch, done)
+        commit(spark, root, batch)
+        done = [*done, batch]
+    return current_dimension(spark, root, "dim_client", done)
 
 
 def ods_after(spark: SparkSession, root: str, table: str, batch: int) -> DataFrame:
     """The ODS table as it stood after ``batch``: latest candidate per key, if valid."""
-    cands = spark.read.parquet(_part(root, "candidates", table)).where(F.col("batch_id") <= batch)
-    cands = cands.where(F.col("batch_id").isin(committed_batches(spark, root)))
+    cands = _candidates(spark, root, table, [b for b in committed_batches(spark, root) if b <= batch])
+    if cands is None:
+        return spark.createDataFrame([], ODS[table])
     w = Window.partitionBy(KEY[table]).orderBy(F.col("batch_id").desc())
     latest = cands.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     return ods_ops.valid_rows(latest, table)
 
 
 def fact_after(spark: SparkSession, root: str, name: str, batch: int) -> DataFrame:
-    """The fact table after ``batch``: latest delta row per record, if valid."""
-    key = "ID_Transaction" if name == "fact_transactions" else "ID_Depense"
-    deltas = spark.read.parquet(_part(root, "facts", name)).where(F.col("batch_id") <= batch)
-    w = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    latest = deltas.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return latest.where("valid").drop("_rn", "valid", "batch_id")
+    """The fact table over the deliveries up to ``batch``, with the keys known today: per record
+    the row of its latest delivery that was keyed last, if valid."""
+    key = KEY[FACT_TABLES[name]]
+    rows = _fact_rows(spark, root, name, committed_batches(spark, root)).where(F.col("record_batch") <= batch)
+    w = Window.partitionBy(key).orderBy(F.col("record_batch").desc(), F.col("step").desc())
+    latest = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 AND valid")
+    natural = [c for c in ODS[FACT_TABLES[name]].names if c not in (key, "Montant")]
+    return latest.drop("_rn", "valid", "batch_id", "record_batch", "step", "unresolved", *natural)
 
 
 # Reference SQL (DuckDB) of the customer dimension after the last batch ----------------------------

@@ -6,14 +6,17 @@ Warehouse jobs write Parquet tables in run folders under a target folder
 (``<target>/runs/<run>/ods/<table>``, ``<target>/runs/<run>/dwh/<table>``); a
 run ends by writing its ``_COMPLETE`` marker.  A job started while the latest run
 is incomplete resumes that run: tables holding Spark's ``_SUCCESS`` marker are
-reused and only the missing ones are written.  Otherwise a new run starts, and
-its dimensions are keyed from those of the latest complete run, so surrogate
-keys never change between runs.  Earlier runs are never modified.
+reused and only the missing ones are written.  Otherwise a new run starts.  Each run
+that builds a dimension also writes the dimension's key register
+(``<target>/runs/<run>/keys/<dimension>``), which extends the newest earlier one, so a
+surrogate key never changes and is never given to another member.  Earlier runs are
+never modified.
 """
 
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +60,21 @@ def _complete(spark: SparkSession, run_path: str) -> bool:
     return is_complete(spark, os.path.join(run_path, "_COMPLETE"))
 
 
-def open_run(spark: SparkSession, target: str) -> tuple[str, str | None]:
-    """(folder of the run to write, folder of the latest complete run or None).
-    The latest run is resumed when it is incomplete."""
+class Run(NamedTuple):
+    """The folder of the run to write and those of the earlier runs, oldest first."""
+
+    path: str
+    earlier: list[str]
+
+
+def open_run(spark: SparkSession, target: str) -> Run:
+    """The latest run when it is incomplete, so that it is resumed; else a new one."""
     runs = _runs(spark, target)
-    done = [r for r in runs if _complete(spark, os.path.join(target, "runs", r))]
-    previous = os.path.join(target, "runs", done[-1]) if done else None
-    if runs and runs[-1] not in done:
-        return os.path.join(target, "runs", runs[-1]), previous
+    paths = [os.path.join(target, "runs", r) for r in runs]
+    if paths and not _complete(spark, paths[-1]):
+        return Run(paths[-1], paths[:-1])
     number = int(runs[-1].split("-")[1]) + 1 if runs else 1
-    return os.path.join(target, "runs", f"run-{number:06d}"), previous
+    return Run(os.path.join(target, "runs", f"run-{number:06d}"), paths)
 
 
 def close_run(spark: SparkSession, run: str) -> None:
@@ -76,15 +84,49 @@ def close_run(spark: SparkSession, run: str) -> None:
 
 def latest_run(spark: SparkSession, target: str) -> str | None:
     """The folder of the latest complete run."""
-    return open_run(spark, target)[1]
+    done = [r for r in _runs(spark, target) if _complete(spark, os.path.join(target, "runs", r))]
+    return os.path.join(target, "runs", done[-1]) if done else None
 
 
-# Operational store ------------------------------------------------------------------------------
-def _load_ods(lake: Lake, run: str) -> dict[str, DataFrame]:
+# Tables of a run --------------------------------------------------------------------------------
+def warehouse_table(lake: Lake, run: Run, name: str) -> DataFrame:
+    """One table of the run; it and the tables it needs are written unless already complete."""
+    spark = lake.spark
+
+    def build() -> DataFrame:
+        if name in ODS_TABLES or name == "rejects":
+            return lake.ods(name)
+        if name == "CALENDRIER":
+            return warehouse.calendar_dim(spark, CALENDAR_START, CALENDAR_END)
+        if name in warehouse.DIMENSIONS:
+            rows = warehouse_table(lake, run, warehouse.DIMENSIONS[name][0])
+            return warehouse.dimension(name, rows, key_register(lake, run, name))
+        if name == "fact_transactions":
+            dims = {d: warehouse_table(lake, run, d) for d in warehouse.DIMENSIONS if d != "dim_categorie_depense"}
+            return warehouse.fact_transactions(warehouse_table(lake, run, "transactions"), dims)
+        if name == "fact_depenses":
+            dims = {d: warehouse_table(lake, run, d) for d in ("dim_agence", "dim_categorie_depense")}
+            return warehouse.fact_depenses(warehouse_table(lake, run, "depenses"), dims)
+        raise KeyError(name)
+
+    layer = "dwh" if name in DWH_TABLES else "ods"
+    return _table(spark, os.path.join(run.path, layer, name), build, ODS.get(name))
+
+
+def key_register(lake: Lake, run: Run, name: str) -> DataFrame:
+    """The dimension's key register after this run, extending the newest one of earlier runs."""
     spark = lake.spark
-    built = lake.ods()
-    return {name: _table(spark, os.path.join(run, "ods", name), lambda n=name: built[n], ODS.get(name))
-            for name in ODS_TABLES + ["rejects"]}
+
+    def build() -> DataFrame:
+        before = [p for p in (os.path.join(r, "keys", name) for r in run.earlier) if is_complete(spark, p)]
+        rows = warehouse_table(lake, run, warehouse.DIMENSIONS[name][0])
+        return warehouse.dimension_register(name, rows, spark.read.parquet(before[-1]) if before else None)
+    return _table(spark, os.path.join(run.path, "keys", name), build)
+
+
+# Operational store ------------------------------------------------------------------------------
+def _load_ods(lake: Lake, run: Run) -> dict[str, DataFrame]:
+    return {name: warehouse_table(lake, run, name) for name in ODS_TABLES + ["rejects"]}
 
 
 def ods_load_job(lake: Lake, target: str) -> DataFrame:
@@ -92,53 +134,29 @@ def ods_load_job(lake: Lake, target: str) -> DataFrame:
     returns rows loaded and rejected per table.  Rerunning on unchanged landing
     data gives identical tables."""
     spark = lake.spark
-    run, _ = open_run(spark, target)
+    lake.refresh()
+    run = open_run(spark, target)
     written = _load_ods(lake, run)
-    close_run(spark, run)
+    close_run(spark, run.path)
     rejected = {r["table_name"]: r["count"] for r in written["rejects"].groupBy("table_name").count().collect()}
     rows = [(t, written[t].count(), rejected.get(t, 0)) for t in ODS_TABLES]
     return spark.createDataFrame(rows, ODS_COUNT_SCHEMA)
 
 
-def read_ods(spark: SparkSession, run: str) -> dict[str, DataFrame]:
-    out = {t: spark.read.schema(ODS[t]).parquet(os.path.join(run, "ods", t)) for t in ODS_TABLES}
-    out["rejects"] = spark.read.parquet(os.path.join(run, "ods", "rejects"))
-    return out
-
-
 # Warehouse ------------------------------------------------------------------------------------------
-def _load_dwh(lake: Lake, run: str, previous: str | None, register: bool) -> dict[str, DataFrame]:
-    spark = lake.spark
-    ods_tables = _load_ods(lake, run)
-    dwh = os.path.join(run, "dwh")
-    tables: dict[str, DataFrame] = {}
-    tables["CALENDRIER"] = _table(spark, os.path.join(dwh, "CALENDRIER"),
-                                  lambda: warehouse.calendar_dim(spark, CALENDAR_START, CALENDAR_END))
-    before = ({d: spark.read.parquet(os.path.join(previous, "dwh", d)) for d in warehouse.DIMENSIONS
-               if is_complete(spark, os.path.join(previous, "dwh", d))} if previous else {})
-    dims = warehouse.build_dimensions(ods_tables, before)
-    for d in warehouse.DIMENSIONS:
-        tables[d] = _table(spark, os.path.join(dwh, d), lambda d=d: dims[d])
-    tables["fact_transactions"] = _table(spark, os.path.join(dwh, "fact_transactions"),
-                                         lambda: warehouse.fact_transactions(ods_tables["transactions"], tables))
-    tables["fact_depenses"] = _table(spark, os.path.join(dwh, "fact_depenses"),
-                                     lambda: warehouse.fact_depenses(ods_tables["depenses"], tables))
-    if register:
-        for name, df in tables.items():
-            df.createOrReplaceTempView(name)
-    return tables
-
-
 def dwh_load_job(lake: Lake, target: str, register: bool = True) -> DataFrame:
     """Builds the calendar, five dimensions and two facts from the ODS tables of
     the run (loading them first when absent), registers them as SQL views and
     returns their row counts."""
     spark = lake.spark
-    run, previous = open_run(spark, target)
-    tables = _load_dwh(lake, run, previous, register)
-    close_run(spark, run)
-    rows = [(name, tables[name].count()) for name in DWH_TABLES]
-    return spark.createDataFrame(rows, COUNT_SCHEMA)
+    lake.refresh()
+    run = open_run(spark, target)
+    tables = {name: warehouse_table(lake, run, name) for name in DWH_TABLES}
+    if register:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+    close_run(spark, run.path)
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], COUNT_SCHEMA)
 
 
 def master_warehouse_job(lake: Lake, target: str) -> DataFrame:
@@ -147,14 +165,14 @@ def master_warehouse_job(lake: Lake, target: str) -> DataFrame:
     finishes with the same tables, counts and surrogate keys as an uninterrupted
     run."""
     spark = lake.spark
-    run, previous = open_run(spark, target)
-    _load_dwh(lake, run, previous, register=True)
-    rows = []
-    for t in ODS_TABLES + ["rejects"]:
-        rows.append((t, spark.read.parquet(os.path.join(run, "ods", t)).count()))
-    for t in DWH_TABLES:
-        rows.append((t, spark.read.parquet(os.path.join(run, "dwh", t)).count()))
-    close_run(spark, run)
+    lake.refresh()
+    run = open_run(spark, target)
+    tables = _load_ods(lake, run)
+    for name in DWH_TABLES:
+        tables[name] = warehouse_table(lake, run, name)
+        tables[name].createOrReplaceTempView(name)
+    rows = [(name, df.count()) for name, df in tables.items()]
+    close_run(spark, run.path)
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
@@ -166,7 +184,7 @@ REPORT_SCHEMA = StructType([StructField("report", StringType()), StructField("ro
 def eda_report_job(lake: Lake, export_dir: str) -> DataFrame:
     """Cleans customers and transactions, produces the four activity summaries and
     exports each as a CSV file; returns (report, rows, path)."""
-    tx = lake.pin(lake.clean_transactions())
+    tx = lake.clean_transactions()
     customers = lake.clean_customers()
     results = {
         "tx_by_type": reports.tx_by_type(tx),
@@ -247,7 +265,7 @@ def export_report_files(lake: Lake, export_dir: str, starts: int = 20) -> DataFr
 
 def dashboard_measures(lake: Lake) -> dict[str, DataFrame]:
     """Every dashboard measure, from the warehouse and the model outputs."""
-    rf = lake.pin(lake.revenue_facts())
+    rf = lake.revenue_facts()
     dims, dep = lake.dimensions(), lake.fact_depenses()
     margins = measures.branch_margin(rf, dep, dims)
     risk = forecast.inactivity_risk(lake.next_month_predictions())
@@ -268,6 +286,9 @@ def dashboard_measures(lake: Lake) -> dict[str, DataFrame]:
         "revenue_vs_expenses_monthly": measures.revenue_vs_expenses_monthly(rf, dep),
         "risk_share": forecast.risk_share(risk),
         "risk_by_city": forecast.risk_by_city(risk, lake.clean_customers()),
+        "at_risk_customers": forecast.at_risk_customers(lake.next_month_predictions(), lake.clean_customers(),
+                                                        lake.clean_transactions()),
+        "model_kpis": forecast.model_kpis(lake.test_predictions()),
         "predicted_by_month": forecast.predicted_by_month(lake.next_month_predictions()),
         "segment_kpis": segmentation.segment_kpis(lake.features(), lake.labels(), lake.clean_customers()),
     }

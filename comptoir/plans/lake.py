@@ -2,9 +2,11 @@
 
 ``Lake.open(spark, lake_dir)`` returns the same object for the same session and
 folder, so a dashboard refresh or a test suite that runs many queries builds the
-operational store, the warehouse and the feature table once.  Frames that need an
-action to build (surrogate keys, fitted models) are checkpointed to the shared
-checkpoint folder so that a lost executor cannot change them.
+operational store, the warehouse and the feature table once, and each only when it
+is asked for.  Results are remembered for one state of the landing files: when a file
+is added, removed or rewritten, ``refresh`` forgets them.  Derived frames are written as
+Parquet below the shared checkpoint folder, so that later scans read only the columns
+and rows they need and a lost executor cannot change them.
 """
 
 from __future__ import annotations
@@ -13,12 +15,14 @@ import os
 from typing import Any, Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comptoir.operators import cleaning, features, forecast, measures, segmentation, warehouse
 from comptoir.operators import ods as ods_ops
 from comptoir.schemas import LANDING
-from comptoir.session import checkpoint_root, new_run_dir
-from comptoir.sources.landing import land_raw, read_landing
+from comptoir.session import new_run_dir
+from comptoir.sources.files import exists
+from comptoir.sources.landing import land_raw, landing_path, read_landing
 from comptoir.streaming import deliveries
 
 _OPEN: dict[tuple[str, str], "Lake"] = {}
@@ -29,6 +33,8 @@ class Lake:
         self.spark = spark
         self.lake_dir = lake_dir
         self._memo: dict[str, Any] = {}
+        self._files: tuple | None = None
+        self.refresh()
 
     @classmethod
     def open(cls, spark: SparkSession, lake_dir: str) -> "Lake":
@@ -37,8 +43,24 @@ class Lake:
         if lake is None or lake.spark is not spark:
             lake = cls(spark, lake_dir)
             _OPEN[key] = lake
+        else:
+            lake.refresh()
         return lake
 
+    def refresh(self) -> None:
+        """Forgets remembered results when the landing files have changed since they were built.
+        Files are compared by path, size and modification time, without reading them."""
+        paths = [landing_path(self.lake_dir, t) for t in [*LANDING, "landing_file"]]
+        paths = [p for p in paths if exists(self.spark, p)]
+        files = None
+        if paths:
+            listed = self.spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+            files = tuple(listed.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*listed.columns).cast("decimal(20,0)")))
+                          .collect()[0])
+        if files != self._files:
+            self.forget()
+            self._files = files
+
     def memo(self, name: str, build: Callable[[], Any]) -> Any:
         if name not in self._memo:
             self._memo[name] = build()
@@ -76,45 +98,46 @@ class Lake:
         return {t: self.landing(t) for t in LANDING}
 
     def pin(self, df: DataFrame) -> DataFrame:
-        """Materialises ``df`` in the checkpoint folder and cuts its lineage."""
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        """Writes ``df`` as Parquet in a run folder and reads it back."""
+        path = new_run_dir(self.spark, "frames")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # Operational store --------------------------------------------------------------
-    def ods(self) -> dict[str, DataFrame]:
-        """The five ODS tables and the quarantine, each materialised once."""
-        def build():
-            tables = ods_ops.load_ods(self.landing_tables(), transactions=self.clean_transactions_full())
-            return {name: self.pin(df) for name, df in tables.items()}
-        return self.memo("ods", build)
+    def checked(self, table: str) -> DataFrame:
+        """Checked candidates of one ODS table, from its own landing table; its valid rows and
+        its part of the quarantine both come from them."""
+        if table == "transactions":
+            return ods_ops.checked(self.clean_transactions_full(), table)
+        return self.memo(f"checked-{table}", lambda: self.pin(
+            ods_ops.candidates_of(table, self.landing(ods_ops.LANDING_OF[table]))))
+
+    def ods(self, table: str) -> DataFrame:
+        """One ODS table, or the quarantine (``rejects``)."""
+        if table == "rejects":
+            return ods_ops.rejects({t: self.checked(t) for t in ods_ops.ODS_TABLES})
+        return ods_ops.valid_rows(self.checked(table), table)
 
     # Warehouse ------------------------------------------------------------------------
-    def warehouse_run(self) -> str:
-        """Folder of a full warehouse load (ODS tables, quarantine, calendar,
-        dimensions and facts written as tables), run once per lake."""
-        def build():
-            from comptoir.plans import jobs
-
-            target = new_run_dir(self.spark, "warehouse")
-            jobs.master_warehouse_job(self, target)
-            return jobs.latest_run(self.spark, target)
-        return self.memo("warehouse-run", build)
+    def warehouse_table(self, table: str) -> DataFrame:
+        """A table of this lake's own warehouse load; it and what it needs are written when
+        first asked for."""
+        from comptoir.plans import jobs
 
-    def written(self, layer: str, table: str) -> DataFrame:
-        """A table of the warehouse load (``layer`` is 'ods' or 'dwh')."""
-        return self.spark.read.parquet(os.path.join(self.warehouse_run(), layer, table))
+        run = self.memo("warehouse-run", lambda: jobs.open_run(self.spark, new_run_dir(self.spark, "warehouse")))
+        return jobs.warehouse_table(self, run, table)
 
     def ods_table(self, table: str) -> DataFrame:
-        return self.written("ods", table)
+        return self.warehouse_table(table)
 
     def dimensions(self) -> dict[str, DataFrame]:
-        return {name: self.written("dwh", name) for name in warehouse.DIMENSIONS}
+        return {name: self.warehouse_table(name) for name in warehouse.DIMENSIONS}
 
     def fact_transactions(self) -> DataFrame:
-        return self.written("dwh", "fact_transactions")
+        return self.warehouse_table("fact_transactions")
 
     def fact_depenses(self) -> DataFrame:
-        return self.written("dwh", "fact_depenses")
+        return self.warehouse_table("fact_depenses")
 
     def revenue_facts(self) -> DataFrame:
         return measures.revenue_facts(self.fact_transactions(), self.dimensions())
@@ -146,9 +169,9 @@ class Lake:
     def k_choice(self, starts: int = 20):
         """(rows of the k search, chosen k); the winning assignment is kept for reuse."""
         def build():
-            table, chosen, fitted, _ = segmentation.choose_k(self.standardized(), starts=starts)
-            if chosen in fitted:
-                self._memo[f"clusters-{chosen}-{starts}"] = self.pin(fitted[chosen][1])
+            table, chosen, assigned = segmentation.choose_k(self.standardized(), starts=starts)
+            if chosen in assigned:
+                self._memo[f"clusters-{chosen}-{starts}"] = self.pin(assigned[chosen])
             return table, chosen
         return self.memo(f"k-choice-{starts}", build)
 

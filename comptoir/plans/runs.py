@@ -331,7 +331,8 @@ def customer_version_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return audits.orphan_references(Lake.open(spark, lake_dir).ods())
+    lake = Lake.open(spark, lake_dir)
+    return audits.orphan_references({t: lake.ods(t) for t in ods_ops.ODS_TABLES})
 
 
 def batch_load_check(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -361,7 +362,7 @@ SAMPLED_SCHEMA = StructType([StructField("k", IntegerType()), StructField("custo
 
 def silhouette_score(spark: SparkSession, lake_dir: str, k: int = 4) -> DataFrame:
     lake = Lake.open(spark, lake_dir)
-    score, _ = segmentation.silhouette(lake.standardized(), lake.clusters(k))
+    score = segmentation.silhouette(lake.standardized(), lake.clusters(k))
     return spark.createDataFrame([(k, score)], SILHOUETTE_SCHEMA)
 
 
@@ -370,9 +371,9 @@ def sampled_silhouette(spark: SparkSession, lake_dir: str, k: int = 4,
     """Silhouette estimated from a hashed sample of customers scored against all customers."""
     lake = Lake.open(spark, lake_dir)
     z = lake.standardized()
-    score, exact = segmentation.silhouette(z, lake.clusters(k), exact_limit=0, sample_size=sample_size)
+    score = segmentation.silhouette(z, lake.clusters(k), sample_size=sample_size)
     n = z.count()
-    return spark.createDataFrame([(k, n, min(n, sample_size), score, exact)], SAMPLED_SCHEMA)
+    return spark.createDataFrame([(k, n, min(n, sample_size), score, n <= sample_size)], SAMPLED_SCHEMA)
 
 
 def choose_k(spark: SparkSession, lake_dir: str) -> DataFrame:

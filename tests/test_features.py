@@ -72,14 +72,15 @@ def test_quartiles_interpolate_linearly(spark):
     specs = [("p25", "x", 0.25), ("p50", "x", 0.5), ("p75", "x", 0.75)]
     expected = {"p25": 1.75, "p50": 3.0, "p75": 5.5}
     assert segmentation.exact_quantiles(df, specs) == expected
-    # The distributed ranking path gives the same values.
-    assert segmentation.exact_quantiles(df, specs, in_task_limit=0) == expected
+    assert segmentation.exact_quantiles(df.where("x > 99"), specs) == {"p25": 0.0, "p50": 0.0, "p75": 0.0}
 
 
-def test_distributed_quantiles_match_in_task(spark):
-    df = spark.range(0, 5003).selectExpr("cast((id * 7919) % 1013 as double) as x")
-    specs = [("q", "x", 0.75), ("r", "x", 0.25)]
-    assert segmentation.exact_quantiles(df, specs, in_task_limit=0) == segmentation.exact_quantiles(df, specs)
+def test_quantiles_of_several_columns_with_ties_and_nulls(spark):
+    df = spark.range(0, 5003).selectExpr("cast((id * 7919) % 1013 as double) as x",
+                                         "if(id % 3 = 0, 7, id % 50) as y", "if(id % 5 = 0, null, id) as z")
+    specs = [("q", "x", 0.75), ("r", "x", 0.25), ("s", "y", 0.5), ("t", "z", 0.9), ("u", "z", 1.0)]
+    values = df.toPandas()
+    assert segmentation.exact_quantiles(df, specs) == pytest.approx({n: values[c].quantile(p) for n, c, p in specs})
 
 
 def test_grouped_median(spark):

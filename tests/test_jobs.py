@@ -27,12 +27,13 @@ def test_rerun_and_resume(spark):
     run2 = jobs.latest_run(spark, target)
     assert run1 != run2 and first == second
     assert _dims(spark, run1) == _dims(spark, run2)
-    assert dict(first)["fact_transactions"] == lake.ods()["transactions"].count()
+    assert dict(first)["fact_transactions"] == lake.ods("transactions").count()
 
     # A run stopped after its ODS stage resumes and ends with the same tables.
     other = tempfile.mkdtemp(prefix="warehouse-")
-    run, _ = jobs.open_run(spark, other)
-    jobs._load_ods(lake, run)
+    opened = jobs.open_run(spark, other)
+    jobs._load_ods(lake, opened)
+    run = opened.path
     resumed = sorted(rows_of(jobs.master_warehouse_job(lake, other)))
     assert resumed == first
     assert jobs.latest_run(spark, other) == run

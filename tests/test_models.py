@@ -40,10 +40,10 @@ def _brute_silhouette(x, labels):
 def test_silhouette_is_euclidean_not_squared(spark):
     coords = [(1, 2), (2, 1), (3, 5), (8, 9), (9, 7), (6, 6)]
     z, cl = _points(spark, coords, [0, 0, 0, 1, 1, 1])
-    score, exact = segmentation.silhouette(z, cl, ["a", "b"])
-    assert exact and score == pytest.approx(0.560105, abs=1e-6)
-    sampled, exact2 = segmentation.silhouette(z, cl, ["a", "b"], exact_limit=0, sample_size=100)
-    assert not exact2 and sampled == pytest.approx(score, abs=1e-12)
+    score = segmentation.silhouette(z, cl, ["a", "b"])
+    assert score == pytest.approx(0.560105, abs=1e-6)
+    sampled = segmentation.silhouette(z, cl, ["a", "b"], sample_size=100)
+    assert sampled == pytest.approx(score, abs=1e-12)
 
 
 def test_silhouette_matches_brute_force_with_singleton(spark):
@@ -51,10 +51,21 @@ def test_silhouette_matches_brute_force_with_singleton(spark):
     x = rng.normal(size=(60, 2))
     labels = np.array([i % 3 for i in range(59)] + [3])   # cluster 3 has one member
     z, cl = _points(spark, x.tolist(), labels.tolist())
-    score, _ = segmentation.silhouette(z, cl, ["a", "b"])
+    score = segmentation.silhouette(z, cl, ["a", "b"])
     assert score == pytest.approx(_brute_silhouette(x, labels), abs=1e-9)
 
 
+def test_silhouettes_in_small_blocks_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(90, 2))
+    labels = {2: np.arange(90) % 2, 3: (x[:, 0] > 0).astype(int) + (x[:, 1] > 0), 4: np.zeros(90, dtype=int)}
+    z, _ = _points(spark, x.tolist())
+    clusterings = {k: _points(spark, x.tolist(), v.tolist())[1] for k, v in labels.items()}
+    scores = segmentation.silhouettes(z, clusterings, ["a", "b"], block_rows=13)
+    assert scores[4] is None
+    assert [scores[k] for k in (2, 3)] == pytest.approx([_brute_silhouette(x, labels[k]) for k in (2, 3)], abs=1e-9)
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(1)
     centres = [(0, 0), (10, 10), (0, 10)]
@@ -166,12 +177,18 @@ def test_calendar_parts(spark):
     assert (first["DayName"], first["MonthName"]) == ("Sunday", "January")
 
 
-def test_surrogate_keys_survive_reloads(spark):
-    first = spark.createDataFrame([(5, "a"), (9, "b")], "ID long, v string")
-    dim1 = keys.assign_surrogate_keys(first, "ID", "rowid")
-    second = spark.createDataFrame([(2, "c"), (5, "a2"), (9, "b")], "ID long, v string")
-    dim2 = keys.assign_surrogate_keys(second, "ID", "rowid", existing=dim1)
-    assert sorted(rows_of(dim2.select("ID", "rowid", "v"))) == [(2, 3, "c"), (5, 1, "a2"), (9, 2, "b")]
+def test_surrogate_keys_survive_reloads_and_absences(spark):
+    def load(rows, register):
+        members = spark.createDataFrame(rows, "ID long, v string")
+        register = keys.extend_register(members, "ID", "rowid", register)
+        return register, sorted(rows_of(keys.with_keys(members, "ID", "rowid", register).select("ID", "rowid", "v")))
+
+    register, dim = load([(5, "a"), (9, "b")], None)
+    assert dim == [(5, 1, "a"), (9, 2, "b")]
+    register, dim = load([(5, "a2"), (12, "d")], register)   # 9 is absent, and 12 doesn't get its key
+    assert dim == [(5, 1, "a2"), (12, 3, "d")]
+    register, dim = load([(2, "c"), (5, "a2"), (9, "b")], register)
+    assert dim == [(2, 4, "c"), (5, 1, "a2"), (9, 2, "b")]
 
 
 def test_distributed_numbering_equals_sorted_order(spark):
