@@ -73,13 +73,14 @@ class InsufficientData(ValueError):
     """Raised when a job's minimum-size checks fail."""
 
 
-def split_months(panel: DataFrame) -> list[tuple]:
+def split_months(panel: DataFrame, min_months: int = 2) -> list[tuple]:
     """(YearMonth, 'train' | 'test') for each distinct panel month: the last three
-    of four or more months are test; with two or three only the first trains."""
+    of four or more months are test; with two or three only the first trains.
+    Fewer than ``min_months`` months (never below 2) are refused; 4 asks for a full test period."""
     months = sorted(r[0] for r in panel.select("YearMonth").distinct().collect())
     m = len(months)
-    if m < 2:
-        raise InsufficientData(f"temporal split needs at least 2 panel months, found {m}")
+    if m < max(2, min_months):
+        raise InsufficientData(f"temporal split needs at least {max(2, min_months)} panel months, found {m}")
     n_train = m - 3 if m >= 4 else 1
     return [(ym, "train" if i < n_train else "test") for i, ym in enumerate(months)]
 

@@ -132,6 +132,9 @@ def test_temporal_split_rules(spark, months, expected):
 def test_temporal_split_needs_two_months(spark):
     with pytest.raises(forecast.InsufficientData):
         forecast.split_months(_monthly(spark, [(1, 1, 1)]))
+    three = _monthly(spark, [(1, m, 1) for m in (1, 2, 3)])
+    with pytest.raises(forecast.InsufficientData):
+        forecast.split_months(three, min_months=4)
 
 
 def test_risk_threshold_and_r2_edges(spark):
