@@ -1,5 +1,7 @@
 """WARC archives of web pages: a deduplicating writer and a reader that salvages damaged files.
 
+Every record is a gzip member of its own, so that damage to one leaves the others readable.
+
 The reader checks every record (version line, length, closing blank lines, digest).  After a
 failed check it looks for the next valid gzip member or version line, goes on from there, and
 reports the bytes it had to leave out.
@@ -7,6 +9,7 @@ reports the bytes it had to leave out.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm.shared import table, utf8
+from comptoir.llm.shared import table, tidy, utf8
 from comptoir.session import new_run_dir
 
 MIN_REVISIT_BYTES = 100
@@ -24,16 +27,29 @@ RECORDS_PER_FILE = 10_000
 END = "\r\n\r\n"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, which is always zero."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 100):
+            members = []
+            for record in batch.column(0).slice(start, 100).to_pylist():
+                member = gzip.compress(record, mtime=0)
+                # A member ends with its unpacked length; that of an empty one ends with zero, whatever the record's size.
+                members.append((member if member[-1] == 0 else member + EMPTY_MEMBER)[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
+
+
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Writes one record for each row of ``pages`` (``page_id``, ``url``, ``html``) to the new ``folder``.
 
     Of rows with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, those with the smallest
     ``page_id`` are responses and the others revisits that refer to it.  Smaller payloads are always
     responses.  A null ``html`` is an empty payload, a null ``url`` is left out; rows with a null id
-    are written too, and never referred to.
+    are written too, and never referred to.  The files are gzip archives, though their names end in ``.txt``.
     """
     rows = pages.select("page_id", F.regexp_replace("url", r"[\r\n]+", "%0D%0A").alias("url"),
                         F.coalesce("html", F.lit("")).alias("html"), F.sha2(utf8("html"), 256).alias("digest"),
@@ -56,10 +72,11 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                 F.lit("\r\n" + HTTP_HEADER), F.col("html")]
     reference = [header("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
                  header("WARC-Refers-To", page("first")), header("Content-Length", F.lit("0")), F.lit("\r\n")]
-    records = rows.join(firsts, "digest", "left").select(
-        F.concat(*common, F.when(revisit, F.concat(*reference)).otherwise(F.concat(*response))).alias("value"))
-    # The blank lines that close a record are the writer's line separator.
-    records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records = rows.join(firsts, "digest", "left").select(F.concat(
+        *common, F.when(revisit, F.concat(*reference)).otherwise(F.concat(*response)), F.lit(END)).cast("binary").alias("value"))
+    # The text writer puts bytes down as they are; its line separator is the last byte of every member.
+    records.mapInArrow(tidy(_members), "value binary").select(F.col("value").cast("string")).write.option("lineSep", "\0").option(
+        "compression", "none").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def _record(data: bytes, at: int) -> tuple[dict, int] | str:
@@ -125,15 +142,8 @@ def _unpacked(data: bytes, start: int) -> tuple[bytes, int | None]:
     return b"".join(made), min(at, len(data)) - len(member.unused_data) if member.eof else None
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """All records of one archive, plain or gzip, in order, and its gaps (with ``problem`` set).
-
-    In gzip archives ``offset`` is that of the member, and a gap inside a member that
-    unpacks has the member's offset and the gap's unpacked length.
-    """
-    if GZIP not in data or VERSION.match(data):
-        yield from _records(data)
-        return
+def _packed_records(data: bytes) -> Iterator[dict]:
+    """Records and gaps of a gzip archive."""
     at = lost = 0
     while (start := data.find(GZIP, at)) >= 0:
         plain, end = _unpacked(data, start)
@@ -147,6 +157,20 @@ def salvage(data: bytes) -> Iterator[dict]:
         yield {"offset": lost, "length": len(data) - lost, "problem": "damaged member"}
 
 
+def salvage(data: bytes) -> Iterator[dict]:
+    """All records of one archive, plain or gzip, in order, and its gaps (with ``problem`` set).
+
+    An archive with a damaged beginning is read in the way that finds more records.
+    In gzip archives ``offset`` is that of the member, and a gap inside a member that
+    unpacks has the member's offset and the gap's unpacked length.
+    """
+    packed = data.startswith(GZIP)
+    if not packed and GZIP in data and not VERSION.match(data):
+        plain_count, packed_count = (sum("problem" not in row for row in read(data)) for read in (_records, _packed_records))
+        packed = packed_count > plain_count
+    yield from _packed_records(data) if packed else _records(data)
+
+
 RECORD = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("problem", pa.string()),
                     ("type", pa.string()), ("record_id", pa.string()), ("url", pa.string()), ("refers_to", pa.string()),
                     ("digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])

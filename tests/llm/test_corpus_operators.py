@@ -164,6 +164,27 @@ def test_archives_round_trip_and_salvage(spark):
     members[1] = members[1][:25] + b"\0\0\0\0" + members[1][29:]
     ids, gaps = read(b"".join(members))
     assert ids == ["<0>", "<2>", "<3>"] and gaps >= 1
+    # Deliberately damaged first version lines: a plain archive that holds a compressed payload, and a gzip archive.
+    inner = gzip.compress(b"payload " * 9)
+    image = b"WARC/1.0\r\nContent-Length: %d\r\n\r\n" % len(inner) + inner + b"\r\n\r\n"
+    assert read(b"XARC" + b"".join([*plain[:2], image, *plain[2:]])[4:]) == (["<1>", None, "<2>", "<3>"], 1)
+    assert read(b"X" + b"".join(map(gzip.compress, plain))[1:]) == (["<1>", "<2>", "<3>"], 1)
+
+
+def test_damage_to_a_written_archive_costs_one_record(spark, tmp_path):
+    # Made-up pages; the last one is so large that its length takes all four bytes of a gzip member's end.
+    pages = [(i, f"u{i}", _text(i, 50)) for i in range(20)] + [(20, "u20", "x" * (1 << 24))]
+    folder = tmp_path / "archives"
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1), str(folder))
+    whole = [path.read_bytes() for path in folder.glob("part-*")]
+    assert sum("problem" not in row for data in whole for row in warc.salvage(data)) == len(pages)
+    assert all(gzip.decompress(data).startswith(b"WARC/1.1") for data in whole if data)
+    data = max(whole, key=lambda d: d.count(warc.GZIP))
+    ids = [row["record_id"] for row in warc.salvage(data)]
+    assert len(ids) > 2
+    # Deliberately damaged: one byte of the first record.
+    damaged = data[:60] + bytes([data[60] ^ 255]) + data[61:]
+    assert [row["record_id"] for row in warc.salvage(damaged) if "problem" not in row][-len(ids) + 1:] == ids[1:]
 
 
 def test_covering_masks_miss_no_pair():
