@@ -248,3 +248,13 @@ def test_leaks_are_found_and_others_left(spark, empty):
     assert decontamination.drop_leaked(docs, benchmark).count() == len(rows) - 2
     assert decontamination.find_leaks(empty, benchmark).count() == decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert decontamination.common_subsequence([1, 2, 3, 4], [9, 2, 1, 3, 3, 4]) == 3
+
+
+def test_an_item_in_much_of_the_corpus_is_found(spark):
+    # Made-up texts: a third of them, or all, hold the same item.
+    item, other = _text(1000, 30) + ". " + _text(2000, 6), _text(1001, 30) + ". " + _text(2001, 6)
+    benchmark = spark.createDataFrame([(1, item), (2, other)], "item_id bigint, text string")
+    for every in (3, 1):
+        rows = [(i, _text(i, 30) + " " + (item if i % every == 0 else _text(i + 300, 36)) + " " + _text(i + 600, 30)) for i in range(60)]
+        found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+        assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 1) for i in range(0, 60, every)]
