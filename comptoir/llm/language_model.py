@@ -34,8 +34,6 @@ END = 256
 SYMBOLS = 257
 #: So many of the most frequent words are held by every task; the others are joined.
 HEAD_WORDS, HEAD_BYTES = 100_000, 32
-#: The most common values of the language column get counts of their own; other texts count for the trie alone.
-LANGUAGES = 8
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -257,10 +255,9 @@ def train(texts: DataFrame) -> tuple[DataFrame, int, int, list[float]]:
     each language.  Also returns the number of training tokens, of distinct ones, and the weights of the
     values of ``log_p``.
     """
-    common = texts.where("training and lang is not null").groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
-    language = F.lit(-1)
-    for k, row in enumerate(common):
-        language = F.when(F.col("lang") == row["lang"], k).otherwise(language)
+    common = texts.where("training and lang is not null").groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()
+    names = F.array(*[F.lit(row["lang"]) for row in common]).cast("array<string>")
+    language = F.coalesce(F.array_position(names, F.col("lang")) - 1, F.lit(-1)).cast("int")
     own = [f"n{k}" for k in range(len(common))]
     counted = texts.select("text", "training", language.alias("language")).mapInArrow(
         _count_words, "word binary, language int, n bigint").groupBy("word").agg(
@@ -355,8 +352,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         *[F.sum(F.col("v")[k]).alias(f"v{k}") for k in range(width)])
     # log10 of the weighted sum of probabilities, relative to the largest.
     logs = [F.col(f"v{k + 2}") + float(np.log10(w)) for k, w in enumerate(weights)]
-    most = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    score = most + F.log10(sum((F.pow(F.lit(10.0), x - most) for x in logs), F.lit(0.0)))
+    added = added.withColumn("logs", F.array(*logs)).withColumn("most", F.array_max("logs"))
+    score = F.col("most") + F.log10(F.aggregate("logs", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - F.col("most"))))
     return added.select("doc_id", "held_out", "n_tokens", F.round("v0").cast("bigint").alias("n_known"),
                         F.lit(tokens).cast("bigint").alias("train_tokens"), F.col("v1").alias("base_score"), score.alias("score"))
 

@@ -124,6 +124,17 @@ def test_language_model_is_a_distribution_and_prefers_its_language(spark, docs,
     assert language_model.score_texts(empty).count() == 0
 
 
+def test_every_language_has_its_own_word_counts(spark):
+    # Made-up languages of 20 words each, all equally common.
+    rows = []
+    for k in range(24):
+        words = [f"{w}{k}" for w in _text(k, 20).split()]
+        rows += [(100 * k + i, " ".join(random.Random(100 * k + i).choices(words, k=40)), f"l{k}") for i in range(10)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    means = [np.mean([r["score"] / r["n_tokens"] for r in scored if r["doc_id"] // 100 == k]) for k in range(24)]
+    assert len(scored) == len(rows) and min(means) > max(means) - 0.5
+
+
 def test_toxicity_learns_stems_and_reads_clauses(spark, empty):
     # Made-up texts in which "grobl..." is an insult.
     rows = [(i, _text(i, 40) + (f" grobl{'aeiou'[i % 5]}k " if i % 4 == 0 else " ") + _text(i + 500, 5)) for i in range(200)] + [(900, None), (None, "")]
