@@ -34,6 +34,8 @@ PACK_BYTES = 1 << 20
 SHARD_BYTES = 2 << 20
 #: Landmarks with more different stretches than this are not put into a shard.
 SHARD_STRETCHES = 4096
+#: Landmarks with more than one in ``HEAVY`` of all runs are joined in ``SPREAD`` tasks each.
+HEAVY, SPREAD = 1000, 64
 
 PACK = "pack bigint, doc_ids array<bigint>, sizes array<bigint>, texts binary, n_bytes bigint"
 RUN = "pack bigint, first int, windows int, landmark bigint, stretch bigint"
@@ -211,6 +213,20 @@ def _finish(length: int):
     return finish
 
 
+def _heavy(keys: DataFrame, names: list[str], rows: str) -> DataFrame:
+    """The keys that hold more than one in ``HEAVY`` of all rows; ``rows`` counts each key's.  There are fewer than ``HEAVY``."""
+    total = keys.agg(F.sum(rows)).first()[0] or 0
+    return F.broadcast(keys.where(F.col(rows) > total / HEAVY).select(*names, F.lit(SPREAD).alias("dealt")))
+
+
+def _join_spread(rows: DataFrame, keys: DataFrame, names: list[str], heavy: DataFrame) -> DataFrame:
+    """Joins ``rows`` with their key's one row in ``keys``; the rows of a heavy key are dealt over ``SPREAD`` tasks."""
+    dealt = F.coalesce("dealt", F.lit(1))
+    left = rows.join(heavy, names, "left").withColumn("share", F.pmod(F.xxhash64("pack", "first"), dealt).cast("int"))
+    right = keys.join(heavy, names, "left").withColumn("share", F.explode(F.sequence(F.lit(0), dealt - 1)))
+    return left.drop("dealt").join(right.drop("dealt"), [*names, "share"]).drop("share")
+
+
 def remove_copied_bytes(docs: DataFrame, length: int = LENGTH, context: int = CONTEXT,
                         shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
     """One row per row of ``docs``: its bytes, those removed, the runs they formed, and the hash and bytes of the rest.
@@ -228,8 +244,10 @@ def remove_copied_bytes(docs: DataFrame, length: int = LENGTH, context: int = CO
     packs = spark.read.schema(PACK).parquet(f"{folder}/packs")
 
     every = packs.mapInArrow(tidy(_runs_of(length, context)), RUN)
-    common = every.groupBy("landmark").agg(F.count("*").alias("n"), (F.min("stretch") == F.max("stretch")).alias("alike"))
-    every.join(common.where("n > 1").drop("n"), "landmark").write.parquet(f"{folder}/runs")
+    every.groupBy("landmark").agg(F.count("*").alias("n"), (F.min("stretch") == F.max("stretch")).alias("alike")).where(
+        "n > 1").write.parquet(f"{folder}/landmarks")
+    common = spark.read.parquet(f"{folder}/landmarks")
+    _join_spread(every, common.drop("n"), ["landmark"], _heavy(common, ["landmark"], "n")).write.parquet(f"{folder}/runs")
     met = spark.read.parquet(f"{folder}/runs")
 
     home = F.min(F.struct("pack", "first", "windows")).alias("home")
@@ -248,7 +266,8 @@ def remove_copied_bytes(docs: DataFrame, length: int = LENGTH, context: int = CO
     repeated = single.groupBy("code", "check").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
     counted = single.join(repeated, ["code", "check"]).groupBy("landmark", "stretch").agg(F.collect_list("hit").alias("hits"))
 
-    partly = met.where("not alike").join(compared.union(counted), ["landmark", "stretch"])
+    one = ["landmark", "stretch"]
+    partly = _join_spread(met.where("not alike"), compared.union(counted), one, _heavy(stretches, one, "copies"))
     wholly = met.where("alike").withColumn("hits", F.lit(None).cast("array<int>"))
     found = partly.select("pack", "first", "windows", "hits").union(wholly.select("pack", "first", "windows", "hits"))
     return packs.groupBy("pack").cogroup(found.groupBy("pack")).applyInArrow(
