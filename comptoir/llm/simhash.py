@@ -106,6 +106,13 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return map_rows(blocks.select("left", "right"), _near(max_bits), "a bigint, b bigint")
 
 
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The ``component`` of each distinct value of ``fingerprint``: the smallest one it reaches."""
+    distinct = prints.select("fingerprint").distinct()
+    found = components(near_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(found, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its ``fingerprint`` and ``component_id``.
 
@@ -115,12 +122,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     never a component's id unless all ids of the component are null.
     """
     prints = stored(docs.select("doc_id", fingerprint(utf8(), shingle_words).alias("fingerprint")))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    found = components(near_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(found, "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    members = grouped.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "component_id")
+    grouped = _grouped(prints, max_bits)
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    smallest = first.join(grouped, "fingerprint").groupBy("component").agg(F.min("first").alias("component_id"))
+    members = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select(
         "doc_id", _hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
@@ -128,14 +133,18 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each group of ``docs``, with all columns: the one with the smallest id.
 
-    Of rows with that id the one with the smallest fingerprint, then the smallest text, stays.
+    Rows are told apart by id and text, so null and repeated ids lose no text.  A row without an id stays only if its whole
+    group has none.  Among rows with one id, that with the smallest fingerprint stays, then that with the smallest text hash.
     """
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("fingerprint").alias("kept_print"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _hex(fingerprint(utf8(), shingle_words)).alias("print"))
-    same = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("print") == F.col("kept_print"))
-    order = Window.partitionBy("id", "print").orderBy("row.text")
+    text_hash = F.xxhash64(utf8())
+    prints = stored(docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(utf8(), shingle_words).alias("fingerprint")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint", "text_hash")).alias("first")
+    # Reduced by fingerprint first, so that a large group of copies is one row when it meets its component.
+    best = prints.groupBy("fingerprint").agg(first).join(_grouped(prints, max_bits), "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    kept = best.select("component", F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_hash.alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
+    order = Window.partitionBy("component").orderBy(F.xxhash64("row"))
     return rows.join(kept.hint("merge"), same).withColumn("nth", F.row_number().over(order)).where("nth = 1").select("row.*")
 
 

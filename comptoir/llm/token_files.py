@@ -12,6 +12,7 @@ documents in ascending id order, closed at ``SEGMENT_IDS`` ids.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -119,16 +120,21 @@ def _encode_words(tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]
             yield word, data[4 * start:4 * end]
 
 
+@functools.cache
+def _known_words(vocabulary: str) -> tuple:
+    """The tokenizer and the words encoded so far, kept for all tasks of a Python process: most words return in every task."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(vocabulary), WordCache(None, CACHED_WORDS)
+
+
 def _encoder(vocabulary: str, end_id: int):
     """Arrow batches of (doc_id, text) to segments of packed ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs one task on each core; threads of the library would only compete with other tasks.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(vocabulary)
-        known = WordCache(None, CACHED_WORDS)
+        tokenizer, known = _known_words(vocabulary)
         end = np.uint32(end_id).tobytes()
         number, segment = TaskContext.get().partitionId(), 0
         ids, sizes, data, held = [], [], [], 0

@@ -269,3 +269,25 @@ def test_an_item_in_much_of_the_corpus_is_found(spark):
         rows = [(i, _text(i, 30) + " " + (item if i % every == 0 else _text(i + 300, 36)) + " " + _text(i + 600, 30)) for i in range(60)]
         found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
         assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 1) for i in range(0, 60, every)]
+
+
+def test_dropping_near_duplicates_loses_no_text(spark):
+    # Made-up texts: three different ones without or with repeated ids, a copy with another id, exact repeats.
+    a, b, c, d = (_text(seed, 60) for seed in (21, 22, 23, 24))
+    rows = [(None, a), (None, b), (1, c), (1, d), (2, c), (None, c), (1, d), (None, a)]
+    docs = spark.createDataFrame([(i, t, "xx", "s", 0, "r", 1, 2, 0.5) for i, t in rows], SCHEMA).repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(0, a), (0, b), (1, c), (1, d)])
+
+
+def test_pipeline_runs_on_odd_rows(spark, docs, tmp_path):
+    import corpus_pipeline
+
+    # Made-up items and labels for the odd documents above.
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, SHARED), (2, None)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(i, 1, int(i == 6)) for i in range(9)], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    made = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert made and all(r["n_tokens"] >= 1 for r in made)
+    assert not {2, 3} & {r["doc_id"] for r in made}  # these quote the benchmark
