@@ -24,6 +24,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from comptoir.operators import features as feats
 from comptoir.operators import forecast, measures, reports, segmentation, warehouse
+from comptoir.operators.cube import dashboard_cube
+from comptoir.operators.history import customer_versions
 from comptoir.plans.lake import Lake
 from comptoir.schemas import CALENDAR_END, CALENDAR_START, ODS
 from comptoir.sources.files import export_csv, is_complete, list_dirs
@@ -176,6 +178,24 @@ def master_warehouse_job(lake: Lake, target: str) -> DataFrame:
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
+# Customer history -----------------------------------------------------------------------------------
+def client_history_load(lake: Lake, target: str, batches: list[int] | None = None) -> DataFrame:
+    """Extends the customer history under ``target`` by the deliveries of ``batches`` (all by default) and returns it.
+
+    Each load writes a new run and starts from the latest complete one; loading a batch again changes nothing."""
+    spark = lake.spark
+    lake.refresh()
+    before = latest_run(spark, target)
+    history = spark.read.parquet(os.path.join(before, "client_history")) if before else None
+    deliveries = lake.landing("bank_customer")
+    if batches is not None:
+        deliveries = deliveries.where(F.col("batch_id").isin(batches))
+    run = open_run(spark, target)
+    written = _write(customer_versions(deliveries, history), os.path.join(run.path, "client_history"))
+    close_run(spark, run.path)
+    return written
+
+
 # Exploratory report ---------------------------------------------------------------------------------
 REPORT_SCHEMA = StructType([StructField("report", StringType()), StructField("rows", LongType()),
                             StructField("path", StringType())])
@@ -263,6 +283,11 @@ def export_report_files(lake: Lake, export_dir: str, starts: int = 20) -> DataFr
     return lake.spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def dashboard_cube_job(lake: Lake, export_dir: str) -> DataFrame:
+    """Writes the headline figures of every filter combination for the reporting tool and returns them."""
+    return _write(dashboard_cube(lake.revenue_facts(), lake.dimensions()), os.path.join(export_dir, "dashboard_cube"))
+
+
 def dashboard_measures(lake: Lake) -> dict[str, DataFrame]:
     """Every dashboard measure, from the warehouse and the model outputs."""
     rf = lake.revenue_facts()

@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from comptoir.operators import approx, audits, features, forecast, measures, reports, segmentation, warehouse
+from comptoir.operators import (
+    approx,
+    audits,
+    features,
+    forecast,
+    history,
+    measures,
+    products,
+    reports,
+    segmentation,
+    warehouse,
+)
 from comptoir.operators import ods as ods_ops
 from comptoir.plans import incremental, jobs
 from comptoir.plans.lake import Lake
@@ -471,3 +482,26 @@ def branch_monthly_margin(spark: SparkSession, lake_dir: str) -> DataFrame:
 def branch_customer_overlap(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake.open(spark, lake_dir)
     return measures.branch_customer_overlap(lake.revenue_facts(), lake.dimensions())
+
+
+# History and product analyses ---------------------------------------------------------------------
+def client_history_load(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.client_history_load(Lake.open(spark, lake_dir), new_run_dir(spark, "client-history"))
+
+
+def monthly_restatements(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return history.monthly_restatements(Lake.open(spark, lake_dir).landing("account_tx"))
+
+
+def tariff_change_impact(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return products.tariff_change_impact(lake.ods_table("transactions"), lake.ods_table("produit"), lake.landing("product_catalog"))
+
+
+def product_affinity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return products.product_affinity(lake.pin(products.product_baskets(lake.ods_table("transactions"), lake.ods_table("produit"))))
+
+
+def dashboard_cube_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.dashboard_cube_job(Lake.open(spark, lake_dir), new_run_dir(spark, "dashboard-cube"))
