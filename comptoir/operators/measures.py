@@ -203,21 +203,28 @@ def geo_activity_customer(rf: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     return _geo(per)
 
 
-def revenue_vs_expenses_monthly(rf: DataFrame, fact_dep: DataFrame) -> DataFrame:
-    rev = rf.select(F.trunc("Date_Transaction", "month").alias("YearMonth"), F.col("Revenu").alias("rev"),
+def _revenue_and_expenses(rf: DataFrame, fact_dep: DataFrame, keys: list[str]) -> DataFrame:
+    """Summed ``rev`` and ``dep`` per ``keys`` and month; facts outside the calendar have a null month."""
+    rev = rf.select(*keys, F.trunc("Date_Transaction", "month").alias("YearMonth"), F.col("Revenu").alias("rev"),
                     F.lit(None).cast("decimal(18,2)").alias("dep"))
-    dep = fact_dep.select(F.trunc(date_of(F.col("idDate")), "month").alias("YearMonth"),
+    dep = fact_dep.select(*keys, F.trunc(date_of(F.col("idDate")), "month").alias("YearMonth"),
                           F.lit(None).cast("decimal(18,2)").alias("rev"), F.col("Montant").alias("dep"))
-    per = (rev.unionByName(dep).where(F.col("YearMonth").isNotNull()).groupBy("YearMonth")
-           .agg(F.sum("rev").alias("rev"), F.sum("dep").alias("dep")))
+    return rev.unionByName(dep).groupBy(*keys, "YearMonth").agg(F.sum("rev").alias("rev"), F.sum("dep").alias("dep"))
+
+
+def revenue_vs_expenses_monthly(rf: DataFrame, fact_dep: DataFrame) -> DataFrame:
+    """Revenue, expenses and margin per month, from the first month to the last.
+
+    Facts outside the calendar add up in a further row without a month, so that all margins make up the profit."""
+    per = _revenue_and_expenses(rf, fact_dep, [])
     months = (per.agg(F.min("YearMonth").alias("lo"), F.max("YearMonth").alias("hi"))
               .where(F.col("lo").isNotNull())
               .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("YearMonth")))
-    filled = months.join(per, "YearMonth", "left")
+    filled = months.join(per, "YearMonth", "left").unionByName(per.where(F.col("YearMonth").isNull()))
     r = F.coalesce(F.col("rev"), F.lit(0))
     d = F.coalesce(F.col("dep"), F.lit(0))
     return filled.select("YearMonth", r.cast("double").alias("Revenu"), d.cast("double").alias("Depenses"),
-                         (r - d).cast("double").alias("Marge")).orderBy("YearMonth")
+                         (r - d).cast("double").alias("Marge")).orderBy(F.col("YearMonth").asc_nulls_last())
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------------------
@@ -329,14 +336,13 @@ GEO_ACTIVITY_BRANCH_SQL = _geo_sql("Pays_Agence", "Ville_Agence", "ID_Agence")
 GEO_ACTIVITY_CUSTOMER_SQL = _geo_sql("Pays_Client", "Ville_Client", "ID_Client")
 
 REVENUE_VS_EXPENSES_MONTHLY_SQL = f"""
-WITH r AS (SELECT date_trunc('month', Date_Transaction)::DATE AS m, sum(Revenu) AS rev FROM {_STAR}
-           WHERE Date_Transaction IS NOT NULL GROUP BY 1),
-     d AS (SELECT date_trunc('month', d)::DATE AS m, sum(Montant) AS dep FROM {_DEP} WHERE d IS NOT NULL GROUP BY 1),
-     b AS (SELECT min(m) AS lo, max(m) AS hi FROM (SELECT m FROM r UNION ALL SELECT m FROM d)),
-     ms AS (SELECT unnest(generate_series((SELECT lo FROM b), (SELECT hi FROM b), INTERVAL 1 MONTH))::DATE AS m)
-SELECT ms.m AS YearMonth, CAST(coalesce(rev, 0) AS DOUBLE) AS Revenu, CAST(coalesce(dep, 0) AS DOUBLE) AS Depenses,
-       CAST(coalesce(rev, 0) - coalesce(dep, 0) AS DOUBLE) AS Marge
-FROM ms LEFT JOIN r ON ms.m = r.m LEFT JOIN d ON ms.m = d.m
+WITH u AS (SELECT date_trunc('month', Date_Transaction)::DATE AS m, Revenu AS rev, 0 AS dep FROM {_STAR}
+           UNION ALL SELECT date_trunc('month', d)::DATE, 0, Montant FROM {_DEP}),
+     ms AS (SELECT unnest(generate_series((SELECT min(m) FROM u), (SELECT max(m) FROM u), INTERVAL 1 MONTH))::DATE AS m),
+     g AS (SELECT * FROM u UNION ALL SELECT m, 0, 0 FROM ms)
+SELECT m AS YearMonth, CAST(sum(rev) AS DOUBLE) AS Revenu, CAST(sum(dep) AS DOUBLE) AS Depenses,
+       CAST(sum(rev) - sum(dep) AS DOUBLE) AS Marge
+FROM g GROUP BY m
 """
 
 
@@ -413,14 +419,8 @@ FROM s GROUP BY ID_Client
 def branch_monthly_margin(rf: DataFrame, fact_dep: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Revenue, expenses and margin per branch and month; each fact is summed per
     (branch key, month) before the two meet, the unknown branches forming one
-    branch with a null id."""
-    rev = (rf.where(F.col("Date_Transaction").isNotNull())
-           .groupBy("Agence_rowid", F.trunc("Date_Transaction", "month").alias("YearMonth"))
-           .agg(F.sum("Revenu").alias("rev")))
-    dep = (fact_dep.where(F.col("idDate").isNotNull())
-           .groupBy("Agence_rowid", F.trunc(date_of(F.col("idDate")), "month").alias("YearMonth"))
-           .agg(F.sum("Montant").alias("dep")))
-    both = _branch_id(rev.join(dep, ["Agence_rowid", "YearMonth"], "full"), dims)
+    branch with a null id and the facts outside the calendar one month without a date."""
+    both = _branch_id(_revenue_and_expenses(rf, fact_dep, ["Agence_rowid"]), dims)
     r = F.coalesce(F.col("rev"), F.lit(0))
     d = F.coalesce(F.col("dep"), F.lit(0))
     return both.select("ID_Agence", "YearMonth", r.cast("double").alias("Revenu"), d.cast("double").alias("Depenses"),
@@ -429,13 +429,13 @@ def branch_monthly_margin(rf: DataFrame, fact_dep: DataFrame, dims: dict[str, Da
 
 BRANCH_MONTHLY_MARGIN_SQL = f"""
 WITH r AS (SELECT ID_Agence, date_trunc('month', Date_Transaction)::DATE AS m, sum(Revenu) AS rev FROM {_STAR}
-           WHERE Date_Transaction IS NOT NULL GROUP BY 1, 2),
+           GROUP BY 1, 2),
      d AS (SELECT ID_Agence, date_trunc('month', d)::DATE AS m, sum(Montant) AS dep FROM {_DEP}
-           WHERE d IS NOT NULL GROUP BY 1, 2)
+           GROUP BY 1, 2)
 SELECT coalesce(r.ID_Agence, d.ID_Agence) AS ID_Agence, coalesce(r.m, d.m) AS YearMonth,
        CAST(coalesce(rev, 0) AS DOUBLE) AS Revenu, CAST(coalesce(dep, 0) AS DOUBLE) AS Depenses,
        CAST(coalesce(rev, 0) - coalesce(dep, 0) AS DOUBLE) AS Marge_Nette
-FROM r FULL JOIN d ON r.ID_Agence IS NOT DISTINCT FROM d.ID_Agence AND r.m = d.m
+FROM r FULL JOIN d ON r.ID_Agence IS NOT DISTINCT FROM d.ID_Agence AND r.m IS NOT DISTINCT FROM d.m
 """
 
 

@@ -6,8 +6,8 @@ works alike at every size:
 * quantiles are located in counts per distinct value, cut into value ranges;
 * group medians pre-aggregate (group, value) counts, so a group's window holds its
   distinct values, not its rows;
-* the silhouette scores customers in blocks of bounded size against all customers,
-  which stream past in Arrow batches; no pair of customers becomes a row.
+* the silhouette compares pairs of customer blocks of bounded size in tasks; no pair of
+  customers becomes a row, and no customer passes through the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -199,25 +199,42 @@ def kmeans_clusters(z: DataFrame, k: int = 4, starts: int = 20, seed: int = 42)
 
 
 # Silhouette ------------------------------------------------------------------------------------
-def _distance_sums(block: np.ndarray, columns: list[str], labels: list[str], widths: list[int]):
-    """Arrow-batch function: for every customer of the block, the summed Euclidean distance to
-    the batches' customers of each cluster, for all clusterings side by side."""
-    squares = (block ** 2).sum(axis=1)
-    step = max(1, 4_000_000 // max(1, len(block)))
-    starts = np.concatenate([[0], np.cumsum(widths)])
+def _pack(columns: list[str], labels: list[str]):
+    """One block of customers as a single row of byte arrays."""
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        def held(names: list[str], kind: str) -> pa.Array:
+            return pa.array([np.column_stack([rows[n].to_numpy() for n in names]).astype(kind).tobytes()], pa.binary())
+
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "ids": held(["ID_Client"], "<i8"),
+                         "x": held(columns, "<f8"), "labels": held(labels, "<i4")})
+
+    return pack
+
+
+def _distance_sums(columns: int, widths: list[int]):
+    """For each customer of a pair's first block, the summed Euclidean distances to the second
+    block's customers in each cluster, for all clusterings side by side."""
+    starts = np.cumsum([0, *widths])
 
     def run(batches):
-        sums = np.zeros((len(block), starts[-1]))
-        for pdf in batches:
-            for i in range(0, len(pdf), step):
-                part = pdf.iloc[i:i + step]
-                x = part[columns].to_numpy(dtype=float)
-                member = np.zeros((len(x), starts[-1]))
-                for label, start in zip(labels, starts):
-                    member[np.arange(len(x)), start + part[label].to_numpy(dtype=int)] = 1.0
-                d2 = squares[:, None] + (x ** 2).sum(axis=1)[None, :] - 2.0 * block @ x.T
-                sums += np.sqrt(np.maximum(d2, 0.0)) @ member
-        yield pd.DataFrame({"row": np.arange(len(block)), **{f"d{j}": sums[:, j] for j in range(starts[-1])}})
+        for batch in batches:
+            for row in batch.to_pylist():
+                own, other = (np.frombuffer(row[c], "<f8").reshape(-1, columns) for c in ("x", "other_x"))
+                labels = np.frombuffer(row["other_labels"], "<i4").reshape(len(other), -1)
+                member = np.zeros((len(other), starts[-1]))
+                for column, start in zip(labels.T, starts):
+                    member[np.arange(len(other)), start + column] = 1.0
+                sums = np.zeros((len(own), starts[-1]))
+                step = max(1, 4_000_000 // max(1, len(own)))
+                for i in range(0, len(other), step):
+                    x = other[i:i + step]
+                    d2 = (own ** 2).sum(axis=1)[:, None] + (x ** 2).sum(axis=1) - 2.0 * own @ x.T
+                    sums += np.sqrt(np.maximum(d2, 0.0)) @ member[i:i + step]
+                names = ["ID_Client", *(f"own{j}" for j in range(len(widths))), *(f"d{j}" for j in range(starts[-1]))]
+                mine = np.frombuffer(row["labels"], "<i4").reshape(len(own), -1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(row["ids"], "<i8")), *(pa.array(c) for c in mine.T.copy()), *(pa.array(c) for c in sums.T.copy())], names)
     return run
 
 
@@ -237,8 +254,8 @@ def silhouettes(z: DataFrame, clusterings: dict[int, DataFrame], columns: list[s
                 seed: int = 42) -> dict[int, float | None]:
     """Mean Euclidean silhouette of each clustering ``{k: ID_Client, Cluster}``.
 
-    Every customer is scored, ``block_rows`` or so at a time, against all customers; the
-    distances are computed once for all clusterings.  With ``sample_size`` only that many
+    Every customer is scored against all customers, in pairs of blocks of ``block_rows`` or so; the
+    distances are computed once for all clusterings, and only each clustering's total reaches the driver.  With ``sample_size`` only that many
     customers, chosen by hashing ID_Client, are scored: an estimate.  A customer alone in its
     cluster scores 0.  A clustering with fewer than two clusters gets None.
     """
@@ -257,30 +274,34 @@ def silhouettes(z: DataFrame, clusterings: dict[int, DataFrame], columns: list[s
         if not scored:
             return {k: None for k in clusterings}
         widths = [len(sizes[k]) for k in scored]
-        starts = np.concatenate([[0], np.cumsum(widths)])
-        names = [f"d{j}" for j in range(starts[-1])]
-        schema = StructType([StructField("row", LongType())] + [StructField(n, DoubleType()) for n in names])
-
+        starts = np.cumsum([0, *widths])
         order = F.xxhash64("ID_Client", F.lit(seed))
-        if sample_size is not None:
-            blocks = [points.orderBy(order, "ID_Client").limit(sample_size)]
-        else:
-            n_blocks = math.ceil(sizes[scored[0]].sum() / block_rows)
-            blocks = [points.where(F.pmod(order, F.lit(n_blocks)) == i) for i in range(n_blocks)]
-        total, customers = dict.fromkeys(scored, 0.0), 0
-        for rows in blocks:
-            block = rows.toPandas()
-            if block.empty:
-                continue
-            partial = points.mapInPandas(_distance_sums(block[columns].to_numpy(dtype=float), columns,
-                                                        [labels[k] for k in scored], widths), schema)
-            sums = (partial.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
-                    .sort_values("row")[names].to_numpy())
-            for k, start, width in zip(scored, starts, widths):
-                own = block[labels[k]].to_numpy(dtype=int)
-                total[k] += _scores(own, sums[:, start:start + width], sizes[k]).sum()
-            customers += len(block)
-        return {k: float(total[k] / customers) if k in total else None for k in clusterings}
+        blocks = math.ceil(sizes[scored[0]].sum() / block_rows)
+
+        def packed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(F.pmod(order, F.lit(blocks)).cast("int").alias("block")).applyInArrow(
+                _pack(columns, [labels[k] for k in scored]), "block int, ids binary, x binary, labels binary")
+
+        # Every block of scored customers meets every block of all customers.
+        chosen = points if sample_size is None else points.orderBy(order, "ID_Client").limit(sample_size)
+        own = packed(chosen).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        others = packed(points).select(F.col("block").alias("other"), F.col("x").alias("other_x"), F.col("labels").alias("other_labels"))
+        keys = [f"own{j}" for j in range(len(scored))]
+        names = [f"d{j}" for j in range(starts[-1])]
+        schema = ", ".join(["ID_Client bigint", *(f"{c} int" for c in keys), *(f"{c} double" for c in names)])
+        pairs = own.join(others, "other").select("ids", "x", "labels", "other_x", "other_labels")
+        sums = pairs.mapInArrow(_distance_sums(len(columns), widths), schema).groupBy("ID_Client", *keys).agg(*[F.sum(n).alias(n) for n in names])
+
+        def score(batches):
+            for batch in batches:
+                near = np.column_stack([batch.column(n).to_numpy() for n in names])
+                totals = [float(_scores(batch.column(keys[j]).to_numpy(), near[:, starts[j]:starts[j + 1]], sizes[k]).sum())
+                          for j, k in enumerate(scored)]
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (batch.num_rows, *totals)], ["n", *keys])
+
+        made = sums.mapInArrow(score, ", ".join(["n bigint", *(f"{c} double" for c in keys)])).agg(*[F.sum(c) for c in ("n", *keys)]).first()
+        means = {k: made[1 + j] / made[0] for j, k in enumerate(scored)}
+        return {k: means.get(k) for k in clusterings}
     finally:
         points.unpersist()
 
