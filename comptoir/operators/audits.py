@@ -7,13 +7,30 @@ small dimensions; comparisons of whole deliveries use ordered structs, so
 
 from __future__ import annotations
 
+import decimal
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.parse import exact_sum, parse_amount, parse_date, sql_parse_amount, sql_parse_date
+from comptoir.functions.parse import (
+    exact_sum,
+    month_start,
+    parse_amount,
+    parse_date,
+    sql_parse_amount,
+    sql_parse_date,
+)
 from comptoir.functions.text import sql_clean, sql_title
+from comptoir.operators import ods
 from comptoir.operators.cleaning import CUSTOMER_TEXT, clean_customer_columns, first_delivery
-from comptoir.operators.ods import ODS_AGENCE_SQL, ODS_CLIENT_SQL, ODS_PRODUIT_SQL, ODS_TRANSACTIONS_SQL
+from comptoir.operators.ods import (
+    ODS_AGENCE_SQL,
+    ODS_CLIENT_SQL,
+    ODS_DEPENSES_SQL,
+    ODS_PRODUIT_SQL,
+    ODS_TRANSACTIONS_SQL,
+)
 from comptoir.schemas import RECORD_ID
 
 TX_VALUES = ["Date_Transaction", "ID_Client", "ID_Produit", "Type_Transaction", "Montant", "ID_Agence"]
@@ -116,6 +133,34 @@ def batch_load_check(landing: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def delivery_quality_by_file(landing: dict[str, DataFrame], manifest: DataFrame) -> DataFrame:
+    """Rows and contract breaches per landed file; every delivered row is judged on its own values.
+
+    Each table is reduced to one row per file before the tables and the manifest meet."""
+    parts = [ods.checked_deliveries(table, landing[source]).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.size("reasons") > 0, 1)).alias("invalid")) for table, source in ods.LANDING_OF.items()]
+    listed = manifest.groupBy("source_file").agg(F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("invalid"))
+    every = functools.reduce(DataFrame.unionByName, [p.withColumn("listed", F.lit(False)) for p in parts], listed.withColumn("listed", F.lit(True)))
+    per_file = every.groupBy("source_file").agg(F.max("listed").alias("Au_Manifeste"), F.sum("rows").alias("Nb_Lignes"), F.sum("invalid").alias("Nb_Invalides"))
+    share = F.when(F.col("Nb_Lignes") > 0, F.col("Nb_Invalides") / F.col("Nb_Lignes"))
+    return per_file.withColumn("Part_Invalides", share.cast("double"))
+
+
+def expense_anomalies(ods_expenses: DataFrame, factor: float = 3) -> DataFrame:
+    """Monthly totals of a branch and category above ``factor`` times their median.
+
+    A branch and category has one total per month, so its sorted totals are a short array.  The comparison is exact."""
+    totals = ods_expenses.groupBy("ID_Agence", "Categorie_Depense", month_start("Date_Depense").alias("YearMonth")).agg(F.sum("Montant").alias("total"))
+    groups = totals.groupBy("ID_Agence", "Categorie_Depense").agg(F.array_sort(F.collect_list(F.struct("total", "YearMonth"))).alias("months"))
+    n = F.size("months")
+    middle = F.col("months")[F.floor((n - 1) / 2).cast("int")]["total"] + F.col("months")[F.floor(n / 2).cast("int")]["total"]
+    rows = groups.withColumn("twice", middle).where("twice > 0").select("ID_Agence", "Categorie_Depense", "twice", F.inline("months"))
+    median = F.col("twice").cast("double") / 2
+    return (rows.where(F.col("total") * 2 > F.col("twice") * F.lit(decimal.Decimal(str(factor))))
+            .select("ID_Agence", "Categorie_Depense", "YearMonth", F.col("total").cast("double").alias("Montant_Total"),
+                    median.alias("Mediane_Mensuelle"), (F.col("total").cast("double") / median).alias("Ratio")))
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------------------
 LATE_ARRIVALS_SQL = f"""
 WITH first AS (SELECT * FROM account_tx
@@ -188,3 +233,28 @@ BATCH_LOAD_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, batch_id, count(*) AS row_count, count(DISTINCT {k}) AS distinct_ids, "
     f"count(*) - count(DISTINCT {k}) AS repeated_rows FROM {t} GROUP BY batch_id"
     for t, k in RECORD_ID.items())
+
+EXPENSE_ANOMALIES_SQL = f"""
+WITH t AS (SELECT ID_Agence, Categorie_Depense, date_trunc('month', Date_Depense)::DATE AS m, sum(Montant) AS a
+           FROM ({ODS_DEPENSES_SQL}) GROUP BY ALL),
+     g AS (SELECT ID_Agence, Categorie_Depense, list_sort(list(a)) AS l FROM t GROUP BY ALL),
+     h AS (SELECT ID_Agence, Categorie_Depense, l[(len(l) + 1) // 2] + l[len(l) // 2 + 1] AS twice FROM g)
+SELECT ID_Agence, Categorie_Depense, m AS YearMonth, a::DOUBLE AS Montant_Total, twice::DOUBLE / 2 AS Mediane_Mensuelle,
+       a::DOUBLE / (twice::DOUBLE / 2) AS Ratio
+FROM t JOIN h USING (ID_Agence, Categorie_Depense) WHERE twice > 0 AND a * 2 > 3 * twice
+"""
+
+
+def _every_row_sql(table: str) -> str:
+    """Rows and breaches per file; the file takes the place of the batch in the table's contract check."""
+    source = ods.LANDING_OF[table]
+    sql = ods.CHECKED_SQL[table].replace(f"QUALIFY row_number() OVER (PARTITION BY {ods.ID_COLUMN[table]} ORDER BY batch_id DESC) = 1", "")
+    sql = sql.replace(f"FROM {source}", f"FROM (SELECT * REPLACE (source_file AS batch_id) FROM {source})")
+    return f"SELECT batch_id AS source_file, count(*) AS n, count(*) FILTER (WHERE len(reasons) > 0) AS bad, false AS listed FROM ({sql}) GROUP BY 1"
+
+
+DELIVERY_QUALITY_BY_FILE_SQL = f"""
+SELECT source_file, bool_or(listed) AS Au_Manifeste, CAST(sum(n) AS BIGINT) AS Nb_Lignes, CAST(sum(bad) AS BIGINT) AS Nb_Invalides,
+       CASE WHEN sum(n) > 0 THEN sum(bad) / sum(n) END AS Part_Invalides
+FROM ({" UNION ALL ".join(_every_row_sql(t) for t in ods.ODS_TABLES)} UNION ALL SELECT source_file, 0, 0, true FROM landing_file) GROUP BY 1
+"""

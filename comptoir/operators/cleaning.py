@@ -139,11 +139,14 @@ def clean_expenses(branch_expense: DataFrame) -> DataFrame:
     return clean_expense_columns(latest_delivery(branch_expense.drop("source_file", "loaded_at"), "ID_Depense"))
 
 
-def activity_rows(clean_tx: DataFrame) -> DataFrame:
-    """Transactions usable for customer analytics: known customer and date; a
-    missing amount counts as 0."""
-    return (clean_tx.where(F.col("ID_Client").isNotNull() & F.col("Date_Transaction").isNotNull())
-            .withColumn("Montant", F.coalesce(F.col("Montant"), F.lit(0).cast("decimal(18,2)"))))
+def activity_rows(clean_tx: DataFrame, missing_amounts: str = "zero") -> DataFrame:
+    """Transactions usable for customer analytics: known customer and date.
+
+    A missing amount counts as 0 under the rule ``zero``; ``drop`` leaves its transaction out."""
+    usable = clean_tx.where(F.col("ID_Client").isNotNull() & F.col("Date_Transaction").isNotNull())
+    if missing_amounts == "drop":
+        return usable.where(F.col("Montant").isNotNull())
+    return (usable.withColumn("Montant", F.coalesce(F.col("Montant"), F.lit(0).cast("decimal(18,2)"))))
 
 
 # Reference SQL (DuckDB) of the cleaned current versions, used as building blocks
@@ -209,3 +212,4 @@ SELECT * REPLACE (coalesce(Montant, 0::DECIMAL(18,2)) AS Montant)
 FROM ({CLEAN_TRANSACTIONS_SQL})
 WHERE ID_Client IS NOT NULL AND Date_Transaction IS NOT NULL
 """
+ACTIVITY_WITH_AMOUNT_SQL = ACTIVITY_SQL + "AND Montant IS NOT NULL"

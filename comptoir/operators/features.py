@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.parse import exact_sum, month_start
@@ -130,6 +130,21 @@ def standardize(features: DataFrame, columns: list[str] | None = None) -> DataFr
     return features.select("ID_Client", *out)
 
 
+def cohort_retention(monthly: DataFrame) -> DataFrame:
+    """Of the customers who became active in a month, how many are active in each month up to the latest one.
+
+    Months in which none of them was active are kept.  Only counts per cohort and month are joined."""
+    joined = monthly.withColumn("Cohorte", F.min("YearMonth").over(Window.partitionBy("ID_Client")))
+    elapsed = F.months_between("YearMonth", "Cohorte").cast("int")
+    active = joined.groupBy("Cohorte", elapsed.alias("Mois_Ecoules")).agg(F.count(F.lit(1)).alias("n"), F.max("YearMonth").alias("month"))
+    cohorts = active.where("Mois_Ecoules = 0").select("Cohorte", F.col("n").alias("Nb_Clients"))
+    last = active.agg(F.max("month")).first()[0]
+    span = F.months_between(F.lit(last).cast("date"), "Cohorte").cast("int")
+    grid = cohorts.select("Cohorte", "Nb_Clients", F.explode(F.sequence(F.lit(0), span)).alias("Mois_Ecoules"))
+    counted = grid.join(active.drop("month"), ["Cohorte", "Mois_Ecoules"], "left").withColumn("Nb_Actifs", F.coalesce("n", F.lit(0)).cast("bigint"))
+    return counted.select("Cohorte", "Mois_Ecoules", "Nb_Clients", "Nb_Actifs", (F.col("Nb_Actifs") / F.col("Nb_Clients")).alias("Part_Actifs"))
+
+
 # Reference SQL (DuckDB) ----------------------------------------------------------------
 _ACT = f"({ACTIVITY_SQL})"
 
@@ -215,3 +230,12 @@ LABEL_COUNTS_SQL = f"""
 SELECT Segment_Label, count(*) AS Nb_Clients FROM ({SEGMENT_LABELS_SQL}) GROUP BY Segment_Label
 ORDER BY Nb_Clients DESC, Segment_Label
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS ({MONTHLY_ACTIVITY_SQL}), c AS (SELECT ID_Client, min(YearMonth) AS c FROM m GROUP BY 1),
+     n AS (SELECT c, count(*) AS n FROM c GROUP BY 1),
+     g AS (SELECT c, n, unnest(generate_series(0, date_diff('month', c, (SELECT max(YearMonth) FROM m)))) AS k FROM n),
+     a AS (SELECT c, date_diff('month', c, YearMonth) AS k, count(*) AS a FROM m JOIN c USING (ID_Client) GROUP BY ALL)
+SELECT c AS Cohorte, CAST(k AS INTEGER) AS Mois_Ecoules, n AS Nb_Clients, coalesce(a, 0) AS Nb_Actifs, coalesce(a, 0) / n AS Part_Actifs
+FROM g LEFT JOIN a USING (c, k)
+"""

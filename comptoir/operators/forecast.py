@@ -130,20 +130,24 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, partition_rows: int = 25_000,
-               node_memory_mb: int = 1024):
+#: Most bins of a feature.  Up to this many distinct values each has its own; beyond it, neighbours share one.
+MAX_BINS = 10_000
+
+
+def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, partition_rows: int = 5_000,
+               node_memory_mb: int = 1024, max_bins: int = MAX_BINS):
     """Random forest of fully grown trees on Lag1 and RollMean3, all features tried
     at every split.  Rows are hash-partitioned and sorted first so that the
     bootstrap samples, drawn per partition from the seed, are reproducible; the number
-    of partitions follows from the number of rows, whatever the cluster.  Every distinct
-    feature value gets its own bin, so that trees can split between any two values.
+    of partitions follows from the number of rows, whatever the cluster.  A feature has a bin for
+    each distinct value, up to ``max_bins``, so that trees can split between any two values.
 
     Fully grown trees have hundreds of thousands of nodes in total; caching each
     row's node id (checkpointed every 10 levels) and giving each pass
     ``node_memory_mb`` of split statistics keeps the number of passes low."""
     checkpoint_root(train.sparkSession)
     size = train.agg(F.count(F.lit(1)).alias("rows"), *[F.countDistinct(f).alias(f) for f in FEATURES]).collect()[0]
-    bins = max(2, *[size[f] + 1 for f in FEATURES])
+    bins = min(max_bins, max(2, *[size[f] + 1 for f in FEATURES]))
     partitions = 1 + size["rows"] // partition_rows
     rows = (train.repartition(partitions, "ID_Client", "YearMonth").sortWithinPartitions("ID_Client", "YearMonth"))
     rf = RandomForestRegressor(featuresCol="features", labelCol="Target", predictionCol="Pred", numTrees=trees,
@@ -244,3 +248,25 @@ def at_risk_customers(predictions: DataFrame, customers: DataFrame, clean_tx: Da
         at_branch = clean_tx.where(F.col("ID_Agence") == F.lit(id_agence)).select("ID_Client").distinct()
         rows = rows.join(at_branch, "ID_Client", "left_semi")
     return rows.select("ID_Client", "Segment_Client", "Ville", "Dernier_Mois_Observe", "Pred_Next_Month_Tx")
+
+
+FORECAST_TEST_MONTHS = 2
+FORECAST_MIN_MONTHS = 4
+
+
+def next_month_forecast(panel: DataFrame, trees: int = 300) -> tuple[DataFrame, DataFrame]:
+    """Forecasts of the month after the latest one, and the model's errors over held-out months.
+
+    ``panel`` is the calendar panel of ``next_month_panel``, whose target is the month after its features, so the forest
+    never sees what it predicts.  The last two months with a target test the model.
+    """
+    known = panel.where(F.col("Target").isNotNull())
+    months = sorted(r[0] for r in known.select("YearMonth").distinct().collect())
+    if len(months) < FORECAST_MIN_MONTHS:
+        raise InsufficientData(f"the forecast needs {FORECAST_MIN_MONTHS} months with a following month, found {len(months)}")
+    held_out = F.col("YearMonth") >= F.lit(months[-FORECAST_TEST_MONTHS])
+    model = fit_forest(known.where(~held_out), trees)
+    errors = model_kpis(forest_predictions(model, known.where(held_out)))
+    scored = predict_next_month(model, panel.where(F.col("Target").isNull()))
+    return scored.select("ID_Client", F.add_months("Dernier_Mois_Observe", 1).alias("Mois_Predit"), "Lag1", "RollMean3", "Pred_Next_Month_Tx",
+                         risk_label(F.col("Pred_Next_Month_Tx")).alias("Risque_Inactivite_Prochain_Mois")), errors

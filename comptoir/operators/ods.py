@@ -90,6 +90,11 @@ def candidates_of(table: str, landing_rows: DataFrame, key: str | None = None) -
     return checked(_CLEANERS[table](current, carry=carry), table)
 
 
+def checked_deliveries(table: str, landing_rows: DataFrame) -> DataFrame:
+    """Every delivered row of an ODS table's landing table with its ``reasons`` and file, replaced later or not."""
+    return checked(_CLEANERS[table](landing_rows, carry=("source_file",)), table)
+
+
 def rejects(checked_tables: dict[str, DataFrame]) -> DataFrame:
     """The quarantine over the checked candidates of all ODS tables."""
     parts = [rejected_rows(df, t, ID_COLUMN[t]) for t, df in checked_tables.items()]

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from comptoir.operators.features import FEATURE_COLUMNS
-from comptoir.schemas import LABEL_HIGH_TICKET, LABEL_INACTIVE, LABEL_PREMIUM, LABEL_REGULAR
+from comptoir.operators.cleaning import ACTIVITY_SQL, ACTIVITY_WITH_AMOUNT_SQL, CLEAN_TRANSACTIONS_SQL
+from comptoir.operators.features import FEATURE_COLUMNS, SEGMENT_LABELS_SQL
+from comptoir.schemas import LABEL_HIGH_TICKET, LABEL_INACTIVE, LABEL_PREMIUM, LABEL_REGULAR, RISK_HIGH
 from comptoir.session import checkpoint_root
 
 # Customers scored in one pass over all customers; it bounds memory, not the result.
@@ -387,3 +388,48 @@ def segment_kpis(features: DataFrame, labels: DataFrame, customers: DataFrame,
     total = F.sum("Nb_Clients").over(Window.partitionBy())
     return per.select("Segment_Label", "Nb_Clients", (F.col("Nb_Clients") / total).cast("double").alias("Part"),
                       "Tx_Count_Moy", "Tx_Sum_Moy", "Recency_Moy", "Freq_Moy_Moy")
+
+
+def label_changes(before: DataFrame, after: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Customers whose two rule labels differ, with both labels under ``names``."""
+    first, second = (df.select("ID_Client", F.col("Segment_Label").alias(n)) for df, n in zip((before, after), names))
+    return first.join(second, "ID_Client").where(F.col(names[0]) != F.col(names[1]))
+
+
+def missing_amount_impact(zero: DataFrame, drop: DataFrame, clean_tx: DataFrame) -> DataFrame:
+    """Customers whose label depends on the rule for missing amounts, with their dated transactions without one."""
+    missing = (clean_tx.where(F.col("Date_Transaction").isNotNull() & F.col("Montant").isNull())
+               .groupBy("ID_Client").agg(F.count(F.lit(1)).alias("n")))
+    return (label_changes(zero, drop, ("Label_Zero", "Label_Drop")).join(missing, "ID_Client", "left")
+            .select("ID_Client", "Label_Zero", "Label_Drop", F.coalesce("n", F.lit(0)).cast("bigint").alias("Nb_Sans_Montant")))
+
+
+def campaign_list(labels: DataFrame, customers: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Every customer's campaign with contact details: retain, reactivate, or remind before going inactive."""
+    risk = forecast.select("ID_Client", F.col("Risque_Inactivite_Prochain_Mois").alias("Risque"))
+    campaign = (F.when(F.col("Segment_Label") == LABEL_PREMIUM, F.lit("Fidelisation"))
+                .when(F.col("Segment_Label") == LABEL_INACTIVE, F.lit("Reactivation"))
+                .when(F.col("Risque") == RISK_HIGH, F.lit("Relance")))
+    return (labels.join(customers.select("ID_Client", "Email", "Telephone"), "ID_Client", "left").join(risk, "ID_Client", "left")
+            .select("ID_Client", "Email", "Telephone", "Segment_Label", "Risque", campaign.alias("Campagne")))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------------------
+def _labels_upto_sql(batch: int) -> str:
+    sql = SEGMENT_LABELS_SQL
+    for table in ("bank_customer", "account_tx", "product_catalog"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE batch_id <= {batch})")
+    return sql
+
+
+SEGMENT_MIGRATION_202406_202601_SQL = f"""
+SELECT ID_Client, a.Segment_Label AS Label_Avant, b.Segment_Label AS Label_Apres
+FROM ({_labels_upto_sql(202406)}) a JOIN ({_labels_upto_sql(202601)}) b USING (ID_Client) WHERE a.Segment_Label <> b.Segment_Label
+"""
+
+MISSING_AMOUNT_IMPACT_SQL = f"""
+SELECT ID_Client, z.Segment_Label AS Label_Zero, d.Segment_Label AS Label_Drop,
+       (SELECT count(*) FROM ({CLEAN_TRANSACTIONS_SQL}) t WHERE t.ID_Client = z.ID_Client AND Date_Transaction IS NOT NULL AND Montant IS NULL) AS Nb_Sans_Montant
+FROM ({SEGMENT_LABELS_SQL}) z JOIN ({SEGMENT_LABELS_SQL.replace(ACTIVITY_SQL, ACTIVITY_WITH_AMOUNT_SQL)}) d USING (ID_Client)
+WHERE z.Segment_Label <> d.Segment_Label
+"""

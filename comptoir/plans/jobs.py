@@ -288,6 +288,20 @@ def dashboard_cube_job(lake: Lake, export_dir: str) -> DataFrame:
     return _write(dashboard_cube(lake.revenue_facts(), lake.dimensions()), os.path.join(export_dir, "dashboard_cube"))
 
 
+def next_month_forecast_job(lake: Lake, export_dir: str) -> DataFrame:
+    """Writes each customer's forecast for the coming month and the model's errors over its test months."""
+    predictions, errors = lake.next_month_forecast()
+    _write(errors, os.path.join(export_dir, "next_month_errors"))
+    return _write(predictions, os.path.join(export_dir, "next_month_forecast"))
+
+
+def campaign_export_job(lake: Lake, export_dir: str) -> DataFrame:
+    """Writes the marketing list as CSV for the campaign tool and returns it."""
+    rows = lake.pin(segmentation.campaign_list(lake.labels(), lake.clean_customers(), lake.next_month_forecast()[0]))
+    export_csv(rows, os.path.join(export_dir, "campaigns"))
+    return rows
+
+
 def dashboard_measures(lake: Lake) -> dict[str, DataFrame]:
     """Every dashboard measure, from the warehouse and the model outputs."""
     rf = lake.revenue_facts()

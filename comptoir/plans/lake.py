@@ -29,9 +29,11 @@ _OPEN: dict[tuple[str, str], "Lake"] = {}
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, lake_dir: str):
+    def __init__(self, spark: SparkSession, lake_dir: str, upto: int | None = None, missing_amounts: str = "zero"):
         self.spark = spark
         self.lake_dir = lake_dir
+        self.upto = upto
+        self.missing_amounts = missing_amounts
         self._memo: dict[str, Any] = {}
         self._files: tuple | None = None
         self.refresh()
@@ -70,9 +72,20 @@ class Lake:
         """Drops memoised frames and models, e.g. after new batches landed."""
         self._memo.clear()
 
+    def variant(self, upto: int | None = None, missing_amounts: str = "zero") -> "Lake":
+        """The same lake as it stood after delivery batch ``upto``, or under another rule for missing
+        amounts (``activity_rows``); what is derived from it is remembered apart."""
+        def build():
+            lake = Lake(self.spark, self.lake_dir, upto, missing_amounts)
+            if upto is None:
+                lake._memo["clean-transactions"] = self.clean_transactions_full()
+            return lake
+        return self.memo(f"variant-{upto}-{missing_amounts}", build)
+
     # Landing tables ------------------------------------------------------------
     def landing(self, table: str) -> DataFrame:
-        return read_landing(self.spark, self.lake_dir, table)
+        rows = read_landing(self.spark, self.lake_dir, table)
+        return rows if self.upto is None else rows.where(F.col("batch_id") <= self.upto)
 
     # Cleaned current versions ------------------------------------------------------
     def clean_transactions_full(self) -> DataFrame:
@@ -92,7 +105,7 @@ class Lake:
         return cleaning.clean_products(self.landing("product_catalog"))
 
     def activity(self) -> DataFrame:
-        return cleaning.activity_rows(self.clean_transactions())
+        return cleaning.activity_rows(self.clean_transactions(), self.missing_amounts)
 
     def landing_tables(self) -> dict[str, DataFrame]:
         return {t: self.landing(t) for t in LANDING}
@@ -200,6 +213,11 @@ class Lake:
         return self.memo("next-month", lambda: self.pin(forecast.predict_next_month(
             self.forest(), forecast.latest_per_customer(self.panel()))))
 
+    def next_month_forecast(self) -> tuple[DataFrame, DataFrame]:
+        """Next month's activity by the calendar panel, and the model's errors over its test months."""
+        return self.memo("next-month-forecast", lambda: tuple(
+            self.pin(df) for df in forecast.next_month_forecast(self.pin(forecast.next_month_panel(self.monthly())))))
+
     # Raw lake and streaming change log ---------------------------------------------------------
     def landed_transactions(self) -> str:
         """Transaction deliveries landed unmodified under a run folder, one folder per batch."""

@@ -505,3 +505,35 @@ def product_affinity(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def dashboard_cube_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     return jobs.dashboard_cube_job(Lake.open(spark, lake_dir), new_run_dir(spark, "dashboard-cube"))
+
+
+def cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return features.cohort_retention(Lake.open(spark, lake_dir).monthly())
+
+
+def segment_migration(spark: SparkSession, lake_dir: str, from_batch: int = 202406, to_batch: int = 202601) -> DataFrame:
+    """Customers whose rule label changed between the lake's state after two delivery batches."""
+    lake = Lake.open(spark, lake_dir)
+    return segmentation.label_changes(lake.variant(upto=from_batch).labels(), lake.variant(upto=to_batch).labels(), ("Label_Avant", "Label_Apres"))
+
+
+def missing_amount_impact(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return segmentation.missing_amount_impact(lake.labels(), lake.variant(missing_amounts="drop").labels(), lake.clean_transactions())
+
+
+def delivery_quality_by_file(spark: SparkSession, lake_dir: str) -> DataFrame:
+    lake = Lake.open(spark, lake_dir)
+    return audits.delivery_quality_by_file(lake.landing_tables(), lake.landing("landing_file"))
+
+
+def expense_anomalies(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return audits.expense_anomalies(Lake.open(spark, lake_dir).ods_table("depenses"))
+
+
+def next_month_forecast_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.next_month_forecast_job(Lake.open(spark, lake_dir), new_run_dir(spark, "next-month"))
+
+
+def campaign_export_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return jobs.campaign_export_job(Lake.open(spark, lake_dir), new_run_dir(spark, "campaigns"))
