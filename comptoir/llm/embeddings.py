@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm.graph import components, forest, map_rows, pair_blocks
-from comptoir.llm.shared import stored, table
+from comptoir.llm.shared import hashed_sample, stored, table
 
 MIN_COSINE = 0.93
 MARGIN = 0.1
@@ -126,7 +126,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, margin:
     distinct = stored(rows.where("usable").groupBy("label", "embedding").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first")).withColumn("node", F.monotonically_increasing_id()))
     count = distinct.count()
-    sample = [r[0] for r in distinct.orderBy(F.xxhash64("embedding"), "node").limit(sample_rows).select("embedding").collect()]
+    sample = [r[0] for r in hashed_sample(distinct, sample_rows, "embedding", "node").select("embedding").collect()]
     size = max(map(len, sample), key=[len(v) for v in sample].count) if len(set(map(len, sample))) > 1 else len(sample[0]) if sample else 1
     fitted = np.array([v for v in sample if len(v) == size] or [[1.0] * size], np.float64)
     centres = spherical_kmeans(fitted, min(MAX_CELLS, 1 + count // cell_rows))

@@ -48,6 +48,15 @@ def utf8(column: str = "text"):
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def hashed_sample(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """The ``rows`` rows of ``df`` with the smallest hash of ``columns``; about twice as many are sorted, whatever the size of ``df``."""
+    share = 2 * (rows + 100) / max(df.count(), 1)
+    order = F.xxhash64(*columns)
+    # Hashes are spread evenly between the ends of the 64-bit range.
+    low = df.where(order <= int(-(1 << 63) + min(share, 1.0) * ((1 << 64) - 2048))) if share < 1 else df
+    return low.orderBy(order, *columns).limit(rows)
+
+
 def fold(id_column: str, folds: int):
     """The fold of a row: crc32 of its id as text, modulo ``folds`` (a null id counts as empty text)."""
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % folds

@@ -291,3 +291,14 @@ def test_pipeline_runs_on_odd_rows(spark, docs, tmp_path):
     made = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert made and all(r["n_tokens"] >= 1 for r in made)
     assert not {2, 3} & {r["doc_id"] for r in made}  # these quote the benchmark
+
+
+def test_hashed_sample_is_that_of_a_full_sort(spark):
+    from pyspark.sql import functions as F
+
+    from comptoir.llm.shared import hashed_sample
+
+    numbers = spark.range(20_000).repartition(5)
+    whole = numbers.orderBy(F.xxhash64("id")).limit(300)
+    assert [r[0] for r in hashed_sample(numbers, 300, "id").collect()] == [r[0] for r in whole.collect()]
+    assert hashed_sample(numbers.limit(10), 300, "id").count() == 10
