@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.llm.shared import WordCache, table, tidy, utf8
+from comptoir.llm.shared import table, tidy, utf8
 from comptoir.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -31,7 +31,8 @@ END_ID = 1
 CHUNK_BITS = 8
 BLOCK_BITS = 512
 SEGMENT_IDS = 1 << 18
-CACHED_WORDS = 400_000
+#: Words of a generation of the cache; a Python process holds at most two.
+CACHED_WORDS = 500_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -120,12 +121,37 @@ def _encode_words(tokenizer, words: list[bytes]) -> Iterator[tuple[bytes, bytes]
             yield word, data[4 * start:4 * end]
 
 
+class _Words:
+    """Encoded words in two generations: when the newer one is full, it takes the older one's place.
+
+    Words that return are carried over, so a full cache only loses those that have not been met for a while.
+    """
+
+    def __init__(self, limit: int):
+        self.limit, self.newer, self.older = limit, {}, {}
+
+    def unknown(self, words: set[bytes]) -> list[bytes]:
+        """Those of ``words`` that have to be encoded; the others are in ``newer`` afterwards."""
+        missing = []
+        for word in words.difference(self.newer):
+            ids = self.older.get(word)
+            if ids is None:
+                missing.append(word)
+            else:
+                self.newer[word] = ids
+        return missing
+
+    def trim(self) -> None:
+        if len(self.newer) > self.limit:
+            self.newer, self.older = {}, self.newer
+
+
 @functools.cache
 def _known_words(vocabulary: str) -> tuple:
     """The tokenizer and the words encoded so far, kept for all tasks of a Python process: most words return in every task."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(vocabulary), WordCache(None, CACHED_WORDS)
+    return Tokenizer.from_file(vocabulary), _Words(CACHED_WORDS)
 
 
 def _encoder(vocabulary: str, end_id: int):
@@ -150,12 +176,12 @@ def _encoder(vocabulary: str, end_id: int):
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
                 split = [text.split() for text in rows.column(1).to_pylist()]
-                new = list(set().union(*split).difference(known))
+                new = known.unknown(set().union(*split))
                 # The vocabulary drops white space, so a text's ids are those of its words in turn.
                 for i in range(0, len(new), 10_000):
-                    known.update(_encode_words(tokenizer, new[i:i + 10_000]))
+                    known.newer.update(_encode_words(tokenizer, new[i:i + 10_000]))
                 for doc_id, words in zip(rows.column(0).to_pylist(), split):
-                    coded = b"".join(map(known.__getitem__, words)) + end
+                    coded = b"".join(map(known.newer.__getitem__, words)) + end
                     ids.append(doc_id)
                     sizes.append(len(coded) // 4)
                     data.append(coded)
