@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.functions.parse import exact_sum, sql_parse_amount, sql_parse_rate
+from comptoir.functions.parse import sql_parse_amount, sql_parse_rate
 from comptoir.operators import cleaning
 from comptoir.operators.joins import bounded_broadcast
 from comptoir.operators.ods import ODS_PRODUIT_SQL, ODS_TRANSACTIONS_SQL

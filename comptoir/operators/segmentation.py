@@ -21,7 +21,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from comptoir.operators.cleaning import ACTIVITY_SQL, ACTIVITY_WITH_AMOUNT_SQL, CLEAN_TRANSACTIONS_SQL
 from comptoir.operators.features import FEATURE_COLUMNS, SEGMENT_LABELS_SQL
