@@ -218,7 +218,7 @@ class Lake:
         return self.memo("next-month-forecast", lambda: tuple(
             self.pin(df) for df in forecast.next_month_forecast(self.pin(forecast.next_month_panel(self.monthly())))))
 
-    # Raw lake and streaming change log ---------------------------------------------------------
+    # Raw lake and streamed tables ---------------------------------------------------------
     def landed_transactions(self) -> str:
         """Transaction deliveries landed unmodified under a run folder, one folder per batch."""
         def build():
@@ -227,11 +227,10 @@ class Lake:
             return path
         return self.memo("landed-transactions", build)
 
-    def change_log(self) -> DataFrame:
-        """The streaming change log of the transaction deliveries (built once)."""
+    def streamed_tables(self) -> str:
+        """The folder of the tables that a stream of the transaction deliveries keeps up to date (built once)."""
         def build():
-            run = new_run_dir(self.spark, "delivery-stream")
-            log, ckpt = os.path.join(run, "changes"), os.path.join(run, "checkpoint")
-            deliveries.run_change_log(self.spark, self.landed_transactions(), log, ckpt, files_per_trigger=4)
-            return deliveries.read_change_log(self.spark, log)
-        return self.memo("change-log", build)
+            folder = new_run_dir(self.spark, "delivery-stream")
+            deliveries.load_deliveries(self.spark, self.landed_transactions(), folder, files_per_trigger=4)
+            return folder
+        return self.memo("streamed-tables", build)

@@ -448,15 +448,15 @@ def land_raw_batches(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def stream_ods_transactions(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return deliveries.ods_from_changes(Lake.open(spark, lake_dir).change_log())["transactions"]
+    return deliveries.streamed_transactions(spark, Lake.open(spark, lake_dir).streamed_tables())["transactions"]
 
 
 def stream_monthly_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return deliveries.monthly_from_changes(Lake.open(spark, lake_dir).change_log())
+    return deliveries.streamed_monthly_activity(spark, Lake.open(spark, lake_dir).streamed_tables())
 
 
 def stream_tx_by_type(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return deliveries.tx_by_type_from_changes(Lake.open(spark, lake_dir).change_log())
+    return deliveries.streamed_tx_by_type(spark, Lake.open(spark, lake_dir).streamed_tables())
 
 
 def incremental_batch_load(spark: SparkSession, lake_dir: str) -> DataFrame:
