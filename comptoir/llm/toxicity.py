@@ -1,9 +1,9 @@
 """Toxicity of whole texts by a weighted grammar over clauses.
 
-A first transducer turns each word into a symbol: insult, threat, target, negation, reported
-speech, clause end or any other word.  Further ones rewrite insults that are negated, quoted
-or aimed at somebody, and threats with a target.  The weights of what is left add up over the
-text, and a logistic curve fitted on labelled texts turns the sum into a score.
+Each word becomes a symbol: insult, threat, target, negation, reported speech, clause end or any
+other word.  Weighted transducers for threats with a target, negated, quoted and aimed insults are
+composed into one, which reads the symbols clause by clause.  The weights add up over the text, and a
+logistic curve fitted on labelled texts turns the sum into a score.
 
 Insults inflect and differ by language, so their stems are learned from labelled texts too.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm.shared import WordCache, fold, stored, table, tidy, utf8
+from comptoir.llm.transducers import compiled, compose, rewrite_after, rewrite_rest, weigh_near
 
 SAMPLE_ROWS = 20_000
 FOLDS, HELD_OUT_FOLD = 3, 1
@@ -33,8 +34,14 @@ THREATS = "kill hurt murder destroy beat stab shoot töten umbringen schlagen tu
 TARGETS = "you your he she him her they them dich dir euch ihn toi vous lui ti usted ustedes".split()
 NEGATIONS = "not never no isn't aren't nicht kein keine nie pas jamais nunca".split()
 REPORTS = "said says called quoted reported wrote sagte schrieb berichtete dit disait écrit dijo dice escribió".split()
-#: Weight of each symbol that the grammar leaves: plain, aimed, negated and quoted insults, and threats with a target.
-WEIGHTS = {b"i": 1.0, b"a": 1.25, b"j": 0.4, b"q": 0.6, b"k": 1.5}
+#: Symbols of words: reported speech, negation, target, threat, insult, any other word; and a clause's end.
+SYMBOLS = "rnyti-."
+#: Weights of insults (plain, aimed, negated, quoted) and of threats with a target.
+PLAIN_INSULT, AIMED_INSULT, NEGATED_INSULT, QUOTED_INSULT, THREAT = 1.0, 1.25, 0.4, 0.6, 1.5
+#: The grammar: a target after a threat becomes "k", an insult after a negation "j", one in reported speech "q".
+GRAMMAR = compiled(compose(
+    rewrite_after("t", 3, "y", "k"), rewrite_after("n", 2, "i", "j"), rewrite_rest("r", "i", "q"),
+    weigh_near("i", "y", 3, PLAIN_INSULT, AIMED_INSULT, {"k": THREAT, "j": NEGATED_INSULT, "q": QUOTED_INSULT})), SYMBOLS)
 
 #: Sum at which the saturated sum reaches one half: one clear insult counts nearly as much as many.
 HALF = 0.25
@@ -62,7 +69,7 @@ def _terms(word: str) -> list[str]:
 
 
 def _symbols(stems: frozenset[str]):
-    """The first transducer: one whitespace-separated word to its symbols."""
+    """From one whitespace-separated word to its symbols."""
     classes = {w: s for s, words in ((b"r", REPORTS), (b"n", NEGATIONS), (b"y", TARGETS), (b"t", THREATS), (b"i", INSULTS))
                for w in words}
 
@@ -86,12 +93,11 @@ def clause_weight(symbols: bytes) -> float:
         return 0.0
     total = 0.0
     for clause in symbols.split(b"."):
-        if b"i" in clause or b"t" in clause:
-            clause = re.sub(rb"t-{0,3}y", b"k", clause)
-            clause = re.sub(rb"n(-{0,2})i", rb"n\1j", clause)
-            clause = re.sub(rb"r.*", lambda m: m[0].replace(b"i", b"q"), clause)
-            clause = re.sub(rb"y(-{0,3})i|i(-{0,3})y", b"a", clause)
-            total += sum(weight * clause.count(symbol) for symbol, weight in WEIGHTS.items())
+        if b"i" in clause or b"t" in clause:  # nothing else has a weight
+            state = 0
+            for symbol in clause:
+                state, weight = GRAMMAR[state][symbol]
+                total += weight
     return total
 
 
