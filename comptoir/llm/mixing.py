@@ -65,7 +65,7 @@ def _targets(totals: DataFrame) -> DataFrame:
 
 
 def _slots(targets: DataFrame) -> DataFrame:
-    """One row per slot: output ``shard``, ``place`` in it, and the source's ``block`` that fills it."""
+    """One row per slot: output ``shard``, ``place`` in it, the source's ``block`` that fills it, and which ``copy`` of it this is."""
     spread = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = targets.where("slots > 0").withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), (F.col("slots") - 1).cast("bigint"), F.lit(SLOT_CHUNK).cast("bigint"))))
@@ -74,8 +74,8 @@ def _slots(targets: DataFrame) -> DataFrame:
     place = permuted(F.col("first_slot") + F.col("k"), F.col("all_slots"), F.lit("slots"))
     return slots.select(
         "s", permuted(F.col("k") % F.col("blocks"), F.col("blocks"), F.concat(F.col("s"), F.floor(F.col("k") / F.col("blocks")))).alias("block"),
-        place.alias("place")).select("s", "block", F.floor(F.col("place") / SHARD_BLOCKS).alias("shard"),
-                                     (F.col("place") % SHARD_BLOCKS).alias("place"))
+        (F.floor(F.col("k") / F.col("blocks")) + 1).alias("copy"), place.alias("place")).select(
+        "s", "block", "copy", F.floor(F.col("place") / SHARD_BLOCKS).alias("shard"), (F.col("place") % SHARD_BLOCKS).alias("place"))
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -105,20 +105,21 @@ def _placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                          (F.col("before") + F.col("end")).alias("end")), targets
 
 
-def _taken(placed: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per document and block it has words in: the words ``low`` to ``high`` of the document, and their ``copies``."""
-    copies = _slots(targets).groupBy("s", "block").agg(F.count("*").alias("copies"))
+def _drawn(placed: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per document, block it has words in and slot that takes the block: the document's words ``low`` to ``high``.
+
+    A block that no slot takes has one row without ``shard``, ``place`` and ``copy``.
+    """
     last = F.greatest(F.floor((F.col("end") - 1) / BLOCK_WORDS), F.floor(F.col("start") / BLOCK_WORDS))
     pieces = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), last)))
-    # The blocks grow with the corpus, and the optimiser doesn't see it: never broadcast them.
-    return pieces.join(copies.hint("merge"), ["s", "block"], "left").select(
+    # The slots grow with the corpus, and the optimiser doesn't see it: never broadcast them.
+    return pieces.join(_slots(targets).hint("merge"), ["s", "block"], "left").select(
         *placed.columns, (F.greatest("start", F.col("block") * BLOCK_WORDS) - F.col("start")).alias("low"),
-        (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.col("start")).alias("high"),
-        F.coalesce("copies", F.lit(0)).alias("copies"))
+        (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.col("start")).alias("high"), "copy", "shard", "place")
 
 
 def mixture(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: its size in words, its source's size and target, and the words taken.
+    """One row per row of ``docs``: its size in words, its source's size and target, the words taken, and the shards they go to.
 
     Sources in order of code points (null last) weigh ``WEIGHTS`` in turn and share ``SHARE`` times
     all words, none more than ``MOST_COPIES`` times its own size.  ``taken`` counts repeats and is at
@@ -126,28 +127,51 @@ def mixture(docs: DataFrame) -> DataFrame:
     The result depends on the rows alone.  Null texts and texts without words have size 0 and
     take nothing; repeated rows are placed and taken as separate documents.
     """
-    per_row = _taken(*_placed(docs)).groupBy("s", "bucket", "nth", "doc_id", "size", "source_size", "target")
-    return per_row.agg(F.sum((F.col("high") - F.col("low")) * F.col("copies")).cast("bigint").alias("taken")).select(
-        "doc_id", "size", "source_size", "target", "taken")
+    per_row = _drawn(*_placed(docs)).groupBy("s", "bucket", "nth", "doc_id", "size", "source_size", "target")
+    used = F.col("shard").isNotNull() & (F.col("high") > F.col("low"))
+    return per_row.agg(F.coalesce(F.sum(F.when(used, F.col("high") - F.col("low"))), F.lit(0)).cast("bigint").alias("taken"),
+                       F.sort_array(F.collect_set(F.when(used, F.col("shard")))).alias("shards")).select(
+        "doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def _numbered_rows(docs: DataFrame) -> DataFrame:
+    return _rows(docs).withColumn("nth", F.row_number().over(_order())).select("s", "bucket", "nth", "size", "row")
+
+
+def mix_blocks(docs: DataFrame) -> DataFrame:
+    """The mixture as it is trained on: one row per block of ``BLOCK_WORDS`` words, with its ``source``, output ``shard`` and ``place`` in it.
+
+    Write it with ``repartition("shard").sortWithinPartitions("shard", "place")`` for files in mixed order.  Words are joined by single
+    spaces; a source's last block may be shorter.  Rows have the fields that ``mixture`` describes for nulls and repeats.
+    """
+    drawn = _drawn(*_placed(docs)).where("shard is not null and high > low")
+    cuts = drawn.groupBy("s", "bucket", "nth").agg(F.collect_list(F.struct("shard", "place", "start", "low", "high")).alias("cuts"))
+    words = F.regexp_extract_all(F.col("row.text"), F.lit(WORD), F.lit(0))
+    pieces = _numbered_rows(docs).join(cuts.hint("merge"), ["s", "bucket", "nth"]).select(
+        F.col("row.source").alias("source"), F.explode(F.transform("cuts", lambda c: F.struct(
+            c["shard"].alias("shard"), c["place"].alias("place"), c["start"].alias("start"),
+            F.array_join(F.slice(words, (c["low"] + 1).cast("int"), (c["high"] - c["low"]).cast("int")), " ").alias("text")))).alias("piece"))
+    # A block has at most BLOCK_WORDS pieces.
+    joined = pieces.groupBy("piece.shard", "piece.place").agg(
+        F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("piece.start", "piece.text"))).alias("pieces"))
+    return joined.select("shard", "place", "source", F.array_join("pieces.text", " ").alias("text"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mixture's texts, with all columns of ``docs``.
+    """The mixture's texts by document, with all columns of ``docs``; ``mix_blocks`` has them in mixed order.
 
     The words that a document's first copies of blocks take form one row, and those of second
     copies another; a document of which nothing is taken is left out.  Words keep the white
     space before them, and texts taken whole are unchanged.  Rows have the fields that
     ``mixture`` describes for nulls and repeats.
     """
-    taken = _taken(*_placed(docs)).where("copies > 0 and high > low").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    taken = _drawn(*_placed(docs)).where("shard is not null and high > low")
     ranges = taken.groupBy("s", "bucket", "nth", "copy").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
-    rows = _rows(docs).withColumn("nth", F.row_number().over(_order())).select("s", "bucket", "nth", "size", "row")
     words = F.regexp_extract_all(F.col("row.text"), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("ranges", lambda r: F.slice(words, (r["low"] + 1).cast("int"), (r["high"] - r["low"]).cast("int")))), "")
     length = F.aggregate("ranges", F.lit(0).cast("bigint"), lambda n, r: n + r["high"] - r["low"])
     text = F.when(length == F.col("size"), F.col("row.text")).otherwise(cut)
-    return rows.join(ranges.hint("merge"), ["s", "bucket", "nth"]).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return _numbered_rows(docs).join(ranges.hint("merge"), ["s", "bucket", "nth"]).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
