@@ -85,6 +85,23 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert (dist[np.arange(90), lab] <= dist.min(axis=1) + 1e-12).all()
 
 
+def test_kmeans_starts_share_their_passes(spark):
+    # Three tight groups of points, and one point far away that each start must find.
+    rng = np.random.default_rng(4)
+    coords = [tuple(np.array([(0, 0), (9, 9), (0, 9)][i % 3]) + rng.normal(scale=0.1, size=2)) for i in range(300)] + [(500.0, 500.0)]
+    z, _ = _points(spark, coords)
+    vectors = segmentation.feature_vectors(z, ["a", "b"])
+    spark.sparkContext.setJobGroup("kmeans-starts", "")
+    try:
+        centres, cost = segmentation.fit_kmeans(vectors, 4, starts=20)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    x = np.array(coords)
+    assert cost == pytest.approx(((x[:, None, :] - centres) ** 2).sum(-1).min(axis=1).sum())
+    assert cost < 10 and [500.0, 500.0] in centres.tolist()
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans-starts")) < 60
+
+
 def test_pca_matches_eigendecomposition(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(200, 3)) @ np.array([[3, 0, 0], [1, 1, 0], [0, 0.2, 0.5]])
