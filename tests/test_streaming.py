@@ -12,6 +12,7 @@ from landing_views import data_dir, duck
 
 from comptoir.operators import features, ods, reports
 from comptoir.plans import runs
+from comptoir.sources.files import count_files
 from comptoir.sources.landing import land_raw, read_landing
 from comptoir.streaming import deliveries
 
@@ -89,3 +90,11 @@ def test_land_raw_is_idempotent(spark):
     one = tx.select("batch_id").first()[0]
     relanded = land_raw(tx.where(f"batch_id = {one}"), path)
     assert_same_rows(rows_of(relanded), rows_of(tx))
+
+
+def test_land_raw_gathers_each_batch(spark):
+    """Rows of a batch that lie in many partitions end up in one file while they are few."""
+    tx = read_landing(spark, data_dir("odd"), "account_tx")
+    path = os.path.join(tempfile.mkdtemp(prefix="land-test-"), "account_tx")
+    land_raw(tx.repartition(6), path)
+    assert count_files(spark, path) == tx.select("batch_id").distinct().count()
