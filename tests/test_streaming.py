@@ -12,6 +12,7 @@ from landing_views import data_dir, duck
 
 from comptoir.operators import features, ods, reports
 from comptoir.plans import runs
+from comptoir.plans.lake import BACKLOG_MICRO_BATCHES, Lake
 from comptoir.sources.files import count_files
 from comptoir.sources.landing import land_raw, read_landing
 from comptoir.streaming import deliveries
@@ -98,3 +99,13 @@ def test_land_raw_gathers_each_batch(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="land-test-"), "account_tx")
     land_raw(tx.repartition(6), path)
     assert count_files(spark, path) == tx.select("batch_id").distinct().count()
+
+
+def test_backlog_of_many_files_takes_few_micro_batches(spark):
+    lake = Lake(spark, data_dir("odd"))
+    path = os.path.join(tempfile.mkdtemp(prefix="backlog-test-"), "account_tx")
+    lake.landing("account_tx").repartition(3).write.partitionBy("batch_id").parquet(path)
+    assert count_files(spark, path) > 4 * BACKLOG_MICRO_BATCHES
+    lake.memo("landed-transactions", lambda: path)
+    commits = os.path.join(lake.streamed_tables().removeprefix("file:"), "checkpoint", "commits")
+    assert len([f for f in os.listdir(commits) if f.isdigit()]) <= BACKLOG_MICRO_BATCHES
