@@ -236,3 +236,11 @@ def test_text_rules(spark):
                                 ("\t Paris  \n",), ("   ",)], "s string")
     got = [r[0] for r in df.select(title_case(clean_text(F.col("s")))).collect()]
     assert got == ["Aix-En-Provence", "Côte D'Ivoire", "Saint-Étienne", "Paris", None]
+
+
+def test_only_white_space_at_the_edges_is_stripped(spark):
+    spaces = "\t\n\x0b\f\r \x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u200a\u2028\u2029\u202f\u205f\u3000"
+    df = spark.createDataFrame([(f"{spaces}a{spaces}b{spaces}",), ("\u200bc\u180e",), (spaces,), (None,)], "s string")
+    assert [r[0] for r in df.select(clean_text("s")).collect()] == [f"a{spaces}b", "\u200bc\u180e", None, None]
+    plan = df.select(clean_text("s"))._jdf.queryExecution().toString()
+    assert "regexp" not in plan
