@@ -66,6 +66,15 @@ def test_silhouettes_in_small_blocks_match_brute_force(spark):
     assert [scores[k] for k in (2, 3)] == pytest.approx([_brute_silhouette(x, labels[k]) for k in (2, 3)], abs=1e-9)
 
 
+def test_distances_are_summed_for_both_blocks_at_once():
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(300, 3)), rng.normal(size=(700, 3))
+    of_x, of_y = (segmentation._members(rng.integers(0, 2, (n, 1)), [2]) for n in (300, 700))
+    distances = np.sqrt(((x[:, None] - y[None]) ** 2).sum(axis=2))
+    to_y, to_x = segmentation._both_distance_sums(x, y, of_x, of_y)
+    assert np.allclose(to_y, distances @ of_y) and np.allclose(to_x, distances.T @ of_x)
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(1)
     centres = [(0, 0), (10, 10), (0, 10)]
