@@ -1,10 +1,11 @@
 """Benchmark passages in a corpus, found by latent semantic retrieval.
 
 Texts are cut into overlapping passages and weighted by TF-IDF.  A randomised singular value
-decomposition, computed over the tasks' partial products, gives a latent space in which every
-passage is compared with every benchmark item.  Close pairs are checked word by word: the longest
-common subsequence tells a copied or lightly reworded item from shared vocabulary, and in
-doubtful cases the item's answer, its last sentence, has to be there too.
+decomposition, computed from how often the items' words share a passage anywhere in the corpus,
+gives a latent space in which every passage is compared with every benchmark item.  Close pairs
+are checked word by word: the longest common subsequence tells a copied or lightly reworded item
+from shared vocabulary, and in doubtful cases the item's answer, its last sentence, has to be
+there too.
 """
 
 from __future__ import annotations
@@ -17,15 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm.shared import WordCache, hashed_sample, stored, table, tidy, utf8
+from comptoir.llm.shared import WordCache, stored, table, tidy, utf8
 from comptoir.session import new_run_dir
 
 STRIDE = 32
 RANK = 256
-SAMPLE_DOCS = 5_000
-SAMPLE_PARTS = 16
-#: Rows of a partial product that are added up together.
-SUM_ROWS = 1024
 #: Items searched together: fewer than the rank, so that the latent space has room for each.
 ITEM_BLOCK = 200
 #: Item passages weigh as much as this many others, which keeps their directions in the latent space.
@@ -150,65 +147,59 @@ def _passage_frequencies(encoded: DataFrame, terms: int) -> tuple[np.ndarray, in
     return seen, int(seen[0])
 
 
-def _sum(parts: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(data, np.float32) for data in parts["sum"].to_pylist())
-    return pa.table({"first": parts["first"][:1], "sum": pa.array([total.tobytes()])})
+def _shared_passages(encoded: DataFrame, place: np.ndarray, terms: int) -> np.ndarray:
+    """For each pair of the terms numbered from 1 in ``place``, in how many passages of all texts they occur together, repeats counted."""
 
-
-def _latent_space(sample: DataFrame, items: Items, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(terms * terms, np.int64)
+        for _, text in _batches(batches, "codes"):
+            places, strides = text.at(place > 0)
+            number = place[text.codes[places]] - 1
+            for apart in range(len(places)):
+                gap = strides[apart:] - strides[:len(strides) - apart]
+                near = np.flatnonzero(gap <= 1)
+                if not len(near):
+                    break
+                # Words of one stride share two passages, those of neighbouring strides one.
+                one, other, n = number[near], number[near + apart], 2 - gap[near]
+                # Both orders of two occurrences of one word lie in one cell.
+                np.add.at(total, np.minimum(one, other) * terms + np.maximum(one, other), n * (1 + ((one == other) & (apart > 0))))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
+
+    # The benchmark's words bound the rows, however many texts there are.
+    found = encoded.select("codes").mapInArrow(tidy(count), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    shared = np.zeros((terms, terms), np.float32)
+    shared.ravel()[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return shared + np.triu(shared, 1).T
+
+
+def _latent_space(encoded: DataFrame, items: Items, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the items' terms in the latent space's basis, and their vectors there.
 
     A passage's place in the space is the sum of its terms' vectors.  The basis comes from a
-    randomised SVD of the TF-IDF matrix of the sample's and the items' passages.
+    randomised SVD of the TF-IDF matrix of all texts' and the items' passages.
     """
     used = np.unique(np.concatenate(items.words))
     used = used[idf[used] > 0]
     place = np.zeros(len(idf), np.int64)
     place[used] = np.arange(len(used)) + 1
-    weight = np.r_[0, idf[used]]
-    own = np.zeros((len(items.ids), len(weight)))
+    weight = idf[used]
+    own = np.zeros((len(items.ids), len(used)))
     for i, words in enumerate(items.words):
-        np.add.at(own[i], place[words], 1)
+        np.add.at(own[i], [place[w] - 1 for w in words if place[w]], 1)
     own *= weight * ITEM_WEIGHT
+    shared = _shared_passages(encoded, place, len(used))
 
     def gram(basis: np.ndarray) -> np.ndarray:
         """``A' A basis`` for the TF-IDF matrix ``A`` of all these passages."""
-        weighted = (weight[:, None] * basis).astype(np.float32)
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(weighted.shape)
-            for _, text in _batches(batches, "codes", 64):
-                places, strides = text.at(place > 0)
-                if len(places):
-                    starts = np.flatnonzero(np.r_[True, strides[1:] != strides[:-1]])
-                    terms = place[text.codes[places]]
-                    sums = np.add.reduceat(weighted[terms], starts, axis=0)
-                    first = strides[starts]
-                    near = np.flatnonzero(first[1:] == first[:-1] + 1)
-                    # A word is in the passage that starts with its stride and in the one before.
-                    both = 2 * sums
-                    both[near] += sums[near + 1]
-                    both[near + 1] += sums[near]
-                    rows = both[np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(strides)]))]
-                    order = np.argsort(terms, kind="stable")
-                    heads = np.flatnonzero(np.r_[True, np.diff(terms[order]) != 0])
-                    total[terms[order[heads]]] += np.add.reduceat(rows[order], heads, axis=0)
-            for first in range(0, len(total), SUM_ROWS):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([first], pa.int32()), pa.array([total[first:first + SUM_ROWS].astype(np.float32).tobytes()])], ["first", "sum"])
-
-        # Tasks add the products up, so that one matrix reaches the driver and not one from each task.
-        parts = sample.select("codes").mapInArrow(tidy(add), "first int, sum binary").groupBy("first").applyInArrow(_sum, "first int, sum binary")
-        texts = np.zeros(weighted.shape, np.float32)
-        for first, data in parts.toLocalIterator():
-            texts[first:first + SUM_ROWS] = np.frombuffer(data, np.float32).reshape(-1, weighted.shape[1])
-        return weight[:, None] * texts + own.T @ (own @ basis)
+        return weight[:, None] * (shared @ (weight[:, None] * basis).astype(np.float32)) + own.T @ (own @ basis)
 
-    basis = np.random.default_rng(3).standard_normal((len(weight), min(rank, len(weight))))
+    basis = np.random.default_rng(3).standard_normal((len(used), min(rank, len(used))))
     basis = np.linalg.qr(gram(basis))[0]
     _, turn = np.linalg.eigh(basis.T @ gram(basis))
     vectors = np.zeros((len(idf), basis.shape[1]), np.float32)
-    vectors[used] = (weight[:, None] * (basis @ turn))[1:]
+    vectors[used] = weight[:, None] * (basis @ turn)
     return used, vectors
 
 
@@ -229,9 +220,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def _search(encoded: DataFrame, items: Items, idf: np.ndarray, rarity: np.ndarray, sample: DataFrame, rank: int, min_cosine: float) -> DataFrame:
+def _search(encoded: DataFrame, items: Items, idf: np.ndarray, rarity: np.ndarray, rank: int, min_cosine: float) -> DataFrame:
     """Matches of a block of items in all texts."""
-    used, vectors = _latent_space(sample, items, idf, rank)
+    used, vectors = _latent_space(encoded, items, idf, rank)
     shared = encoded.sparkSession.sparkContext.broadcast((items, used, vectors[used], rarity))
     terms, width = len(idf), vectors.shape[1]
 
@@ -280,14 +271,13 @@ def _search(encoded: DataFrame, items: Items, idf: np.ndarray, rarity: np.ndarra
     return encoded.select("row", "doc_id", "codes").mapInArrow(tidy(search), MATCHES)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_cosine: float = MIN_COSINE,
-               sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_cosine: float = MIN_COSINE) -> DataFrame:
     """One row for each document and benchmark item it contains, with the evidence.
 
     ``benchmark`` has ``item_id`` and ``text`` and fits in a task's memory; ``ITEM_BLOCK`` items are searched
     at a time.  ``cosine`` is that of the best passage, ``lcs_share`` the share of the item's words found in
-    order, ``answer_share`` the same for its last sentence.  Term frequencies cover all documents; the latent
-    space is fitted on the items and at most ``sample_docs`` documents, and every passage is searched.
+    order, ``answer_share`` the same for its last sentence.  Term frequencies and the latent space are those
+    of all documents and items, and every passage is searched.
     Null and empty texts and items match nothing; repeated rows are reported for each; null ids are kept.
     """
     spark = docs.sparkSession
@@ -304,14 +294,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, min_cosi
     rarity = np.log((strides + 1) / (seen + 1.0))
     idf = np.where(seen <= max(COMMON_SHARE * strides, 1), rarity, 0)
     idf[0] = 0
-    sample = stored(hashed_sample(encoded, sample_docs, "row").select("codes").repartition(SAMPLE_PARTS))
     blocks = [Items(rows[i:i + ITEM_BLOCK], terms) for i in range(0, len(rows), ITEM_BLOCK)]
     found = spark.createDataFrame([], MATCHES)
     for items in blocks:
         if items.ids:
             # An item that much of the corpus holds has common terms only; its rarest weigh as much as a term at the limit.
             weights = np.where(_pivots(items, rarity) & (idf == 0), np.log(1 / COMMON_SHARE), idf)
-            found = found.union(_search(encoded, items, weights, rarity, sample, rank, min_cosine))
+            found = found.union(_search(encoded, items, weights, rarity, rank, min_cosine))
     return found.drop("row")
 
 

@@ -302,3 +302,18 @@ def test_hashed_sample_is_that_of_a_full_sort(spark):
     whole = numbers.orderBy(F.xxhash64("id")).limit(300)
     assert [r[0] for r in hashed_sample(numbers, 300, "id").collect()] == [r[0] for r in whole.collect()]
     assert hashed_sample(numbers.limit(10), 300, "id").count() == 10
+
+
+def test_the_latent_space_counts_every_text(spark):
+    # Made-up term numbers: texts of up to 100 words, of which terms 1 to 5 count.
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 9, n).astype(np.uint32) for n in rng.integers(0, 100, 6_000)]
+    encoded = spark.createDataFrame([(t.tobytes(),) for t in texts], "codes binary")
+    place = np.array([0, 1, 2, 3, 4, 5, 0, 0, 0])
+    wanted = np.zeros((5, 5))
+    stride = decontamination.STRIDE
+    for text in texts:
+        for start in range(-stride, len(text), stride):
+            passage = np.bincount(text[max(start, 0):start + 2 * stride], minlength=9)[1:6]
+            wanted += np.outer(passage, passage)
+    assert np.array_equal(decontamination._shared_passages(encoded, place, 5), wanted)
