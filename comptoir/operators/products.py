@@ -27,8 +27,9 @@ def tariff_change_impact(ods_tx: DataFrame, ods_products: DataFrame, catalog: Da
     month = F.year("Date_Transaction") * 100 + F.month("Date_Transaction")
     upto = F.filter("tarifs", lambda t: t["batch_id"] <= F.col("month"))
     tx = tx.withColumn("month", month).withColumn("epoque", F.coalesce(F.try_element_at(upto, F.lit(-1)), F.col("tarifs")[0]))
-    per_product = tx.groupBy("ID_Produit").agg(
-        F.first("Nom_Produit").alias("Nom_Produit"), F.count(F.lit(1)).alias("Nb_Tx"),
+    # The name is a key: as an aggregated text it would have every transaction sorted, with its tariffs.
+    per_product = tx.groupBy("ID_Produit", "Nom_Produit").agg(
+        F.count(F.lit(1)).alias("Nb_Tx"),
         F.sum(revenue(F.col("Montant"), F.col("epoque.Taux_Interet"), F.col("epoque.Frais_Gestion"))).alias("then"),
         F.sum(revenue(F.col("Montant"), F.col("Taux_Interet"), F.col("Frais_Gestion"))).alias("now"))
     return per_product.select("ID_Produit", "Nom_Produit", "Nb_Tx", F.col("then").cast("double").alias("Revenu_Epoque"),

@@ -93,3 +93,11 @@ def test_cube_adds_up(spark, small_dir):
     sums = {r[0]: (r[1], round(r[2], 2), round(r[3], 2)) for r in found.groupBy("Filtres").agg(F.sum("Nb_Tx"), F.sum("Montant_Total"), F.sum("Revenu")).collect()}
     total = runs.kpi_totals(spark, small_dir).first()
     assert len(sums) == 16 and set(sums.values()) == {(total[0], round(total[1], 2), round(total[2], 2))}
+
+
+def _executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tariffs_are_summed_without_sorting_the_transactions(spark, small_dir):
+    assert "SortAggregate" not in _executed_plan(runs.tariff_change_impact(spark, small_dir))
