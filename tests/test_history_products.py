@@ -9,7 +9,7 @@ from compare import assert_matches_sql, assert_same_rows, rows_of
 from landing_views import data_dir, duck
 from pyspark.sql import functions as F
 
-from comptoir.operators import cube, history, products
+from comptoir.operators import cleaning, cube, history, products
 from comptoir.plans import jobs, runs
 from comptoir.plans.lake import Lake
 
@@ -101,3 +101,11 @@ def _executed_plan(df):
 
 def test_tariffs_are_summed_without_sorting_the_transactions(spark, small_dir):
     assert "SortAggregate" not in _executed_plan(runs.tariff_change_impact(spark, small_dir))
+
+
+def test_latest_delivery_sorts_only_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, 202401, "a"), (1, 202403, "c"), (1, 202402, "b"), (2, 202401, "d"), (2, 202401, "d"), (None, 202401, "e")],
+                                 "id long, batch_id long, text string")
+    latest = cleaning.latest_delivery(rows, "id")
+    assert sorted(rows_of(latest.select("text"))) == [("c",), ("d",), ("e",)]
+    assert _executed_plan(latest).count("Sort [") == 1
