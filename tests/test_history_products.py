@@ -109,3 +109,11 @@ def test_latest_delivery_sorts_only_after_the_shuffle(spark):
     latest = cleaning.latest_delivery(rows, "id")
     assert sorted(rows_of(latest.select("text"))) == [("c",), ("d",), ("e",)]
     assert _executed_plan(latest).count("Sort [") == 1
+
+
+def test_cube_is_the_same_in_more_parts(spark, small_dir, monkeypatch):
+    lake = Lake.open(spark, small_dir)
+    whole = rows_of(cube.dashboard_cube(lake.revenue_facts(), lake.dimensions()))
+    monkeypatch.setattr(cube, "CUBE_PART", 500)
+    parts = cube.dashboard_cube(lake.revenue_facts(), lake.dimensions())
+    assert_same_rows(rows_of(parts), whole)
