@@ -253,3 +253,17 @@ def test_only_white_space_at_the_edges_is_stripped(spark):
     assert [r[0] for r in df.select(clean_text("s")).collect()] == [f"a{spaces}b", "\u200bc\u180e", None, None]
     plan = df.select(clean_text("s"))._jdf.queryExecution().toString()
     assert "regexp" not in plan
+
+
+def test_kmeans_settles_customers_far_from_borders(spark, monkeypatch):
+    # With few border customers a task, most are settled between passes; the fits must end as plain Lloyd iterations do.
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 2)) * [3.0, 1.0]
+    z, _ = _points(spark, [tuple(p) for p in x])
+    vectors = segmentation.feature_vectors(z, ["a", "b"])
+    plain = segmentation.fit_kmeans(vectors, 3, starts=4)
+    monkeypatch.setattr(segmentation, "KMEANS_BORDER", 800)
+    centres, cost = segmentation.fit_kmeans(vectors, 3, starts=4)
+    assert np.allclose(centres, plain[0]) and cost == pytest.approx(plain[1])
+    own = ((x[:, None] - centres) ** 2).sum(-1).argmin(axis=1)
+    assert np.allclose(centres, [x[own == j].mean(axis=0) for j in range(3)])
